@@ -58,19 +58,29 @@ def match_loads(listing: DataFrame, loads: DataFrame) -> DataFrame:
                     (F.lower(F.col("opts")["duplicates_ok"]) == "true").alias("duplicates_ok"))
 
 
-def classify_new_files(matched: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Outcome per matched file: already (path catalogued), identical (content held already or by
-    a new file with a smaller path, unless the load allows duplicates), else loaded."""
+def catalog_flags(matched: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per matched file: is its path catalogued (_have_path), is its content held (_have_hash).
+
+    Depends only on the file and the catalog, so it can run on a stream of new files."""
     paths = (catalog.where(F.col("filepath").isNotNull()).select(F.col("filepath").alias("path"))
              .distinct().withColumn("_have_path", F.lit(True)))
     hashes = (catalog.where(F.col("multihash").isNotNull()).select(F.col("multihash").alias("content_hash"))
               .distinct().withColumn("_have_hash", F.lit(True)))
     m = matched.join(paths, "path", "left").join(hashes, "content_hash", "left")
-    fresh = m.where(F.col("_have_path").isNull() & F.col("content_hash").isNotNull())
+    return (m.withColumn("_have_path", F.coalesce("_have_path", F.lit(False)))
+            .withColumn("_have_hash", F.coalesce("_have_hash", F.lit(False))))
+
+
+def resolve_outcomes(flagged: DataFrame) -> DataFrame:
+    """Outcome per matched file: already (path catalogued), identical (content held already or by
+    a new file with a smaller path, unless the load allows duplicates), else loaded.
+
+    New files sharing a content hash are resolved with a per-hash minimum joined back."""
+    fresh = flagged.where(~F.col("_have_path") & F.col("content_hash").isNotNull())
     first = fresh.groupBy("content_hash").agg(F.min("path").alias("_first"))
-    m = m.join(first, "content_hash", "left")
+    m = flagged.join(first, "content_hash", "left")
     identical = (~F.col("duplicates_ok")) & (
-        F.coalesce("_have_hash", F.lit(False)) | (F.col("_first").isNotNull() & (F.col("path") > F.col("_first"))))
+        F.col("_have_hash") | (F.col("_first").isNotNull() & (F.col("path") > F.col("_first"))))
     outcome = (F.when(F.col("_have_path"), "already").when(identical, "identical").otherwise("loaded"))
     loaded = F.col("outcome") == "loaded"
     return (m.withColumn("outcome", outcome)
@@ -81,4 +91,4 @@ def classify_new_files(matched: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def ingest_directory(listing: DataFrame, catalog: DataFrame, loads: DataFrame) -> DataFrame:
-    return classify_new_files(match_loads(listing, loads), catalog)
+    return resolve_outcomes(catalog_flags(match_loads(listing, loads), catalog))

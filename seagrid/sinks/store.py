@@ -11,20 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def committed(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path.rstrip("/") + "/_SUCCESS")
+    fs, jpath = hadoop_fs(spark, path.rstrip("/") + "/_SUCCESS")
     return bool(fs.exists(jpath))
 
 
 def committed_children(spark: SparkSession, root: str, key: str) -> list[str]:
     """Values v of committed sub-folders ``root/key=v``, sorted."""
-    fs, jpath = _fs(spark, root)
+    fs, jpath = hadoop_fs(spark, root)
     if not fs.exists(jpath):
         return []
     out = []
