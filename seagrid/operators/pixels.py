@@ -34,7 +34,8 @@ CHL_MIN, CHL_MAX = 0.001, 100.0
 L3_PRODUCT = 50
 
 
-def kept(flags: Column = F.col("l2_flags"), mask: int = DROP_MASK) -> Column:
+def kept(flags: Column | None = None, mask: int = DROP_MASK) -> Column:
+    flags = F.col("l2_flags") if flags is None else flags
     return flags.isNotNull() & ((flags.bitwiseAND(F.lit(mask))) == 0)
 
 
