@@ -188,7 +188,7 @@ FROM counted GROUP BY dag_id, task_id, run, key
 
 DAILY_LOG_ERRORS_SQL = f"""
 WITH {_MATCH}
-SELECT CAST(CAST(run AS TIMESTAMPTZ) AS DATE) AS day, key, count(*) AS n_logs,
+SELECT CAST(timezone('UTC', CAST(run AS TIMESTAMPTZ)) AS DATE) AS day, key, count(*) AS n_logs,
        sum(CASE WHEN n_lines > 0 THEN 1 ELSE 0 END) AS n_hit_logs, CAST(sum(n_lines) AS BIGINT) AS n_lines
 FROM counted GROUP BY ALL
 """

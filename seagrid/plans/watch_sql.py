@@ -165,11 +165,11 @@ SELECT s.product_id, a.short_name AS area_name, count(*) AS n_files,
 FROM status s LEFT JOIN area_names a ON a.id = s.area_id GROUP BY s.product_id, a.short_name
 """
 
-_RUN_ID = ("'trig__' || strftime(x, '%Y-%m-%dT%H:%M:%S') || CASE WHEN epoch_us(x) % 1000000 <> 0 "
+_RUN_ID = ("'trig__' || strftime(timezone('UTC', x), '%Y-%m-%dT%H:%M:%S') || CASE WHEN epoch_us(x) % 1000000 <> 0 "
            "THEN '.' || lpad(CAST(epoch_us(x) % 1000000 AS VARCHAR), 6, '0') ELSE '' END || '+00:00'")
 
 TRIGGER_TIME_SQL = f"""
-SELECT id, strftime(date_time, '%Y-%m-%d %H:%M:%S.%f') AS trigger_date, {_RUN_ID.replace('x', 'date_time')} AS run_id
+SELECT id, strftime(timezone('UTC', date_time), '%Y-%m-%d %H:%M:%S.%f') AS trigger_date, {_RUN_ID.replace('x', 'date_time')} AS run_id
 FROM file_catalog WHERE date_time IS NOT NULL
 """
 
