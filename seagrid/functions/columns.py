@@ -40,11 +40,29 @@ def outside_tolerance(actual: Column, stored: Column, fraction_den: int = 20) ->
     return F.abs(a - s) * F.lit(fraction_den) > s
 
 
+def round_epoch(seconds: Column) -> Column:
+    """Seconds (double) -> whole seconds (bigint), halves away from zero; null for NaN, infinity
+    and values beyond the timestamp range."""
+    r = F.round(seconds, 0)
+    return F.when(~F.isnan(seconds) & (F.abs(r) < 9.0e12), r.cast("long"))
+
+
 def epoch_to_ts(seconds: Column) -> Column:
     """Seconds (double) -> UTC timestamp, rounded to whole seconds, halves away from zero."""
-    r = F.round(seconds, 0)
-    return F.when(~F.isnan(seconds) & (F.abs(r) < 9.0e12),
-                  F.timestamp_seconds(r.cast("long")))
+    return F.timestamp_seconds(round_epoch(seconds))
+
+
+# Date and time layout of the buoy files: month/day/year hour:minute:second.
+BUOY_DATE_RE = r"^\d{2}/\d{2}/\d{4}$"
+BUOY_TIME_RE = r"^\d{2}:\d{2}:\d{2}$"
+BUOY_TS_FORMAT = "MM/dd/yyyy HH:mm:ss"
+
+
+def parse_datetime(date: Column, time: Column, fmt: str = BUOY_TS_FORMAT) -> Column:
+    """Date text + time text -> UTC timestamp; null unless both have the fixed digit layout and
+    name a real calendar time."""
+    ok = date.rlike(BUOY_DATE_RE) & time.rlike(BUOY_TIME_RE)
+    return F.when(ok, F.try_to_timestamp(F.concat_ws(" ", date, time), F.lit(fmt)))
 
 
 def iso_to_ts(col: Column) -> Column:
@@ -84,11 +102,29 @@ def file_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
-def trash_path(path: Column, trash_root: str = "/data/trash/") -> Column:
+def retired_path(path: Column, trash_root: str = "/data/trash/") -> Column:
     """Retired-file name: trash root + path with every '/' replaced by '.-' (column only)."""
     return F.concat(F.lit(trash_root), F.replace(path, F.lit("/"), F.lit(".-")))
 
 
+def metric_name(*parts: Column) -> Column:
+    """Dotted metric path of the given parts (null parts are left out)."""
+    return F.concat_ws(".", *parts)
+
+
+def product_from_path(path_format: Column, db_version: Column | str = "") -> Column:
+    """Product name in a series path format such as '/OC/{roi_upper}dbv2_chlor_a': the text
+    after the first 'db{version}_' (up to a second one, if any); null when it is absent."""
+    version = db_version if isinstance(db_version, Column) else F.lit(db_version)
+    marker = F.concat(F.lit(r"\Qdb"), version, F.lit(r"_\E"))
+    return F.get(F.split(path_format, marker, -1), 1)
+
+
+def day_window(day: Column) -> tuple[Column, Column]:
+    """Half-open UTC window [day - 1 00:00, day 00:00) of the daily run of ``day``."""
+    return F.date_sub(day, 1).cast("timestamp"), day.cast("timestamp")
+
+
 def merge_options(defaults: Column, overrides: Column) -> Column:
     """Map merge where the override's value wins for keys both name."""
     kept = F.map_filter(defaults, lambda k, v: ~F.array_contains(F.map_keys(overrides), k))

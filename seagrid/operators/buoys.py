@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seagrid.functions.columns import file_name, parse_number, strip_blanks
+from seagrid.functions.columns import file_name, metric_name, parse_datetime, parse_number, strip_blanks
+from seagrid.operators.points import melt_points
 from seagrid.operators.series import latest_by_line, unique_lines
 
 BUOY_FIELDS = ("east", "north", "oxygen", "water_temp", "tx", "ty", "tc_temp", "tc_cond", "tc_salt",
@@ -21,16 +22,22 @@ SENTINEL = -99.9
 BUOY_PATH_RE = r"^/data/buoys/([^/]+)/\1\.(\d{8})\.raw$"
 
 
-def _tokens(line):
+def line_tokens(line):
+    """Blank-separated fields of a line (runs of blanks count as one separator)."""
     return F.split(strip_blanks(line), r"[ \t]+", -1)
 
 
-def buoy_data_lines(lines: DataFrame) -> DataFrame:
-    """(path, line_no, line) of the data section of each file."""
+def rows_after_marker(lines: DataFrame, marker: str = MARKER) -> DataFrame:
+    """(path, line_no, line) of the data section of each file.
+
+    The section starts after the first line whose first token contains ``marker`` (files
+    without one have no data) and ends before the first non-empty line that begins with a blank,
+    i.e. has an empty date field. Empty lines inside the section are skipped. Both cut points
+    are per-file minima over a filtered subset of the lines, joined back by path."""
     u = unique_lines(lines)
     t = strip_blanks(F.col("line"))
-    first_tok = F.get(_tokens(F.col("line")), 0)
-    markers = (u.where(first_tok.contains(MARKER)).groupBy("path").agg(F.min("line_no").alias("_marker")))
+    first_tok = F.get(line_tokens(F.col("line")), 0)
+    markers = (u.where(first_tok.contains(marker)).groupBy("path").agg(F.min("line_no").alias("_marker")))
     after = u.join(markers, "path").where(F.col("line_no") > F.col("_marker"))
     blank_dated = (t != "") & F.col("line").rlike(r"^[ \t]")
     ends = after.where(blank_dated).groupBy("path").agg(F.min("line_no").alias("_end"))
@@ -41,11 +48,9 @@ def buoy_data_lines(lines: DataFrame) -> DataFrame:
 
 def read_buoy_text(lines: DataFrame) -> DataFrame:
     """Typed rows of every file: ts and the 11 values (null unless the row is good), good flag."""
-    d = buoy_data_lines(lines).withColumn("_tok", _tokens(F.col("line")))
+    d = rows_after_marker(lines).withColumn("_tok", line_tokens(F.col("line")))
     tok = F.col("_tok")
-    date, time = F.get(tok, 0), F.get(tok, 1)
-    ts = F.when(date.rlike(r"^\d{2}/\d{2}/\d{4}$") & time.rlike(r"^\d{2}:\d{2}:\d{2}$"),
-                F.try_to_timestamp(F.concat_ws(" ", date, time), F.lit("MM/dd/yyyy HH:mm:ss")))
+    ts = parse_datetime(F.get(tok, 0), F.get(tok, 1))
     vals = [parse_number(F.get(tok, i + 2)).alias(f) for i, f in enumerate(BUOY_FIELDS)]
     typed = d.select("path", "line_no", F.size(tok).alias("_n"), ts.alias("ts"), *vals)
     good = (F.col("_n") == 2 + len(BUOY_FIELDS)) & F.col("ts").isNotNull()
@@ -63,12 +68,8 @@ def buoy_name(path):
 
 def buoy_points(rows: DataFrame) -> DataFrame:
     good = rows.where("good")
-    prefix = F.concat(F.lit("buoys."), buoy_name(F.col("path")), F.lit("."))
-    melted = good.select("path", "line_no", "ts", prefix.alias("_prefix"),
-                         F.explode(F.array(*[F.struct(F.lit(f).alias("f"), F.col(f).alias("v"))
-                                             for f in BUOY_FIELDS])).alias("_p"))
-    return melted.select(F.concat("_prefix", "_p.f").alias("metric"), "ts", F.col("_p.v").alias("value"),
-                         "path", "line_no")
+    prefix = metric_name(F.lit("buoys"), buoy_name(F.col("path")))
+    return melt_points(good, prefix, BUOY_FIELDS, F.col("ts"), ["path", "line_no"])
 
 
 def load_buoys(lines: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def buoy_rejects(lines: DataFrame) -> DataFrame:
 def buoy_load_summary(lines: DataFrame) -> DataFrame:
     """Per file: marker, line counts, good rows, points, time range and sentinel rows."""
     u = unique_lines(lines)
-    first_tok = F.get(_tokens(F.col("line")), 0)
+    first_tok = F.get(line_tokens(F.col("line")), 0)
     per_file = u.groupBy("path").agg(F.count("*").alias("n_lines"),
                                      F.max(F.coalesce(first_tok.contains(MARKER), F.lit(False))).alias("has_marker"))
     rows = read_buoy_text(lines)

@@ -10,16 +10,36 @@ from seagrid.functions.joins import bounded_broadcast
 VALID_STATUSES = (1, 2, 3)
 
 
+def distinct_config(config: DataFrame, key: str, list_col: str, item: str) -> DataFrame:
+    """(key, item) for every item of a configured list; a list with repeats acts as a set."""
+    return (config.select(key, F.explode(F.array_distinct(list_col)).alias(item))
+            .where(F.col(item).isNotNull()).distinct())
+
+
 def watch_claims(watches: DataFrame) -> DataFrame:
     """(watch, product_id) for every claimed product; repeats inside one list count once."""
-    return (watches.select("watch", F.explode(F.array_distinct("product_ids")).alias("product_id"))
-            .where(F.col("product_id").isNotNull()).distinct())
+    return distinct_config(watches, "watch", "product_ids", "product_id")
 
 
 def selectable(status: str = "status_id"):
     return F.col(status).isNull() | F.col(status).isin(*VALID_STATUSES)
 
 
+def status_gate(df: DataFrame, status: str = "status_id") -> DataFrame:
+    """Rows whose status (after the checks) lets them trigger runs: 1, 2 or 3."""
+    return df.where(F.col(status).isin(*VALID_STATUSES))
+
+
+def area_allowed(area_name: str = "area_name", allowed: str = "area_names"):
+    """The area name occurs exactly (case-sensitive) in the allow-list column."""
+    return F.col(area_name).isNotNull() & F.coalesce(F.array_contains(allowed, F.col(area_name)), F.lit(False))
+
+
+def area_gate(df: DataFrame, area_name: str = "area_name", allowed: str = "area_names") -> DataFrame:
+    """Rows whose area name is in their allow-list."""
+    return df.where(area_allowed(area_name, allowed))
+
+
 def select_watched(catalog: DataFrame, watches: DataFrame, keep_cols: list[str] | None = None) -> DataFrame:
     """Files each watch may process: claimed product and status 1, 2, 3 or null.
 

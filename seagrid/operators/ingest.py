@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seagrid.functions.columns import glob_to_regex, merge_options, trash_path
+from seagrid.functions.columns import glob_to_regex, merge_options, retired_path
 from seagrid.functions.joins import bounded_broadcast
 
 # Settings every load starts from; a load's own settings override them key by key.
@@ -71,6 +71,22 @@ def catalog_flags(matched: DataFrame, catalog: DataFrame) -> DataFrame:
             .withColumn("_have_hash", F.coalesce("_have_hash", F.lit(False))))
 
 
+def reject_identical(files: DataFrame, catalog: DataFrame, hash_col: str = "content_hash",
+                     nohash: bool = False) -> DataFrame:
+    """Files a load may register: those whose content hash is not held by any catalog row,
+    plus files of loads that allow duplicates (``duplicates_ok``) and files without a hash.
+    ``nohash`` turns the check off. A left anti join on the hash; the catalog side is the
+    distinct held hashes."""
+    if nohash:
+        return files
+    held = (catalog.where(F.col("multihash").isNotNull()).select(F.col("multihash").alias("_held")).distinct())
+    allowed = F.col("duplicates_ok") if "duplicates_ok" in files.columns else F.lit(False)
+    free = files.where(allowed | F.col(hash_col).isNull())
+    checked = (files.where(~allowed & F.col(hash_col).isNotNull())
+               .join(held, F.col(hash_col) == F.col("_held"), "left_anti"))
+    return checked.unionByName(free)
+
+
 def resolve_outcomes(flagged: DataFrame) -> DataFrame:
     """Outcome per matched file: already (path catalogued), identical (content held already or by
     a new file with a smaller path, unless the load allows duplicates), else loaded.
@@ -87,7 +103,7 @@ def resolve_outcomes(flagged: DataFrame) -> DataFrame:
             .select("path", "outcome", "product_id", "area_id", "date_time", "status_id", "provenance",
                     F.when(loaded, F.col("content_hash")).alias("multihash"),
                     F.when(loaded, F.col("length").cast("string")).alias("n_bytes"),
-                    F.when(loaded, trash_path(F.col("path"))).alias("retired_path")))
+                    F.when(loaded, retired_path(F.col("path"))).alias("retired_path")))
 
 
 def ingest_directory(listing: DataFrame, catalog: DataFrame, loads: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seagrid.functions.columns import outside_tolerance, parse_whole, strip_blanks
+from seagrid.functions.ranks import group_row_numbers
 
 DUP_KEYS = ["product_id", "date_time", "area_id"]
 NITF_PRODUCTS = (11, 24)
@@ -71,6 +72,20 @@ def reconcile_listing(catalog: DataFrame, listing: DataFrame) -> DataFrame:
                     "length")
 
 
+def order_group(catalog: DataFrame) -> DataFrame:
+    """Position of each row inside its (product, date_time, area) group, in processing-recency
+    order: last_processed ascending with nulls first, then id; with the group size.
+
+    The position is exact however large a group is (see ``group_row_numbers``)."""
+    rows = catalog.select("id", *DUP_KEYS, "last_processed")
+    order = [F.col("last_processed").asc_nulls_first(), F.col("id").asc()]
+    numbered = group_row_numbers(rows, DUP_KEYS, order, "pos")
+    sizes = rows.groupBy(*DUP_KEYS).agg(F.count("*").alias("n_in_group"))
+    j = numbered.join(sizes.select(*[F.col(k).alias(f"_s_{k}") for k in DUP_KEYS], "n_in_group"),
+                      [numbered[k].eqNullSafe(F.col(f"_s_{k}")) for k in DUP_KEYS])
+    return j.select("id", *DUP_KEYS, "last_processed", "pos", F.col("n_in_group").cast("long"))
+
+
 def duplicate_partners(catalog: DataFrame) -> DataFrame:
     """Add partner_id and partner_hash: the latest-processed other row of the same key group.
 

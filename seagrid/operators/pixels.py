@@ -34,6 +34,12 @@ CHL_MIN, CHL_MAX = 0.001, 100.0
 L3_PRODUCT = 50
 
 
+def regions_bbox(regions=REGIONS) -> tuple[float, float, float, float]:
+    """(west, south, east, north) of the box holding every region map."""
+    return (min(r[1] for r in regions), min(r[4] for r in regions),
+            max(r[3] for r in regions), max(r[2] for r in regions))
+
+
 def kept(flags: Column | None = None, mask: int = DROP_MASK) -> Column:
     flags = F.col("l2_flags") if flags is None else flags
     return flags.isNotNull() & ((flags.bitwiseAND(F.lit(mask))) == 0)
@@ -120,11 +126,15 @@ def mosaic_grid(pixels: DataFrame, catalog: DataFrame, regions=REGIONS) -> DataF
     return combine_cells(cells)
 
 
+def valid_range(value: Column, low: float = CHL_MIN, high: float = CHL_MAX) -> Column:
+    """The value when strictly inside (low, high), else NaN (null and NaN give NaN too)."""
+    inside_range = F.coalesce((value > low) & (value < high), F.lit(False))
+    return F.when(inside_range, value).otherwise(F.lit(float("nan")))
+
+
 def range_checked(cells: DataFrame) -> DataFrame:
     """chl = mean_chl inside (0.001, 100), else NaN; valid = chl is not NaN."""
-    m = F.col("mean_chl")
-    chl = F.when((m > CHL_MIN) & (m < CHL_MAX), m).otherwise(F.lit(float("nan")))
-    return cells.withColumn("chl", chl).withColumn("valid", ~F.isnan("chl"))
+    return cells.withColumn("chl", valid_range(F.col("mean_chl"))).withColumn("valid", ~F.isnan("chl"))
 
 
 def existing_l3(catalog: DataFrame, areas: DataFrame, regions=REGIONS) -> DataFrame:

@@ -5,6 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seagrid.functions.columns import metric_name
+
+
+def melt_points(rows: DataFrame, prefix: Column, fields: list[str] | tuple[str, ...], ts: Column,
+                keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Wide rows -> one point per field: metric = prefix + '.' + field, value as double.
+
+    ``keep`` columns ride along (e.g. the source line for de-duplication). An unpivot is a
+    Generate in the same stage as the scan; nothing is shuffled."""
+    base = rows.select(*keep, prefix.alias("_prefix"), ts.alias("ts"),
+                       *[F.col(f).cast("double").alias(f) for f in fields])
+    long = base.unpivot(["_prefix", "ts", *keep], list(fields), "_field", "value")
+    return long.select(metric_name(F.col("_prefix"), F.col("_field")).alias("metric"), "ts", "value", *keep)
+
 
 def latest_point(points: DataFrame) -> DataFrame:
     """Per metric: number of points, latest time, and the latest value that is not NaN."""
@@ -33,8 +47,10 @@ def default_time(ts: Column, zero_is_missing: bool = False) -> Column:
     return F.coalesce(ts, F.current_timestamp())
 
 
-def event_json(df: DataFrame, what: str = "what", when: str = "when", data: str = "data", tags: str = "tags") -> DataFrame:
-    """Event records as JSON text: fields left null are omitted, ``when`` defaults to now (epoch seconds)."""
+def event_json(df: DataFrame, what: str = "what", when: str = "when", data: str = "data", tags: str = "tags",
+               keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Event records as JSON text (column ``event``): fields left null are omitted, text is
+    escaped, ``when`` (epoch seconds) defaults to now. ``keep`` columns ride along."""
     w = F.coalesce(F.col(when).cast("double"), F.unix_micros(F.current_timestamp()) / F.lit(1e6))
-    return df.select(F.to_json(F.struct(F.col(what).alias("what"), w.alias("when"),
-                                        F.col(data).alias("data"), F.col(tags).alias("tags"))).alias("event"))
+    return df.select(*keep, F.to_json(F.struct(F.col(what).alias("what"), w.alias("when"),
+                                               F.col(data).alias("data"), F.col(tags).alias("tags"))).alias("event"))

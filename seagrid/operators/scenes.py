@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seagrid.functions.columns import glob_regex_text
+from seagrid.functions.columns import day_window, glob_regex_text
 
 # Whole scene name: S3{sat}_OL_1_EFR____{start}_{end}_{ingest}_{duration}_{cycle}_{orbit}_{frame}_
 # {location}_{platform}_{timeliness}_{base collection}.zip
@@ -53,10 +53,10 @@ def scene_fields(scenes: DataFrame) -> DataFrame:
 def search_scenes(scenes: DataFrame) -> DataFrame:
     """Daily search run holding each scene: run of day D searches [D-1 00:00, D 00:00) UTC."""
     p = parse_scene_name(scenes.select("name")).where("matched")
-    day = F.to_date("start_ts")
-    return p.select("name", "sat_id", "start_ts", F.date_add(day, 1).alias("run_day"),
-                    day.cast("timestamp").alias("window_start"),
-                    F.date_add(day, 1).cast("timestamp").alias("window_end"))
+    run_day = F.date_add(F.to_date("start_ts"), 1)
+    start, end = day_window(run_day)
+    return p.select("name", "sat_id", "start_ts", run_day.alias("run_day"),
+                    start.alias("window_start"), end.alias("window_end"))
 
 
 def scene_gaps(scenes: DataFrame) -> DataFrame:
@@ -68,22 +68,34 @@ def scene_gaps(scenes: DataFrame) -> DataFrame:
     return spine.join(days, ["sat_id", "day"], "left_anti")
 
 
+def match_file_pattern(files: DataFrame, globs=tuple(SCENE_GLOBS.values()), name_col: str = "name") -> DataFrame:
+    """Rows whose file name matches any of the whole-name globs ('*' = any run of characters;
+    case-sensitive, so lower-case names and other extensions are left out)."""
+    cond = F.lit(False)
+    for g in globs:
+        cond = cond | F.col(name_col).rlike(glob_regex_text(g))
+    return files.where(cond)
+
+
+def map_satellite_product(sat_id: Column, products=SCENE_PRODUCTS) -> Column:
+    """Catalog product id of a satellite letter (A -> 36, B -> 52); null for others."""
+    m = F.create_map(*[x for k, v in products.items() for x in (F.lit(k), F.lit(v))])
+    return m[sat_id].cast("int")
+
+
 def scene_candidates(scenes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Downloaded names matching the L1 globs, parsed, with outcome bad_name / already / loaded.
 
     Columns: filepath, outcome, product_id, area_id, date_time, provenance, n_bytes (+ sat, size)."""
-    globs = [F.col("name").rlike(glob_regex_text(g)) for g in SCENE_GLOBS.values()]
-    cand = scenes.where(globs[0] | globs[1])
-    p = parse_scene_name(cand)
+    p = parse_scene_name(match_file_pattern(scenes))
     paths = catalog.where(F.col("filepath").isNotNull()).select(
         F.col("filepath").alias("filepath")).distinct().withColumn("_have", F.lit(True))
     p = p.withColumn("filepath", F.concat(F.lit(SCENE_ROOT), F.col("name"))).join(paths, "filepath", "left")
     good = F.col("matched")
     outcome = F.when(~good, "bad_name").when(F.col("_have"), "already").otherwise("loaded")
-    product = F.create_map(*[x for k, v in SCENE_PRODUCTS.items() for x in (F.lit(k), F.lit(v))])
     return p.select(
         "filepath", outcome.alias("outcome"),
-        F.when(good, product[F.col("sat_id")]).cast("int").alias("product_id"),
+        F.when(good, map_satellite_product(F.col("sat_id"))).alias("product_id"),
         F.when(good, F.lit(SCENE_AREA)).cast("int").alias("area_id"),
         F.when(good, F.col("start_ts")).alias("date_time"),
         F.when(good, F.lit(SCENE_PROVENANCE)).alias("provenance"),

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seagrid.functions.columns import epoch_to_ts, parse_number, strip_blanks
+from seagrid.functions.columns import epoch_to_ts, metric_name, parse_number, product_from_path, strip_blanks
+from seagrid.functions.joins import bounded_broadcast
+from seagrid.operators.points import melt_points
 
 SERIES_FIELDS = ("mean", "climatology", "anomaly")
 DEFAULT_NAMES = ("time",) + SERIES_FIELDS
@@ -26,6 +28,69 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["path", "line_no"])
 
 
+def drop_comment_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Lines that carry data or a header: not empty or blank, not starting with '#'."""
+    t = strip_blanks(F.col(line_col))
+    return lines.where((t != "") & ~t.startswith("#"))
+
+
+def split_nan(rows: DataFrame, col: str = "mean", keep_nan: bool = True) -> DataFrame:
+    """Flag rows whose ``col`` is NaN (masked by cloud or flags) in ``{col}_is_nan``.
+
+    With ``keep_nan`` the rows stay and NaN values are sent on as values; without it they are
+    dropped."""
+    flag = F.coalesce(F.isnan(col), F.lit(False))
+    out = rows.withColumn(f"{col}_is_nan", flag)
+    return out if keep_nan else out.where(~F.col(f"{col}_is_nan"))
+
+
+def normalize_time(df: DataFrame, names: tuple[str, ...] = TIME_NAMES) -> DataFrame:
+    """Rename the time column of a wide table to 'time'; it may be called 'time' or 'Time'.
+
+    Raises ValueError when none of ``names`` is a column."""
+    for n in names:
+        if n in df.columns:
+            return df if n == "time" else df.withColumnRenamed(n, "time")
+    raise ValueError(f"no time column among {list(names)} in {df.columns}")
+
+
+def time_position(names: Column, candidates: tuple[str, ...] = TIME_NAMES) -> Column:
+    """1-based position of the time column in a header array (first candidate found), else 0."""
+    pos = F.lit(0)
+    for n in reversed(candidates):
+        p = F.array_position(names, n)
+        pos = F.when(p > 0, p).otherwise(pos)
+    return pos
+
+
+def expand_series_config(config: DataFrame) -> DataFrame:
+    """Series load settings -> one row per (file path, metric prefix), repeats removed.
+
+    ``config`` columns: roi, directory, subregions array, prod_formats array, db_version,
+    file_format, metric_format. Formats use the placeholders {directory}, {prod}, {product},
+    {roi_upper}, {roi_lower}, {timescale} and {loc}; the product name is the text after
+    'db{db_version}_' in the product format, the product path is the format with {roi_upper}
+    filled in. Only daily files are loaded."""
+    cols = ["roi", "directory", "db_version", "file_format", "metric_format"]
+    e = (config.select(*cols, "prod_formats", F.explode(F.array_distinct("subregions")).alias("loc"))
+         .select(*cols, "loc", F.explode(F.array_distinct("prod_formats")).alias("prod_format")).distinct())
+    product = product_from_path(F.col("prod_format"), F.col("db_version"))
+    e = e.select("*", product.alias("product"),
+                 F.replace(F.col("prod_format"), F.lit("{roi_upper}"), F.upper("roi")).alias("prod"))
+
+    def fill(fmt: Column) -> Column:
+        for key, val in (("{directory}", F.col("directory")), ("{prod}", F.col("prod")),
+                         ("{product}", F.col("product")), ("{roi_upper}", F.upper("roi")),
+                         ("{roi_lower}", F.lower("roi")), ("{timescale}", F.lit("daily")),
+                         ("{loc}", F.col("loc"))):
+            fmt = F.replace(fmt, F.lit(key), val)
+        return fmt
+
+    return (e.select(fill(F.col("file_format")).alias("path"), fill(F.col("metric_format")).alias("metric_prefix"),
+                     "roi", "loc", "product")
+            .dropDuplicates(["path", "metric_prefix"]))
+
+
 def _fields(line: Column, comma: Column) -> Column:
     by_comma = F.transform(F.split(line, ",", -1), strip_blanks)
     by_blank = F.split(strip_blanks(line), r"[ \t]+", -1)
@@ -34,15 +99,13 @@ def _fields(line: Column, comma: Column) -> Column:
 
 def read_timeseries_csv(lines: DataFrame) -> DataFrame:
     """Wide numeric rows (path, line_no, time, mean, climatology, anomaly, bad) of every file."""
-    t = strip_blanks(F.col("line"))
-    kept = unique_lines(lines).where((t != "") & ~t.startswith("#"))
+    kept = drop_comment_rows(unique_lines(lines))
     first = kept.groupBy("path").agg(F.min(F.struct("line_no", "line")).alias("_f"))
     comma = F.col("_f.line").contains(",")
     head = _fields(F.col("_f.line"), comma)
     is_header = parse_number(head.getItem(0)).isNull()
     names = F.when(is_header, head).otherwise(F.array(*[F.lit(n) for n in DEFAULT_NAMES]))
-    time_idx = F.when(F.array_position(names, "time") > 0, F.array_position(names, "time")) \
-        .otherwise(F.array_position(names, "Time"))
+    time_idx = time_position(names)
     dialect = first.select("path", comma.alias("_comma"), is_header.alias("_header"),
                            F.col("_f.line_no").alias("_head_no"), time_idx.alias("_i_time"),
                            *[F.array_position(names, f).alias(f"_i_{f}") for f in SERIES_FIELDS])
@@ -61,19 +124,25 @@ def read_timeseries_csv(lines: DataFrame) -> DataFrame:
     return out.withColumn("bad", bad)
 
 
-def series_points(rows: DataFrame) -> DataFrame:
-    """Good rows -> (metric, ts, value, path, line_no) before de-duplication."""
+def series_points(rows: DataFrame, prefixes: DataFrame | None = None) -> DataFrame:
+    """Good rows -> (metric, ts, value, path, line_no) before de-duplication.
+
+    The metric prefix comes from the archive path layout, or, when ``prefixes`` (path,
+    metric_prefix) from ``expand_series_config`` is given, from that table: then only configured
+    files are loaded."""
     path = F.col("path")
-    roi = F.regexp_extract(path, SERIES_PATH_RE, 1)
-    product = F.regexp_extract(path, SERIES_PATH_RE, 2)
-    loc = F.regexp_extract(path, SERIES_PATH_RE, 3)
-    prefix = F.concat(F.lit("regions."), F.lower(roi), F.lit(".roi."), loc, F.lit("."), product, F.lit("."))
-    good = rows.where(~F.col("bad") & path.rlike(SERIES_PATH_RE))
-    melted = good.select("path", "line_no", prefix.alias("_prefix"), epoch_to_ts(F.col("time")).alias("ts"),
-                         F.explode(F.array(*[F.struct(F.lit(f).alias("f"), F.col(f).alias("v"))
-                                             for f in SERIES_FIELDS])).alias("_p"))
-    return melted.select(F.concat("_prefix", "_p.f").alias("metric"), "ts", F.col("_p.v").alias("value"),
-                         "path", "line_no").where(F.col("ts").isNotNull())
+    if prefixes is None:
+        roi = F.regexp_extract(path, SERIES_PATH_RE, 1)
+        product = F.regexp_extract(path, SERIES_PATH_RE, 2)
+        loc = F.regexp_extract(path, SERIES_PATH_RE, 3)
+        prefix = metric_name(F.lit("regions"), F.lower(roi), F.lit("roi"), loc, product)
+        good = rows.where(~F.col("bad") & path.rlike(SERIES_PATH_RE))
+    else:
+        good = rows.where(~F.col("bad")).join(
+            bounded_broadcast(prefixes.select("path", F.col("metric_prefix").alias("_mp"))), "path")
+        prefix = F.col("_mp")
+    return (melt_points(good, prefix, SERIES_FIELDS, epoch_to_ts(F.col("time")), ["path", "line_no"])
+            .where(F.col("ts").isNotNull()))
 
 
 def latest_by_line(points: DataFrame, order: list[str]) -> DataFrame:
@@ -85,9 +154,9 @@ def latest_by_line(points: DataFrame, order: list[str]) -> DataFrame:
             .agg(F.max_by("value", F.struct(*order)).alias("value")))
 
 
-def load_series(lines: DataFrame) -> DataFrame:
+def load_series(lines: DataFrame, prefixes: DataFrame | None = None) -> DataFrame:
     """Deduplicated metric points of all series files (the largest line_no wins)."""
-    return latest_by_line(series_points(read_timeseries_csv(lines)), ["line_no", "path"])
+    return latest_by_line(series_points(read_timeseries_csv(lines), prefixes), ["line_no", "path"])
 
 
 def series_rejects(lines: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seagrid.functions.columns import run_id_text, trigger_date_text
 from seagrid.functions.joins import bounded_broadcast
-from seagrid.operators.catalog import area_lookup, selectable, watch_claims
+from seagrid.operators.catalog import VALID_STATUSES, area_allowed, area_lookup, selectable, watch_claims
 from seagrid.operators.integrity import STATUS_STD, validated
 from seagrid.sources.tables import CATALOG_COLUMNS
 
@@ -30,8 +30,9 @@ def watch_selection(catalog: DataFrame, areas: DataFrame, watches: DataFrame,
     claims = watch_claims(watches).join(
         watches.select("watch", F.array_distinct("dags").alias("dags"), "area_names"), "watch")
     sel = v.where(selectable()).join(bounded_broadcast(claims), "product_id")
-    may_trigger = ((F.col("new_status") == STATUS_STD) & F.col("area_name").isNotNull()
-                   & F.coalesce(F.array_contains("area_names", F.col("area_name")), F.lit(False)))
+    # A checked file always leaves with status 1 or a failure code, so of the statuses that may
+    # trigger (1, 2, 3) only 1 can occur here.
+    may_trigger = F.col("new_status").isin(*VALID_STATUSES) & area_allowed()
     return sel.withColumn("may_trigger", may_trigger)
 
 
@@ -55,6 +56,11 @@ def plan_runs(sel: DataFrame, runs: DataFrame) -> DataFrame:
     return _planned(sel, runs).withColumn("run_id", run_id_text(F.col("execution_date")))
 
 
+def trigger_runs(planned: DataFrame) -> DataFrame:
+    """Run-log rows (dag_id, execution_date, run_id) of planned runs, as appended to the log."""
+    return planned.select("dag_id", "execution_date", "run_id")
+
+
 def plan_triggers(catalog, areas, watches, listing, metadata, runs) -> DataFrame:
     sel = watch_selection(catalog, areas, watches, listing, metadata)
     return plan_runs(sel, runs).select("dag_id", "execution_date", "run_id", "id")

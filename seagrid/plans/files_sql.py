@@ -68,8 +68,7 @@ SELECT '/data/s3/' || s.name AS filepath,
 FROM scenes s WHERE s.name LIKE 'S3A\\_OL\\_1\\_EFR\\_\\_%.zip' ESCAPE '\\' OR s.name LIKE 'S3B\\_OL\\_1\\_EFR\\_\\_%.zip' ESCAPE '\\'
 """
 
-INGEST_DIRECTORY_SQL = """
-WITH loads(dir, prefix, suffix, product_id, area_id, rule) AS (VALUES
+_DIR_MATCHED = """loads(dir, prefix, suffix, product_id, area_id, rule) AS (VALUES
   ('/data/incoming/png_weekly/', 'chl_7d_', '.png', 43, 12, 'yday'),
   ('/data/incoming/png_weekly/', 'sst_7d_', '.png', 44, 12, 'yday'),
   ('/data/incoming/png_weekly/', 'abi_7d_', '.png', 45, 12, 'yday'),
@@ -85,7 +84,11 @@ t AS (
                  WHEN regexp_full_match(substr(fname, length(prefix) + 1, 7), '[0-9]{7}')
                  THEN try_strptime(substr(fname, length(prefix) + 1, 7), '%Y%j') END AS date_time,
             EXISTS (SELECT 1 FROM file_catalog c WHERE c.filepath = m.path) AS have_path,
-            EXISTS (SELECT 1 FROM file_catalog c WHERE c.multihash = m.content_hash) AS have_hash FROM m),
+            EXISTS (SELECT 1 FROM file_catalog c WHERE c.multihash = m.content_hash) AS have_hash FROM m)
+"""
+
+INGEST_DIRECTORY_SQL = f"""
+WITH {_DIR_MATCHED},
 f AS (SELECT content_hash, min(path) AS first FROM t WHERE NOT have_path AND content_hash IS NOT NULL GROUP BY content_hash),
 o AS (SELECT t.*, CASE WHEN have_path THEN 'already'
                        WHEN have_hash OR (f.first IS NOT NULL AND t.path > f.first) THEN 'identical' ELSE 'loaded' END AS outcome
@@ -239,7 +242,32 @@ SELECT 'regions.' || lower(region) || '.l3.chlor_a' AS metric, CAST(date AS TIME
 FROM checked GROUP BY region, date
 """
 
+MATCH_FILE_PATTERN_SQL = r"""
+SELECT name, size FROM scene_files
+WHERE regexp_full_match(name, 'S3A_OL_1_EFR__.*\.zip') OR regexp_full_match(name, 'S3B_OL_1_EFR__.*\.zip')
+"""
+
+MAP_SATELLITE_PRODUCT_SQL = f"""
+WITH {_PARSED}
+SELECT name, sat_id, CASE sat_id WHEN 'A' THEN 36 WHEN 'B' THEN 52 END AS product_id FROM scenes
+WHERE matched AND (regexp_full_match(name, 'S3A_OL_1_EFR__.*[.]zip') OR regexp_full_match(name, 'S3B_OL_1_EFR__.*[.]zip'))
+"""
+
+REJECT_IDENTICAL_SQL = f"WITH {_DIR_MATCHED} SELECT path, content_hash FROM t WHERE content_hash IS NULL OR NOT have_hash"
+
+READ_PIXELS_SQL = """
+SELECT scene_id, lat, lon, chlor_a, l2_flags FROM pixels
+WHERE lon >= -84.0 AND lon <= -79.5 AND lat >= 23.5 AND lat <= 30.0
+"""
+
+VALID_RANGE_SQL = f"WITH {_CELLS} SELECT region, date, ix, iy, mean_chl, chl, valid FROM checked"
+
 ORACLE_SQL = {
+    "match_file_pattern": MATCH_FILE_PATTERN_SQL,
+    "map_satellite_product": MAP_SATELLITE_PRODUCT_SQL,
+    "reject_identical": REJECT_IDENTICAL_SQL,
+    "read_pixels": READ_PIXELS_SQL,
+    "valid_range": VALID_RANGE_SQL,
     "parse_scene_name": PARSE_SCENE_NAME_SQL,
     "search_scenes": SEARCH_SCENES_SQL,
     "scene_gaps": SCENE_GAPS_SQL,

@@ -28,6 +28,23 @@ def scene_gaps(spark, base):
     return sc.scene_gaps(read_table(spark, base, "scene_files"))
 
 
+def match_file_pattern(spark, base):
+    """Downloaded files whose names match the Sentinel-3 A/B L1 scene globs."""
+    return sc.match_file_pattern(read_table(spark, base, "scene_files")).select("name", "size")
+
+
+def map_satellite_product(spark, base):
+    """Catalog product of each parsed L1 scene, by its satellite letter."""
+    p = sc.parse_scene_name(sc.match_file_pattern(read_table(spark, base, "scene_files")).select("name"))
+    return p.where("matched").select("name", "sat_id", sc.map_satellite_product(F.col("sat_id")).alias("product_id"))
+
+
+def reject_identical(spark, base):
+    """Drop-directory files a load may register: content not already held by the catalog."""
+    matched = ing.match_loads(read_table(spark, base, "dir_listing"), ing.load_table(spark))
+    return ing.reject_identical(matched, read_table(spark, base, "file_catalog")).select("path", "content_hash")
+
+
 def ingest_scenes(spark, base):
     return sc.ingest_scenes(read_table(spark, base, "scene_files"), read_table(spark, base, "file_catalog"))
 

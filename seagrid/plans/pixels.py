@@ -7,14 +7,22 @@ from pyspark.sql import functions as F
 from seagrid.operators import pixels as px
 from seagrid.sinks.catalog import append_catalog, catalog_with_appends
 from seagrid.sinks.store import committed, read_committed
+from seagrid.sources.tables import read_pixels as read_pixels_of
 from seagrid.sources.tables import read_table
 
-# Pixel columns the gridding reads; the scan reads nothing else.
-PIXEL_COLUMNS = ["scene_id", "lat", "lon", "chlor_a", "l2_flags"]
-
 
 def _pixels(spark, base):
-    return read_table(spark, base, "pixels")
+    """All pixels (for per-scene counts)."""
+    return read_pixels_of(spark, base)
+
+
+def _region_pixels(spark, base):
+    """Pixels inside the box around all region maps; the box reaches the Parquet scan."""
+    return read_pixels_of(spark, base, bbox=px.regions_bbox())
+
+
+def read_pixels(spark, base):
+    return _region_pixels(spark, base)
 
 
 def mask_pixels(spark, base):
@@ -22,7 +30,7 @@ def mask_pixels(spark, base):
 
 
 def assign_regions(spark, base):
-    return px.assign_regions(_pixels(spark, base))
+    return px.assign_regions(_region_pixels(spark, base))
 
 
 def clip_to_region(spark, base):
@@ -30,11 +38,17 @@ def clip_to_region(spark, base):
 
 
 def mosaic_grid(spark, base):
-    return px.mosaic_grid(_pixels(spark, base), read_table(spark, base, "file_catalog"))
+    return px.mosaic_grid(_region_pixels(spark, base), read_table(spark, base, "file_catalog"))
+
+
+def valid_range(spark, base):
+    """Grid cells with their mean checked against the valid chlorophyll range."""
+    return px.range_checked(mosaic_grid(spark, base)).select("region", "date", "ix", "iy", "mean_chl", "chl",
+                                                             "valid")
 
 
 def make_l3(spark, base):
-    return px.make_l3(_pixels(spark, base), read_table(spark, base, "file_catalog"),
+    return px.make_l3(_region_pixels(spark, base), read_table(spark, base, "file_catalog"),
                       read_table(spark, base, "area_names"))
 
 
@@ -63,7 +77,7 @@ def make_l3_job(spark, base, out_root: str, tag: str, l3_root: str = "/data/obj/
     areas = read_table(spark, base, "area_names")
     cells_path = f"{out_root}/l3/batch={tag}"
     if not committed(spark, cells_path):
-        cells = px.make_l3(_pixels(spark, base), catalog, areas)
+        cells = px.make_l3(_region_pixels(spark, base), catalog, areas)
         cells.repartition("region", "date").write.mode("overwrite").partitionBy("region", "date").parquet(cells_path)
     written = spark.read.parquet(cells_path)
     maps = written.select("region", "date").distinct().join(px.region_area_ids(areas), "region")

@@ -201,7 +201,33 @@ SELECT dag_id, run, CAST(dense_rank() OVER (PARTITION BY dag_id ORDER BY CAST(ru
 FROM r
 """
 
+DROP_COMMENT_ROWS_SQL = f"WITH {_ROWS} SELECT path, line_no, line FROM k"
+
+SPLIT_NAN_SQL = f"WITH {_ROWS} SELECT path, line_no, time, mean, isnan(mean) AS mean_is_nan FROM ts_rows WHERE NOT bad"
+
+ROUND_EPOCH_SQL = f"""
+WITH {_ROWS}
+SELECT path, line_no, time,
+       CASE WHEN NOT isnan(time) AND abs(round(time)) < 9.0e12 THEN CAST(round(time) AS BIGINT) END AS epoch
+FROM ts_rows WHERE NOT bad
+"""
+
+MELT_POINTS_SQL = f"""
+WITH {_SERIES_POINTS}, {_BUOY_POINTS}
+SELECT metric, ts, value, path, line_no FROM pts UNION ALL SELECT metric, ts, value, path, line_no FROM bpts
+"""
+
+ROWS_AFTER_MARKER_SQL = f"WITH {_BUOY_ROWS} SELECT path, line_no, line FROM bd"
+
+PARSE_DATETIME_SQL = f"WITH {_BUOY_ROWS} SELECT path, line_no, ts0 AS ts FROM bp"
+
 SERIES_SQL = {
+    "drop_comment_rows": DROP_COMMENT_ROWS_SQL,
+    "split_nan": SPLIT_NAN_SQL,
+    "round_epoch": ROUND_EPOCH_SQL,
+    "melt_points": MELT_POINTS_SQL,
+    "rows_after_marker": ROWS_AFTER_MARKER_SQL,
+    "parse_datetime": PARSE_DATETIME_SQL,
     "read_timeseries_csv": READ_TIMESERIES_CSV_SQL,
     "load_series": LOAD_SERIES_SQL,
     "load_summary": LOAD_SUMMARY_SQL,

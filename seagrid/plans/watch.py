@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from seagrid.operators import catalog as cat
 from seagrid.operators import integrity as integ
 from seagrid.operators import triggers as trig
+from seagrid.sinks.catalog import write_trigger_runs
 from seagrid.sinks.store import read_committed, read_latest, write_once
-from seagrid.sources.tables import SCHEMAS, read_table
+from seagrid.functions.columns import retired_path as retired_path_of
+from seagrid.operators.points import event_json as event_json_of
+from seagrid.sources.tables import SCHEMAS, read_table, scan_catalog as scan_catalog_of
 
 JOB_TIME = datetime(2026, 1, 2, 0, 0, 0)
 
@@ -24,6 +27,12 @@ def _t(spark: SparkSession, base: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base, n) for n in names]
 
 
+def scan_catalog(spark, base):
+    """The watch queue scan: selectable files with the columns that order them, in order."""
+    return scan_catalog_of(spark, base, ["id", "product_id", "status_id", "proc_counter", "last_processed"],
+                           where=cat.selectable(), order_by=[F.col("product_id"), *cat.processing_order()])
+
+
 def select_watched(spark, base):
     catalog, watches = _t(spark, base, "file_catalog", "watch_config")
     return cat.select_watched(catalog, watches)
@@ -91,6 +100,16 @@ def metadata_diff(spark, base):
     return integ.metadata_diff(*_t(spark, base, "file_catalog", "dir_listing", "file_metadata"))
 
 
+def order_group(spark, base):
+    return integ.order_group(read_table(spark, base, "file_catalog"))
+
+
+def retired_path(spark, base):
+    """Name each catalog file would get in the trash folder when retired."""
+    c = read_table(spark, base, "file_catalog")
+    return c.select("id", "filepath", retired_path_of(F.col("filepath")).alias("retired_path"))
+
+
 def keep_latest(spark, base):
     return integ.keep_latest(read_table(spark, base, "file_catalog"))
 
@@ -117,6 +136,41 @@ def catalog_quality_report(spark, base):
         .alias("bytes_on_disk"))
 
 
+def _selection(spark, base):
+    return trig.watch_selection(*_t(spark, base, "file_catalog", "area_names", "watch_config", "dir_listing",
+                                    "file_metadata"))
+
+
+def status_gate(spark, base):
+    """(watch, file) pairs whose checked status lets them trigger."""
+    return cat.status_gate(_selection(spark, base), "new_status").select(
+        "watch", "id", F.col("new_status").alias("status_id"))
+
+
+def area_gate(spark, base):
+    """(watch, file) pairs whose area name is in the watch's area list, whatever the status."""
+    return cat.area_gate(_selection(spark, base)).select("watch", "id", "area_name")
+
+
+def trigger_runs(spark, base):
+    """Run-log rows the watch appends for the runs it plans."""
+    (runs,) = _t(spark, base, "dag_runs")
+    return trig.trigger_runs(trig.plan_runs(_selection(spark, base), runs))
+
+
+def event_json(spark, base):
+    """One JSON event per catalog file that fails its checks (lost, wrong size, duplicate),
+    stamped with the file's data time."""
+    v = integ.validated(*_t(spark, base, "file_catalog", "dir_listing", "file_metadata"))
+    failed = v.where(F.col("new_status") != integ.STATUS_STD)
+    rows = failed.select(
+        "id", F.lit("file_check_failed").alias("what"), F.unix_micros("date_time").alias("_us"),
+        F.concat(F.lit("id="), F.col("id").cast("string"), F.lit(" status="), F.col("new_status").cast("string"))
+        .alias("data"), F.concat(F.lit("product_"), F.col("product_id").cast("string")).alias("tags"))
+    rows = rows.withColumn("when", F.col("_us") / F.lit(1e6))
+    return event_json_of(rows, keep=["id"])
+
+
 def trigger_time(spark, base):
     return trig.trigger_time(read_table(spark, base, "file_catalog"))
 
@@ -173,7 +227,7 @@ def run_watch_job(spark: SparkSession, base: str, out_root: str, job_time: datet
     write_once(sel, sel_path)
     sel = spark.read.parquet(sel_path)
     planned = trig.plan_runs(sel, runs)
-    wrote_runs = write_once(planned.select("dag_id", "execution_date", "run_id"), f"{out_root}/runs/batch={tag}")
+    wrote_runs = write_trigger_runs(planned, f"{out_root}/runs", tag)
     wrote_results = write_once(trig.watch_results(sel, planned), f"{out_root}/results/batch={tag}")
     wrote_catalog = write_once(trig.update_catalog(catalog, watches, listing, metadata, job_time),
                                f"{out_root}/catalog/version={tag}")

@@ -225,7 +225,41 @@ SELECT s.id, s.product_id, s.area_id, s.date_time, s.filepath, s.multihash, s.n_
 FROM status s LEFT JOIN hit h ON h.id = s.id
 """
 
+SCAN_CATALOG_SQL = f"""
+SELECT id, product_id, status_id, proc_counter, last_processed FROM file_catalog c WHERE {_SELECTABLE}
+"""
+
+ORDER_GROUP_SQL = """
+SELECT id, product_id, date_time, area_id, last_processed,
+       row_number() OVER (PARTITION BY product_id, date_time, area_id ORDER BY last_processed ASC NULLS FIRST, id) AS pos,
+       count(*) OVER (PARTITION BY product_id, date_time, area_id) AS n_in_group
+FROM file_catalog
+"""
+
+RETIRED_PATH_SQL = """
+SELECT id, filepath, '/data/trash/' || replace(filepath, '/', '.-') AS retired_path FROM file_catalog
+"""
+
+STATUS_GATE_SQL = f"WITH {_PLAN} SELECT watch, id, new_status AS status_id FROM trig WHERE new_status IN (1, 2, 3)"
+
+AREA_GATE_SQL = f"""
+WITH {_PLAN}
+SELECT watch, id, area_name FROM trig
+WHERE area_name IS NOT NULL AND coalesce(list_contains(area_names, area_name), false)
+"""
+
+TRIGGER_RUNS_SQL = f"""
+WITH {_PLAN}
+SELECT dag_id, execution_date, {_RUN_ID.replace('x', 'execution_date')} AS run_id FROM planned
+"""
+
 ORACLE_SQL = {
+    "scan_catalog": SCAN_CATALOG_SQL,
+    "order_group": ORDER_GROUP_SQL,
+    "retired_path": RETIRED_PATH_SQL,
+    "status_gate": STATUS_GATE_SQL,
+    "area_gate": AREA_GATE_SQL,
+    "trigger_runs": TRIGGER_RUNS_SQL,
     "select_watched": SELECT_WATCHED_SQL,
     "next_files": NEXT_FILES_SQL,
     "area_lookup": AREA_LOOKUP_SQL,

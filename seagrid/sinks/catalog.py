@@ -36,3 +36,8 @@ def append_catalog(spark: SparkSession, rows: DataFrame, catalog: DataFrame, roo
     start = next_id(catalog)
     with_ids = assign_ids(rows.drop("id") if "id" in rows.columns else rows, order_col, start)
     return write_once(to_catalog_rows(with_ids), path)
+
+
+def write_trigger_runs(planned: DataFrame, root: str, tag: str) -> bool:
+    """Append the run-log rows of planned runs as batch ``tag`` (written once)."""
+    return write_once(planned.select("dag_id", "execution_date", "run_id"), f"{root.rstrip('/')}/batch={tag}")

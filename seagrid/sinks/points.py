@@ -30,3 +30,11 @@ def read_points(spark: SparkSession, root: str, source: str) -> DataFrame | None
         return None
     df = spark.read.option("basePath", base).parquet(*[f"{base}/batch={t}" for t in tags])
     return (df.groupBy("metric", "ts").agg(F.max_by("value", F.col("batch").cast("string")).alias("value")))
+
+
+def write_events(events: DataFrame, root: str, tag: str) -> str:
+    """Write event records (one JSON text per row, column ``event``) as text for run ``tag``;
+    a rerun of the tag replaces its folder."""
+    path = f"{root.rstrip('/')}/batch={tag}"
+    events.select("event").write.mode("overwrite").text(path)
+    return path

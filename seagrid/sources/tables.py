@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seagrid.session import configure
@@ -85,3 +86,35 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def scan_catalog(spark: SparkSession, base: str, columns: list[str] | None = None, where=None,
+                 order_by: list | None = None) -> DataFrame:
+    """Projected, filtered and optionally ordered read of the file catalog.
+
+    The filter is applied before the projection so it reaches the Parquet scan (pushed filters
+    and row-group skipping); only the named columns are read."""
+    df = read_table(spark, base, "file_catalog")
+    if where is not None:
+        df = df.where(where)
+    if columns:
+        df = df.select(*columns)
+    if order_by:
+        df = df.orderBy(*order_by)
+    return df
+
+
+PIXEL_COLUMNS = ["scene_id", "lat", "lon", "chlor_a", "l2_flags"]
+
+
+def read_pixels(spark: SparkSession, base: str, columns: list[str] | None = None,
+                bbox: tuple[float, float, float, float] | None = None) -> DataFrame:
+    """Pixel table, optionally limited to a (west, south, east, north) box.
+
+    The box is a pair of range filters on lat and lon that Parquet uses to skip row groups,
+    so pixels far outside every region map are not decoded."""
+    df = read_table(spark, base, "pixels")
+    if bbox is not None:
+        w, s, e, n = bbox
+        df = df.where((F.col("lon") >= w) & (F.col("lon") <= e) & (F.col("lat") >= s) & (F.col("lat") <= n))
+    return df.select(*(columns or PIXEL_COLUMNS))
