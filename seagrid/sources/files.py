@@ -7,11 +7,14 @@ listing like ``dir_listing``, lines like ``series_lines`` / ``buoy_lines`` / ``t
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seagrid.functions.joins import CONFIG_ROW_LIMIT
 from seagrid.session import configure
+from seagrid.sinks.store import hadoop_fs
 
 
 def list_files(spark: SparkSession, root: str, glob: str = "*", recursive: bool = True,
@@ -20,18 +23,37 @@ def list_files(spark: SparkSession, root: str, glob: str = "*", recursive: bool
     matches ``glob``.
 
     File contents are not read unless ``with_hash`` is set (then content_hash = 'sha256:' + hex
-    digest of the bytes): the binary-file source prunes the content column."""
+    digest of the bytes): the binary-file source prunes the content column. File scans skip
+    zero-length files, so those are taken from the file index the scan was planned from (which
+    Spark keeps on the driver anyway) and stated with length 0 and their modification time."""
     configure(spark)
-    df = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-          .option("recursiveFileLookup", str(recursive).lower()).load(root))
-    cols = [F.regexp_replace("path", r"^file:", "").alias("path"), F.col("length").cast("long").alias("length"),
+    src = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+           .option("recursiveFileLookup", str(recursive).lower()).load(root))
+    path = F.regexp_replace("path", r"^file:(//)?", "")
+    cols = [path.alias("path"), F.col("length").cast("long").alias("length"),
             F.col("modificationTime").alias("modification_time")]
     if with_hash:
         cols.append(F.concat(F.lit("sha256:"), F.sha2("content", 256)).alias("content_hash"))
-    return df.select(*cols)
+    found = src.select(*cols)
+    indexed = spark.createDataFrame([(p,) for p in src.inputFiles()], "path string").select(path.alias("path"))
+    empty = indexed.join(found.select("path"), "path", "left_anti")
+    empty_rows = [(p, 0, _mtime(spark, p)) for p in (r[0] for r in empty.toLocalIterator())]
+    if not empty_rows:
+        return found
+    extra = spark.createDataFrame(empty_rows, "path string, length bigint, modification_time timestamp")
+    if with_hash:
+        extra = extra.withColumn("content_hash", F.concat(F.lit("sha256:"), F.sha2(F.lit(b""), 256)))
+    return found.unionByName(extra)
+
 
+def _mtime(spark: SparkSession, path: str) -> dt.datetime:
+    fs, jpath = hadoop_fs(spark, path)
+    ms = fs.getFileStatus(jpath).getModificationTime()
+    return dt.datetime.fromtimestamp(ms / 1000.0, tz=dt.timezone.utc)
 
-def read_text_lines(spark: SparkSession, paths: str | list[str], recursive: bool = False) -> DataFrame:
+
+def read_text_lines(spark: SparkSession, paths: str | list[str], recursive: bool = False,
+                    name_glob: str | None = None) -> DataFrame:
     """(path, line_no, line) of text files, line numbers 1-based and exact.
 
     Large files are read in splits by many tasks. Each split's lines arrive in file order, so a
@@ -40,6 +62,8 @@ def read_text_lines(spark: SparkSession, paths: str | list[str], recursive: bool
     task."""
     configure(spark)
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
     df = reader.text(paths if isinstance(paths, list) else [paths])
     tagged = df.select(F.regexp_replace(F.col("_metadata.file_path"), r"^file:", "").alias("path"),
                        F.col("_metadata.file_block_start").alias("_block"),
@@ -57,8 +81,11 @@ LOG_PATH_RE = r"/([^/]+)/([^/]+)/([^/]+)/(\d+)\.log$"
 
 
 def read_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Task log lines (dag_id, task_id, run, try_number, line_no, line) of a log tree."""
-    lines = read_text_lines(spark, f"{root.rstrip('/')}/*/*/*/*.log")
+    """Task log lines (dag_id, task_id, run, try_number, line_no, line) of a log tree.
+
+    The tree is listed recursively rather than by a path pattern, since run folders are named by
+    ISO times whose colons a path pattern cannot hold."""
+    lines = read_text_lines(spark, root, recursive=True, name_glob="*.log")
     p = F.col("path")
     return lines.where(p.rlike(LOG_PATH_RE)).select(
         F.regexp_extract(p, LOG_PATH_RE, 1).alias("dag_id"), F.regexp_extract(p, LOG_PATH_RE, 2).alias("task_id"),
