@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from seagrid.functions.columns import glob_to_regex, merge_options, retired_path
 from seagrid.functions.joins import bounded_broadcast
+from seagrid.session import checkpoint_root
 
 # Settings every load starts from; a load's own settings override them key by key.
 LOAD_DEFAULTS = {"area_id": "12", "status_id": "3", "provenance": "dir_load_v1", "duplicates_ok": "false"}
@@ -23,15 +23,18 @@ DIRECTORY_LOADS = [
     ("/data/incoming/ftp_drop/", "drop_*.zip", {"product_id": "6", "area_id": "1"}, "mtime"),
 ]
 
-_LOAD_SCHEMA = T.StructType([
-    T.StructField("dir", T.StringType()), T.StructField("glob", T.StringType()),
-    T.StructField("options", T.MapType(T.StringType(), T.StringType())),
-    T.StructField("date_rule", T.StringType())])
+def load_table(spark: SparkSession, loads=DIRECTORY_LOADS, defaults=LOAD_DEFAULTS) -> DataFrame:
+    """Load settings as a small table with merged options (the load's value wins).
 
+    Built from literals on the JVM side (no Python workers are started for it)."""
+    def opts(o):
+        if not o:
+            return F.create_map().cast("map<string,string>")
+        return F.create_map(*[x for k, v in o.items() for x in (F.lit(k), F.lit(v))])
 
-def load_table(spark: SparkSession, loads=DIRECTORY_LOADS, defaults=LOAD_DEFAULTS) -> DataFrame:
-    """Load settings as a small table with merged options (the load's value wins)."""
-    df = spark.createDataFrame([(d, g, o, r) for d, g, o, r in loads], _LOAD_SCHEMA)
+    rows = F.array(*[F.struct(F.lit(d).alias("dir"), F.lit(g).alias("glob"), opts(o).alias("options"),
+                              F.lit(r).alias("date_rule")) for d, g, o, r in loads])
+    df = spark.range(1).select(F.inline(rows))
     dflt = F.create_map(*[x for k, v in defaults.items() for x in (F.lit(k), F.lit(v))])
     return df.select("dir", "glob", merge_options(dflt, F.col("options")).alias("opts"), "date_rule",
                      glob_to_regex(F.col("glob")).alias("glob_re"),
@@ -58,14 +61,22 @@ def match_loads(listing: DataFrame, loads: DataFrame) -> DataFrame:
                     (F.lower(F.col("opts")["duplicates_ok"]) == "true").alias("duplicates_ok"))
 
 
+def held_values(catalog_col: DataFrame, probe: DataFrame, col: str, flag: str) -> DataFrame:
+    """(col, flag=True) for the values of ``probe[col]`` that the catalog column holds.
+
+    The catalog is semi-joined to the probe's values before it is de-duplicated, so only
+    catalog rows that can match are shuffled; the probe (new files) is the small side."""
+    keys = probe.select(col).where(F.col(col).isNotNull()).distinct()
+    return (catalog_col.join(keys, col, "left_semi").distinct().withColumn(flag, F.lit(True)))
+
+
 def catalog_flags(matched: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per matched file: is its path catalogued (_have_path), is its content held (_have_hash).
 
     Depends only on the file and the catalog, so it can run on a stream of new files."""
-    paths = (catalog.where(F.col("filepath").isNotNull()).select(F.col("filepath").alias("path"))
-             .distinct().withColumn("_have_path", F.lit(True)))
-    hashes = (catalog.where(F.col("multihash").isNotNull()).select(F.col("multihash").alias("content_hash"))
-              .distinct().withColumn("_have_hash", F.lit(True)))
+    paths = held_values(catalog.select(F.col("filepath").alias("path")), matched, "path", "_have_path")
+    hashes = held_values(catalog.select(F.col("multihash").alias("content_hash")), matched, "content_hash",
+                         "_have_hash")
     m = matched.join(paths, "path", "left").join(hashes, "content_hash", "left")
     return (m.withColumn("_have_path", F.coalesce("_have_path", F.lit(False)))
             .withColumn("_have_hash", F.coalesce("_have_hash", F.lit(False))))
@@ -79,11 +90,11 @@ def reject_identical(files: DataFrame, catalog: DataFrame, hash_col: str = "cont
     distinct held hashes."""
     if nohash:
         return files
-    held = (catalog.where(F.col("multihash").isNotNull()).select(F.col("multihash").alias("_held")).distinct())
     allowed = F.col("duplicates_ok") if "duplicates_ok" in files.columns else F.lit(False)
     free = files.where(allowed | F.col(hash_col).isNull())
-    checked = (files.where(~allowed & F.col(hash_col).isNotNull())
-               .join(held, F.col(hash_col) == F.col("_held"), "left_anti"))
+    to_check = files.where(~allowed & F.col(hash_col).isNotNull())
+    held = held_values(catalog.select(F.col("multihash").alias(hash_col)), to_check, hash_col, "_held")
+    checked = to_check.join(held.select(hash_col), hash_col, "left_anti")
     return checked.unionByName(free)
 
 
@@ -107,4 +118,13 @@ def resolve_outcomes(flagged: DataFrame) -> DataFrame:
 
 
 def ingest_directory(listing: DataFrame, catalog: DataFrame, loads: DataFrame) -> DataFrame:
-    return resolve_outcomes(catalog_flags(match_loads(listing, loads), catalog))
+    """Outcome of every listed file that a load matches.
+
+    The matched files feed three lookups (paths, hashes, first copy of new content); in a batch
+    run they are materialized once with a reliable checkpoint in the session's checkpoint
+    folder, so the listing is scanned and matched once."""
+    matched = match_loads(listing, loads)
+    if not matched.isStreaming:
+        checkpoint_root(matched.sparkSession)
+        matched = matched.checkpoint()
+    return resolve_outcomes(catalog_flags(matched, catalog))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seagrid.functions.columns import day_window, glob_regex_text
+from seagrid.operators.ingest import held_values
 
 # Whole scene name: S3{sat}_OL_1_EFR____{start}_{end}_{ingest}_{duration}_{cycle}_{orbit}_{frame}_
 # {location}_{platform}_{timeliness}_{base collection}.zip
@@ -88,9 +89,9 @@ def scene_candidates(scenes: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Columns: filepath, outcome, product_id, area_id, date_time, provenance, n_bytes (+ sat, size)."""
     p = parse_scene_name(match_file_pattern(scenes))
-    paths = catalog.where(F.col("filepath").isNotNull()).select(
-        F.col("filepath").alias("filepath")).distinct().withColumn("_have", F.lit(True))
-    p = p.withColumn("filepath", F.concat(F.lit(SCENE_ROOT), F.col("name"))).join(paths, "filepath", "left")
+    p = p.withColumn("filepath", F.concat(F.lit(SCENE_ROOT), F.col("name")))
+    paths = held_values(catalog.select("filepath"), p, "filepath", "_have")
+    p = p.join(paths, "filepath", "left")
     good = F.col("matched")
     outcome = F.when(~good, "bad_name").when(F.col("_have"), "already").otherwise("loaded")
     return p.select(
