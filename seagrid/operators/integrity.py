@@ -132,40 +132,53 @@ def synonymous(info: Column, length: Column, present: Column,
     return F.coalesce(ok & F.forall(differing_lines(info, partner_info), allowed_key), F.lit(False))
 
 
-def file_facts(catalog: DataFrame, listing: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Catalog rows plus present, disk_length, content_hash and metadata info."""
+def _pair_facts(withp: DataFrame, metadata: DataFrame, cond: Column) -> DataFrame:
+    """(id, partner_id, info, disk_length, present, partner_info, partner_length, partner_present) of
+    the rows of ``withp`` (catalog rows with disk facts and partner) that satisfy ``cond``.
+
+    Metadata dumps can be long, so they are joined only to these candidate files and their
+    partners, not to the whole catalog."""
+    cand = withp.where(cond).select("id", "partner_id")
+    wanted = cand.select(F.col("id").alias("_fid")).union(cand.select(F.col("partner_id").alias("_fid"))).distinct()
+    files = withp.join(wanted, withp["id"] == wanted["_fid"], "left_semi").select("id", "filepath", "disk_length",
+                                                                                    "present")
     md = metadata.select(F.col("filepath").alias("_mdpath"), "info")
-    with_disk = presence(catalog, listing)
-    return with_disk.join(md, with_disk["filepath"] == md["_mdpath"], "left").drop("_mdpath")
+    files = files.join(md, files["filepath"] == md["_mdpath"], "left").drop("_mdpath", "filepath")
+    me = files.select(F.col("id").alias("_me"), "info", "disk_length", "present")
+    other = files.select(F.col("id").alias("_other"), F.col("info").alias("partner_info"),
+                         F.col("disk_length").alias("partner_length"), F.col("present").alias("partner_present"))
+    return (cand.join(me, cand["id"] == me["_me"], "left").join(other, cand["partner_id"] == other["_other"], "left")
+            .drop("_me", "_other"))
 
 
-def _with_partner_facts(facts: DataFrame) -> DataFrame:
-    """Join the partner's info, length and presence for image products (the only ones that
-    can be synonyms); other rows get nulls."""
-    pf = facts.where(F.col("product_id").isin(*NITF_PRODUCTS)).select(
-        F.col("id").alias("_pid"), F.col("info").alias("partner_info"),
-        F.col("disk_length").alias("partner_length"), F.col("present").alias("partner_present"))
-    withp = duplicate_partners(facts)
-    return withp.join(pf, withp["partner_id"] == pf["_pid"], "left").drop("_pid")
+def _synonym_of(pairs: DataFrame) -> Column:
+    return synonymous(F.col("info"), F.col("disk_length"), F.col("present"),
+                      F.col("partner_info"), F.col("partner_length"), F.col("partner_present"))
 
 
 def validated(catalog: DataFrame, listing: DataFrame, metadata: DataFrame) -> DataFrame:
-    """All catalog columns plus present, size_ok, partner_id, dup_kind and the new status_id
-    (as new_status). The stored status plays no part."""
-    full = _with_partner_facts(file_facts(catalog, listing, metadata))
+    """All catalog columns plus present, disk_length, content_hash, partner_id, partner_hash, dup_kind,
+    size_ok and the new status_id (as new_status). The stored status plays no part.
+
+    A duplicate is exact when the two content hashes are equal (nulls equal); an image pair that is
+    not exact is a synonym when its metadata dumps are synonyms; any other duplicate is a conflict.
+    Precedence of the new status: duplicate (7), wrong size (6), lost (8), else 1."""
+    withp = duplicate_partners(presence(catalog, listing))
     is_nitf = F.col("product_id").isin(*NITF_PRODUCTS)
-    syn = synonymous(F.col("info"), F.col("disk_length"), F.col("present"),
-                     F.col("partner_info"), F.col("partner_length"), F.col("partner_present"))
-    dup_kind = (F.when(F.col("partner_id").isNull(), "none")
-                .when(F.col("multihash").eqNullSafe(F.col("partner_hash")), "exact")
-                .when(is_nitf & syn, "synonym").otherwise("conflict"))
+    exact = F.col("multihash").eqNullSafe(F.col("partner_hash"))
+    maybe_syn = is_nitf & F.col("partner_id").isNotNull() & ~exact
+    syn = _pair_facts(withp, metadata, maybe_syn)
+    syn = syn.select(F.col("id").alias("_sid"), _synonym_of(syn).alias("_syn"))
+    full = withp.join(syn, withp["id"] == syn["_sid"], "left")
+    dup_kind = (F.when(F.col("partner_id").isNull(), "none").when(exact, "exact")
+                .when(is_nitf & F.coalesce("_syn", F.lit(False)), "synonym").otherwise("conflict"))
     db = parse_whole(F.col("n_bytes"))
     wrong = F.col("present") & db.isNotNull() & outside_tolerance(F.col("disk_length"), db)
     size_ok = ~F.coalesce(wrong, F.lit(False))
     new_status = (F.when(F.col("dup_kind").isin("exact", "synonym"), STATUS_DUPLICATE)
                   .when(~F.col("size_ok"), STATUS_WRONG_SIZE)
                   .when(~F.col("present"), STATUS_LOST).otherwise(STATUS_STD))
-    return (full.withColumn("dup_kind", dup_kind).withColumn("size_ok", size_ok)
+    return (full.withColumn("dup_kind", dup_kind).drop("_sid", "_syn").withColumn("size_ok", size_ok)
             .withColumn("new_status", new_status.cast("int")))
 
 
@@ -179,16 +192,15 @@ def check_duplicates(catalog: DataFrame, listing: DataFrame, metadata: DataFrame
 
 
 def _image_pairs(catalog: DataFrame, listing: DataFrame, metadata: DataFrame) -> DataFrame:
-    return (_with_partner_facts(file_facts(catalog, listing, metadata))
-            .where(F.col("product_id").isin(*NITF_PRODUCTS) & F.col("partner_id").isNotNull()))
+    """Image files with a duplicate partner, with both files' metadata and disk facts."""
+    withp = duplicate_partners(presence(catalog, listing))
+    return _pair_facts(withp, metadata, F.col("product_id").isin(*NITF_PRODUCTS) & F.col("partner_id").isNotNull())
 
 
 def info_synonyms(catalog: DataFrame, listing: DataFrame, metadata: DataFrame) -> DataFrame:
     """Image files with a duplicate partner: are the two metadata dumps synonyms?"""
     p = _image_pairs(catalog, listing, metadata)
-    return p.select("id", "partner_id", synonymous(
-        F.col("info"), F.col("disk_length"), F.col("present"),
-        F.col("partner_info"), F.col("partner_length"), F.col("partner_present")).alias("synonym"))
+    return p.select("id", "partner_id", _synonym_of(p).alias("synonym"))
 
 
 def metadata_diff(catalog: DataFrame, listing: DataFrame, metadata: DataFrame) -> DataFrame:
