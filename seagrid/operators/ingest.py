@@ -65,9 +65,14 @@ def held_values(catalog_col: DataFrame, probe: DataFrame, col: str, flag: str) -
     """(col, flag=True) for the values of ``probe[col]`` that the catalog column holds.
 
     The catalog is semi-joined to the probe's values before it is de-duplicated, so only
-    catalog rows that can match are shuffled; the probe (new files) is the small side."""
-    keys = probe.select(col).where(F.col(col).isNotNull()).distinct()
-    return (catalog_col.join(keys, col, "left_semi").distinct().withColumn(flag, F.lit(True)))
+    catalog rows that can match are shuffled; the probe (new files) is the small side. A stream
+    cannot be the probe of a semi join, so against a stream the catalog column is de-duplicated
+    as a whole once (it is static) and joined to each micro-batch."""
+    held = catalog_col.where(F.col(col).isNotNull())
+    if not probe.isStreaming:
+        keys = probe.select(col).where(F.col(col).isNotNull()).distinct()
+        held = held.join(keys, col, "left_semi")
+    return held.distinct().withColumn(flag, F.lit(True))
 
 
 def catalog_flags(matched: DataFrame, catalog: DataFrame) -> DataFrame:

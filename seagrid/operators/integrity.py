@@ -132,18 +132,16 @@ def synonymous(info: Column, length: Column, present: Column,
     return F.coalesce(ok & F.forall(differing_lines(info, partner_info), allowed_key), F.lit(False))
 
 
-def _pair_facts(withp: DataFrame, metadata: DataFrame, cond: Column) -> DataFrame:
+def _pair_facts(withp: DataFrame, images: DataFrame, metadata: DataFrame, cond: Column) -> DataFrame:
     """(id, partner_id, info, disk_length, present, partner_info, partner_length, partner_present) of
-    the rows of ``withp`` (catalog rows with disk facts and partner) that satisfy ``cond``.
+    the rows of ``withp`` (catalog rows with partners) that satisfy ``cond``.
 
-    Metadata dumps can be long, so they are joined only to these candidate files and their
-    partners, not to the whole catalog."""
+    ``images`` are the image-product catalog rows with their disk facts (a partner always has the
+    same product). Metadata dumps can be long, so they are joined to image files only, not carried
+    through the whole catalog's shuffles."""
     cand = withp.where(cond).select("id", "partner_id")
-    wanted = cand.select(F.col("id").alias("_fid")).union(cand.select(F.col("partner_id").alias("_fid"))).distinct()
-    files = withp.join(wanted, withp["id"] == wanted["_fid"], "left_semi").select("id", "filepath", "disk_length",
-                                                                                    "present")
     md = metadata.select(F.col("filepath").alias("_mdpath"), "info")
-    files = files.join(md, files["filepath"] == md["_mdpath"], "left").drop("_mdpath", "filepath")
+    files = images.join(md, images["filepath"] == md["_mdpath"], "left").select("id", "info", "disk_length", "present")
     me = files.select(F.col("id").alias("_me"), "info", "disk_length", "present")
     other = files.select(F.col("id").alias("_other"), F.col("info").alias("partner_info"),
                          F.col("disk_length").alias("partner_length"), F.col("present").alias("partner_present"))
@@ -151,6 +149,12 @@ def _pair_facts(withp: DataFrame, metadata: DataFrame, cond: Column) -> DataFram
             .drop("_me", "_other"))
 
 
+def _images(catalog: DataFrame, listing: DataFrame) -> DataFrame:
+    """Image-product catalog rows (id, filepath) with present and disk_length."""
+    rows = catalog.where(F.col("product_id").isin(*NITF_PRODUCTS)).select("id", "filepath")
+    return presence(rows, listing)
+
+
 def _synonym_of(pairs: DataFrame) -> Column:
     return synonymous(F.col("info"), F.col("disk_length"), F.col("present"),
                       F.col("partner_info"), F.col("partner_length"), F.col("partner_present"))
@@ -167,7 +171,7 @@ def validated(catalog: DataFrame, listing: DataFrame, metadata: DataFrame) -> Da
     is_nitf = F.col("product_id").isin(*NITF_PRODUCTS)
     exact = F.col("multihash").eqNullSafe(F.col("partner_hash"))
     maybe_syn = is_nitf & F.col("partner_id").isNotNull() & ~exact
-    syn = _pair_facts(withp, metadata, maybe_syn)
+    syn = _pair_facts(withp, _images(catalog, listing), metadata, maybe_syn)
     syn = syn.select(F.col("id").alias("_sid"), _synonym_of(syn).alias("_syn"))
     full = withp.join(syn, withp["id"] == syn["_sid"], "left")
     dup_kind = (F.when(F.col("partner_id").isNull(), "none").when(exact, "exact")
@@ -193,8 +197,8 @@ def check_duplicates(catalog: DataFrame, listing: DataFrame, metadata: DataFrame
 
 def _image_pairs(catalog: DataFrame, listing: DataFrame, metadata: DataFrame) -> DataFrame:
     """Image files with a duplicate partner, with both files' metadata and disk facts."""
-    withp = duplicate_partners(presence(catalog, listing))
-    return _pair_facts(withp, metadata, F.col("product_id").isin(*NITF_PRODUCTS) & F.col("partner_id").isNotNull())
+    withp = duplicate_partners(catalog.where(F.col("product_id").isin(*NITF_PRODUCTS)))
+    return _pair_facts(withp, _images(catalog, listing), metadata, F.col("partner_id").isNotNull())
 
 
 def info_synonyms(catalog: DataFrame, listing: DataFrame, metadata: DataFrame) -> DataFrame:
