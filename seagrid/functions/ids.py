@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seagrid.functions.ranks import group_row_numbers
+
 
 def next_id(catalog: DataFrame) -> int:
     """First id above every existing catalog id (one aggregate; a single number comes back)."""
@@ -13,24 +15,10 @@ def next_id(catalog: DataFrame) -> int:
 
 
 def assign_ids(df: DataFrame, order_col: str, start: int, id_col: str = "id") -> DataFrame:
-    """Number rows start, start+1, ... in ``order_col`` order without one-task windows.
-
-    Rows are range-partitioned on the order column and numbered inside each partition; the
-    per-partition counts (one small row per partition) give each partition its offset. Ids are
-    equal to start + rank of the row by ``order_col`` whatever the partitioning, so a rerun
-    produces the same ids.
-    """
-    spark = df.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
-    ranged = (df.repartitionByRange(parts, order_col)
-              .withColumn("_pid", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_pid").orderBy(order_col)))
-    counts = ranged.groupBy("_pid").count()
-    offsets = counts.withColumn(
-        "_offset",
-        F.sum("count").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-    offsets = F.broadcast(offsets.select("_pid", F.coalesce("_offset", F.lit(0)).alias("_offset")))
-    return (local.join(offsets, "_pid")
-            .withColumn(id_col, (F.lit(start) - 1 + F.col("_offset") + F.col("_pos")).cast("long"))
-            .drop("_pid", "_pos", "_offset"))
+    """Number rows start, start+1, ... in ``order_col`` order without gathering them in one task.
+
+    The rows are range-partitioned on the order column and numbered inside each partition, with
+    per-partition counts giving the offsets (see ``group_row_numbers``). Ids equal start + rank of
+    the row by ``order_col`` whatever the partitioning, so a rerun produces the same ids."""
+    numbered = group_row_numbers(df, [], [F.col(order_col).asc()], "_pos")
+    return numbered.withColumn(id_col, (F.lit(start) - 1 + F.col("_pos")).cast("long")).drop("_pos")

@@ -67,11 +67,35 @@ def _regions_array(regions=REGIONS) -> Column:
                               F.lit(e).alias("east"), F.lit(s).alias("south")) for r, w, n, e, s in regions])
 
 
+# Up to this many region maps are tested per pixel against a literal list (no join at all); more
+# are found through an equi-join on whole-degree bins, so the work per pixel stays constant.
+INLINE_REGIONS = 32
+
+
+def region_bins(spark, regions=REGIONS) -> DataFrame:
+    """(_lat_bin, _lon_bin, r) for every whole-degree bin that a region box touches."""
+    boxes = spark.range(1).select(F.explode(_regions_array(regions)).alias("r"))
+    lat_bins = F.sequence(F.floor(F.col("r.south")).cast("int"), F.floor(F.col("r.north")).cast("int"))
+    lon_bins = F.sequence(F.floor(F.col("r.west")).cast("int"), F.floor(F.col("r.east")).cast("int"))
+    return (boxes.select("r", F.explode(lat_bins).alias("_lat_bin"))
+            .select("r", "_lat_bin", F.explode(lon_bins).alias("_lon_bin")))
+
+
 def with_regions(pixels: DataFrame, regions=REGIONS) -> DataFrame:
-    """One row per (pixel, region containing it); columns of the region struct as ``r.*``."""
+    """One row per (pixel, region containing it); columns of the region struct as ``r.*``.
+
+    A pixel lies in one bin, and every region holding it touches that bin, so the binned join
+    finds each (pixel, region) pair exactly once before the exact edge test."""
     lat, lon = F.col("lat"), F.col("lon")
-    hits = F.filter(_regions_array(regions), lambda r: inside(lat, lon, r["west"], r["north"], r["east"], r["south"]))
-    return pixels.select("*", F.explode(hits).alias("r"))
+    if len(regions) <= INLINE_REGIONS:
+        hits = F.filter(_regions_array(regions),
+                        lambda r: inside(lat, lon, r["west"], r["north"], r["east"], r["south"]))
+        return pixels.select("*", F.explode(hits).alias("r"))
+    bins = bounded_broadcast(region_bins(pixels.sparkSession, regions))
+    keyed = pixels.withColumn("_lat_bin", F.floor(lat).cast("int")).withColumn("_lon_bin", F.floor(lon).cast("int"))
+    j = keyed.join(bins, ["_lat_bin", "_lon_bin"])
+    r = F.col("r")
+    return j.where(inside(lat, lon, r["west"], r["north"], r["east"], r["south"])).drop("_lat_bin", "_lon_bin")
 
 
 def assign_regions(pixels: DataFrame, regions=REGIONS) -> DataFrame:

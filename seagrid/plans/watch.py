@@ -201,9 +201,13 @@ def _tag(job_time: datetime) -> str:
 
 
 def current_catalog(spark: SparkSession, base: str, out_root: str) -> DataFrame:
-    """Latest committed catalog version written by run_watch_job, else the archive table."""
+    """Latest committed catalog version written by run_watch_job, else the archive table.
+
+    Versions are partitioned by product_id, so a watch's product filter prunes whole folders."""
     latest = read_latest(spark, f"{out_root}/catalog")
-    return latest if latest is not None else read_table(spark, base, "file_catalog")
+    if latest is None:
+        return read_table(spark, base, "file_catalog")
+    return latest.select([latest[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS["file_catalog"].fields])
 
 
 def run_watch_job(spark: SparkSession, base: str, out_root: str, job_time: datetime = JOB_TIME) -> dict:
@@ -230,5 +234,5 @@ def run_watch_job(spark: SparkSession, base: str, out_root: str, job_time: datet
     wrote_runs = write_trigger_runs(planned, f"{out_root}/runs", tag)
     wrote_results = write_once(trig.watch_results(sel, planned), f"{out_root}/results/batch={tag}")
     wrote_catalog = write_once(trig.update_catalog(catalog, watches, listing, metadata, job_time),
-                               f"{out_root}/catalog/version={tag}")
+                               f"{out_root}/catalog/version={tag}", partition_by=["product_id"])
     return {"tag": tag, "runs": wrote_runs, "results": wrote_results, "catalog": wrote_catalog}

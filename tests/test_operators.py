@@ -261,3 +261,22 @@ def test_project_xy_cells(spark):
     want = [(0, 0), (math.floor(r * 0.004 * math.pi / 180 / 300), math.floor(r * 0.001 * math.pi / 180 / 300))]
     assert got == want
 
+
+
+def test_many_regions_use_binned_join_with_same_result(spark):
+    import random
+
+    rnd = random.Random(7)
+    regions = []
+    for i in range(40):
+        w = rnd.uniform(-90, -70)
+        s = rnd.uniform(15, 35)
+        regions.append((f"R{i}", round(w, 2), round(s + rnd.uniform(0.5, 4), 2), round(w + rnd.uniform(0.5, 4), 2),
+                        round(s, 2)))
+    pix = [(i, rnd.uniform(14, 40), rnd.uniform(-92, -65)) for i in range(3000)]
+    pix += [(5000 + i, r[2], r[1]) for i, r in enumerate(regions)]     # exactly on north-west corners
+    pix += [(6000 + i, r[4], r[3]) for i, r in enumerate(regions)]     # on south-east corners (outside)
+    df = spark.createDataFrame(pix, "scene_id bigint, lat double, lon double")
+    got = sorted((r["scene_id"], r["r"]["region"]) for r in px.with_regions(df, tuple(regions)).collect())
+    want = sorted((i, r[0]) for i, la, lo in pix for r in regions if r[1] <= lo < r[3] and r[4] < la <= r[2])
+    assert len(regions) > px.INLINE_REGIONS and got == want
