@@ -225,6 +225,12 @@ SELECT s.id, s.product_id, s.area_id, s.date_time, s.filepath, s.multihash, s.n_
 FROM status s LEFT JOIN hit h ON h.id = s.id
 """
 
+TOP_K_SQL = f"""
+SELECT id, product_id, proc_counter, last_processed FROM file_catalog c
+WHERE {_SELECTABLE} AND product_id = 36
+ORDER BY proc_counter ASC NULLS FIRST, last_processed ASC NULLS FIRST, id LIMIT 1
+"""
+
 SCAN_CATALOG_SQL = f"""
 SELECT id, product_id, status_id, proc_counter, last_processed FROM file_catalog c WHERE {_SELECTABLE}
 """
@@ -254,6 +260,7 @@ SELECT dag_id, execution_date, {_RUN_ID.replace('x', 'execution_date')} AS run_i
 """
 
 ORACLE_SQL = {
+    "top_k": TOP_K_SQL,
     "scan_catalog": SCAN_CATALOG_SQL,
     "order_group": ORDER_GROUP_SQL,
     "retired_path": RETIRED_PATH_SQL,

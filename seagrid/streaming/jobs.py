@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seagrid.functions.columns import glob_to_regex, outside_tolerance, parse_whole
+from seagrid.functions.columns import glob_to_regex, iso_to_ts, outside_tolerance, parse_whole
 from seagrid.functions.joins import bounded_broadcast
 from seagrid.operators import buoys as bu
 from seagrid.operators import ingest as ing
@@ -118,18 +118,27 @@ def stream_ingest(spark, base):
 # ---------------------------------------------------------------- log counts
 
 def log_counts_stream(log_stream: DataFrame, rules: DataFrame, out: str, checkpoint: str,
-                      once: bool = True) -> StreamingQuery:
-    """Running line counts per (log, rule key) in checkpointed aggregation state."""
+                      once: bool = True, late_after: str | None = None) -> StreamingQuery:
+    """Running line counts per (log, rule key) in checkpointed aggregation state.
+
+    Without ``late_after`` the state keeps every log's counts, so any line, however late, is
+    counted. With it (e.g. '2 days') the run time is a watermark: counts of runs older than the
+    newest run seen minus that delay are final and leave the state, and later lines of those runs
+    are dropped; state then stays bounded on a stream that runs for years."""
     r = bounded_broadcast(rules.select("dag_glob", "task_glob", "key", "literal",
                                        glob_to_regex(F.col("dag_glob")).alias("_dre"),
                                        glob_to_regex(F.col("task_glob")).alias("_tre")))
+    keys = list(lg.LOG_KEYS)
+    if late_after:
+        log_stream = log_stream.withColumn("_run_ts", iso_to_ts(F.col("run"))).withWatermark("_run_ts", late_after)
+        keys.append("_run_ts")
     j = log_stream.join(r, F.regexp_like(log_stream["dag_id"], r["_dre"])
                         & F.regexp_like(log_stream["task_id"], r["_tre"]))
-    counts = (j.groupBy(*lg.LOG_KEYS, "key")
+    counts = (j.groupBy(*keys, "key")
               .agg(F.sum(F.col("line").contains(F.col("literal")).cast("long")).alias("n_lines")))
 
     def upsert(df, batch_id):
-        write_batch(df, out, batch_id)
+        write_batch(df.drop("_run_ts"), out, batch_id)
 
     return _batch_sink(counts, upsert, checkpoint, once)
 
@@ -198,18 +207,26 @@ def stream_points(spark, base):
 # ---------------------------------------------------------------- L3 grid cells
 
 def l3_stream(pixel_stream: DataFrame, catalog: DataFrame, out: str, checkpoint: str,
-              once: bool = True) -> StreamingQuery:
-    """Per-cell pixel counts and chlorophyll sums in checkpointed aggregation state."""
+              once: bool = True, late_after: str | None = None) -> StreamingQuery:
+    """Per-cell pixel counts and chlorophyll sums in checkpointed aggregation state.
+
+    With ``late_after`` (e.g. '3 days') the scene date is a watermark: maps of days older than the
+    newest day seen minus that delay are final and leave the state (later pixels of them are
+    dropped). Without it every map stays open."""
     p = pixel_stream.where(px.kept() & F.col("chlor_a").isNotNull() & ~F.isnan("chlor_a")).select(
         "scene_id", "lat", "lon", F.col("chlor_a").cast("double").alias("chl"))
     p = p.join(px.scene_dates(catalog), "scene_id")
     r = px.with_regions(p)
     ix, iy = px.project_xy(F.col("lat"), F.col("lon"), F.col("r.west"), F.col("r.north"))
-    cells = (r.select(F.col("r.region").alias("region"), "date", ix.alias("ix"), iy.alias("iy"), "chl")
-             .groupBy("region", "date", "ix", "iy").agg(F.count("*").alias("n"), F.sum("chl").alias("s")))
+    cells = r.select(F.col("r.region").alias("region"), "date", ix.alias("ix"), iy.alias("iy"), "chl")
+    keys = ["region", "date", "ix", "iy"]
+    if late_after:
+        cells = cells.withColumn("_day_ts", F.col("date").cast("timestamp")).withWatermark("_day_ts", late_after)
+        keys.append("_day_ts")
+    cells = cells.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("chl").alias("s"))
 
     def upsert(df, batch_id):
-        write_batch(df, out, batch_id)
+        write_batch(df.drop("_day_ts"), out, batch_id)
 
     return _batch_sink(cells, upsert, checkpoint, once)
 

@@ -119,3 +119,42 @@ def test_series_rejects_and_points_job(spark, base, tmp_path):
     series.load_series_job(spark, base, out, "t1")
     pts = spark.read.parquet(f"{out}/points/source=series/batch=t1")
     assert pts.count() == se.load_series(read_table(spark, base, "series_lines")).count()
+
+
+def test_event_json_round_trip(spark, base):
+    events = watch.event_json(spark, base)
+    parsed = events.select("id", F.from_json("event", "what string, when double, data string, tags string").alias("e"))
+    got = {r["id"]: (r["e"]["what"], r["e"]["data"], r["e"]["when"]) for r in parsed.collect()}
+    checked = watch.validate_files(spark, base).where(F.col("status_id") != 1)
+    cat = read_table(spark, base, "file_catalog").select("id", (F.unix_micros("date_time") / 1e6).alias("t"))
+    times = {r["id"]: r["t"] for r in cat.collect()}
+    want = {r["id"]: ("file_check_failed", f"id={r['id']} status={r['status_id']}", times[r["id"]])
+            for r in checked.collect()}
+    assert got.keys() == want.keys() and len(got) > 0
+    for k, (what, data, when) in got.items():
+        assert (what, data) == want[k][:2] and abs(when - want[k][2]) < 1e-3
+
+
+def test_log_count_stream_with_watermark_matches_when_nothing_is_late(spark, base, tmp_path):
+    live = str(tmp_path / "live")
+    read_table(spark, base, "task_logs").coalesce(1).write.parquet(live)
+    rules = lg.read_log_rules(read_table(spark, base, "rule_files"))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    streams.log_counts_stream(stream_table(spark, live, "task_logs"), rules, out, ckpt,
+                              late_after="2 days").awaitTermination()
+    got = latest_rows(spark, out, lg.LOG_KEYS + ["key"], ["n_lines"]).select(*lg.LOG_KEYS, "key", "n_lines")
+    assert spark_rows(got) == spark_rows(logs.count_log_matches(spark, base))
+
+
+def test_l3_stream_with_watermark_matches_when_nothing_is_late(spark, base, tmp_path):
+    from seagrid.plans import pixels
+
+    live = str(tmp_path / "live")
+    read_table(spark, base, "pixels").coalesce(1).write.parquet(live)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    streams.l3_stream(stream_table(spark, live, "pixels"), read_table(spark, base, "file_catalog"), out, ckpt,
+                      late_after="3 days").awaitTermination()
+    cells = latest_rows(spark, out, ["region", "date", "ix", "iy"], ["n", "s"])
+    got = cells.select("region", "date", "ix", "iy", F.col("n").cast("long").alias("n"),
+                       (F.col("s") / F.col("n")).alias("mean_chl"))
+    assert spark_rows(got) == spark_rows(pixels.mosaic_grid(spark, base))
