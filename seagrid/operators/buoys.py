@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seagrid.functions.columns import file_name, metric_name, parse_datetime, parse_number, strip_blanks
 from seagrid.operators.points import melt_points
-from seagrid.operators.series import latest_by_line, unique_lines
+from seagrid.operators.series import distinct_lines, latest_by_line, unique_lines
 
 BUOY_FIELDS = ("east", "north", "oxygen", "water_temp", "tx", "ty", "tc_temp", "tc_cond", "tc_salt",
                "lat", "lon")
@@ -27,14 +27,15 @@ def line_tokens(line):
     return F.split(strip_blanks(line), r"[ \t]+", -1)
 
 
-def rows_after_marker(lines: DataFrame, marker: str = MARKER) -> DataFrame:
+def rows_after_marker(lines: DataFrame, marker: str = MARKER, dedupe: bool = True) -> DataFrame:
     """(path, line_no, line) of the data section of each file.
 
     The section starts after the first line whose first token contains ``marker`` (files
     without one have no data) and ends before the first non-empty line that begins with a blank,
     i.e. has an empty date field. Empty lines inside the section are skipped. Both cut points
-    are per-file minima over a filtered subset of the lines, joined back by path."""
-    u = unique_lines(lines)
+    are per-file minima over a filtered subset of the lines, joined back by path. Without
+    ``dedupe`` repeated copies of a line stay (the cut points do not depend on them)."""
+    u = unique_lines(lines) if dedupe else lines
     t = strip_blanks(F.col("line"))
     first_tok = F.get(line_tokens(F.col("line")), 0)
     markers = (u.where(first_tok.contains(marker)).groupBy("path").agg(F.min("line_no").alias("_marker")))
@@ -46,9 +47,9 @@ def rows_after_marker(lines: DataFrame, marker: str = MARKER) -> DataFrame:
             .select("path", "line_no", "line"))
 
 
-def read_buoy_text(lines: DataFrame) -> DataFrame:
+def read_buoy_text(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed rows of every file: ts and the 11 values (null unless the row is good), good flag."""
-    d = rows_after_marker(lines).withColumn("_tok", line_tokens(F.col("line")))
+    d = rows_after_marker(lines, dedupe=dedupe).withColumn("_tok", line_tokens(F.col("line")))
     tok = F.col("_tok")
     ts = parse_datetime(F.get(tok, 0), F.get(tok, 1))
     vals = [parse_number(F.get(tok, i + 2)).alias(f) for i, f in enumerate(BUOY_FIELDS)]
@@ -73,8 +74,9 @@ def buoy_points(rows: DataFrame) -> DataFrame:
 
 
 def load_buoys(lines: DataFrame) -> DataFrame:
-    """One point per (metric, ts); the larger path, then larger line_no wins."""
-    return latest_by_line(buoy_points(read_buoy_text(lines)), ["path", "line_no"])
+    """One point per (metric, ts); the larger path, then larger line_no wins. Repeated copies of
+    a line give identical points, merged by the final aggregate, so lines are not de-duplicated."""
+    return latest_by_line(buoy_points(read_buoy_text(lines, dedupe=False)), ["path", "line_no"])
 
 
 def buoy_rejects(lines: DataFrame) -> DataFrame:
@@ -82,19 +84,21 @@ def buoy_rejects(lines: DataFrame) -> DataFrame:
 
 
 def buoy_load_summary(lines: DataFrame) -> DataFrame:
-    """Per file: marker, line counts, good rows, points, time range and sentinel rows."""
-    u = unique_lines(lines)
+    """Per file: marker, line counts, good rows, points, time range and sentinel rows.
+
+    Lines stored twice count once (distinct line numbers), without shuffling the text."""
     first_tok = F.get(line_tokens(F.col("line")), 0)
-    per_file = u.groupBy("path").agg(F.count("*").alias("n_lines"),
-                                     F.max(F.coalesce(first_tok.contains(MARKER), F.lit(False))).alias("has_marker"))
-    rows = read_buoy_text(lines)
+    per_file = lines.groupBy("path").agg(
+        F.count_distinct("line_no").alias("n_lines"),
+        F.max(F.coalesce(first_tok.contains(MARKER), F.lit(False))).alias("has_marker"))
+    rows = read_buoy_text(lines, dedupe=False)
     sentinel = F.lit(False)
     for f in BUOY_FIELDS:
         sentinel = sentinel | (F.col(f) == SENTINEL)
     stats = rows.groupBy("path").agg(
-        F.count("*").alias("n_data"), F.sum(F.col("good").cast("long")).alias("n_good"),
+        F.count_distinct("line_no").alias("n_data"), distinct_lines(F.col("good")).alias("n_good"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
-        F.sum((F.col("good") & sentinel).cast("long")).alias("n_sentinel"))
+        distinct_lines(F.col("good") & sentinel).alias("n_sentinel"))
     j = per_file.join(stats, "path", "left")
     fname = file_name(F.col("path"))
     day_txt = F.regexp_extract(fname, r"^[^.]*\.(\d{8})(\.|$)", 1)

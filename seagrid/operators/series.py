@@ -97,9 +97,13 @@ def _fields(line: Column, comma: Column) -> Column:
     return F.when(comma, by_comma).otherwise(by_blank)
 
 
-def read_timeseries_csv(lines: DataFrame) -> DataFrame:
-    """Wide numeric rows (path, line_no, time, mean, climatology, anomaly, bad) of every file."""
-    kept = drop_comment_rows(unique_lines(lines))
+def read_timeseries_csv(lines: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Wide numeric rows (path, line_no, time, mean, climatology, anomaly, bad) of every file.
+
+    With ``dedupe`` each (path, line_no) gives one row. Without it, repeated copies of a line give
+    repeated rows; the dialect does not depend on copies, so callers that merge rows later (the
+    point loads) skip the shuffle of all text lines that de-duplication takes."""
+    kept = drop_comment_rows(unique_lines(lines) if dedupe else lines)
     first = kept.groupBy("path").agg(F.min(F.struct("line_no", "line")).alias("_f"))
     comma = F.col("_f.line").contains(",")
     head = _fields(F.col("_f.line"), comma)
@@ -155,8 +159,12 @@ def latest_by_line(points: DataFrame, order: list[str]) -> DataFrame:
 
 
 def load_series(lines: DataFrame, prefixes: DataFrame | None = None) -> DataFrame:
-    """Deduplicated metric points of all series files (the largest line_no wins)."""
-    return latest_by_line(series_points(read_timeseries_csv(lines), prefixes), ["line_no", "path"])
+    """Deduplicated metric points of all series files (the largest line_no wins).
+
+    Repeated copies of a line give identical points, which the final per-(metric, ts) aggregate
+    merges, so the raw lines are not de-duplicated first."""
+    rows = read_timeseries_csv(lines, dedupe=False)
+    return latest_by_line(series_points(rows, prefixes), ["line_no", "path"])
 
 
 def series_rejects(lines: DataFrame) -> DataFrame:
@@ -164,17 +172,24 @@ def series_rejects(lines: DataFrame) -> DataFrame:
     return read_timeseries_csv(lines).where("bad")
 
 
+def distinct_lines(cond) -> Column:
+    """Number of distinct line numbers of the rows where ``cond`` holds (copies count once)."""
+    return F.count_distinct(F.when(cond, F.col("line_no")))
+
+
 def load_summary(lines: DataFrame) -> DataFrame:
-    """Per file: lines, data rows, rejects, NaN means, points sent and time range covered."""
-    u = unique_lines(lines)
-    n_lines = u.groupBy("path").agg(F.count("*").alias("n_lines"))
-    rows = read_timeseries_csv(lines)
+    """Per file: lines, data rows, rejects, NaN means, points sent and time range covered.
+
+    Lines stored twice count once; the counts are of distinct line numbers, so only
+    (path, line_no) pairs are shuffled, never the text."""
+    n_lines = lines.groupBy("path").agg(F.count_distinct("line_no").alias("n_lines"))
+    rows = read_timeseries_csv(lines, dedupe=False)
     good = ~F.col("bad")
     ts = F.when(good, epoch_to_ts(F.col("time")))
     stats = rows.groupBy("path").agg(
-        F.count("*").alias("n_data"), F.sum(F.col("bad").cast("long")).alias("n_bad"),
-        F.sum((good & F.isnan("mean")).cast("long")).alias("n_nan_mean"),
-        F.sum(good.cast("long")).alias("_good"), F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
+        F.count_distinct("line_no").alias("n_data"), distinct_lines(F.col("bad")).alias("n_bad"),
+        distinct_lines(good & F.isnan("mean")).alias("n_nan_mean"),
+        distinct_lines(good).alias("_good"), F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
     j = n_lines.join(stats, "path", "left")
 
     def z(c):

@@ -280,3 +280,29 @@ def test_many_regions_use_binned_join_with_same_result(spark):
     got = sorted((r["scene_id"], r["r"]["region"]) for r in px.with_regions(df, tuple(regions)).collect())
     want = sorted((i, r[0]) for i, la, lo in pix for r in regions if r[1] <= lo < r[3] and r[4] < la <= r[2])
     assert len(regions) > px.INLINE_REGIONS and got == want
+
+
+def test_copied_lines_change_nothing(spark, data_root):
+    import os
+
+    from compare import spark_rows
+    from seagrid.operators import buoys as bu
+    from seagrid.operators import logs as lg
+    from seagrid.sources.tables import read_table
+
+    base = os.path.join(data_root, "sf0.001")
+
+    def with_copies(df):
+        return df.unionByName(df.where(F.col("line_no") % 3 == 0)).unionByName(df.where(F.col("line_no") < 5))
+
+    series_lines = read_table(spark, base, "series_lines")
+    buoy_lines = read_table(spark, base, "buoy_lines")
+    task_logs = read_table(spark, base, "task_logs")
+    rules = lg.read_log_rules(read_table(spark, base, "rule_files"))
+    pairs = [
+        (se.load_series, series_lines), (se.load_summary, series_lines), (se.read_timeseries_csv, series_lines),
+        (bu.load_buoys, buoy_lines), (bu.buoy_load_summary, buoy_lines), (bu.read_buoy_text, buoy_lines),
+        (lambda d: lg.count_log_matches(d, rules), task_logs),
+    ]
+    for fn, lines in pairs:
+        assert spark_rows(fn(with_copies(lines))) == spark_rows(fn(lines))
