@@ -145,9 +145,14 @@ def combine_cells(cells: DataFrame) -> DataFrame:
 
 
 def mosaic_grid(pixels: DataFrame, catalog: DataFrame, regions=REGIONS) -> DataFrame:
-    """Mean chlorophyll per (region, scene date, 300 m cell); scenes of one date are combined."""
-    cells = scene_cells(pixels, regions).join(scene_dates(catalog), "scene_id")
-    return combine_cells(cells)
+    """Mean chlorophyll per (region, scene date, 300 m cell); scenes of one date are combined.
+
+    The catalog is first cut down to the scenes that have pixels (a semi join on the distinct
+    scene ids, a one-column scan of the pixels), so the date table is one row per scene and can
+    be broadcast to the per-scene cells instead of shuffling them by scene."""
+    scenes = pixels.select("scene_id").distinct()
+    dates = scene_dates(catalog).join(scenes, "scene_id", "left_semi")
+    return combine_cells(scene_cells(pixels, regions).join(dates, "scene_id"))
 
 
 def valid_range(value: Column, low: float = CHL_MIN, high: float = CHL_MAX) -> Column:

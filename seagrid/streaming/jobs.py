@@ -160,19 +160,22 @@ _POINT_KINDS = {
 }
 
 
-def points_stream(line_stream: DataFrame, kind: str, root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def points_stream(line_stream: DataFrame, kind: str, root: str, checkpoint: str, once: bool = True,
+                  buckets: int = LINE_BUCKETS) -> StreamingQuery:
     """Lines of files arriving in any order and batch split.
 
     Each batch appends its lines to a line store (partitioned by a path bucket), then re-derives
     the points of the files it touched from all their stored lines, and writes them as that
     batch's point set for those files. The newest batch per file holds the file's current points.
+    A batch reads back only the buckets its files fall in (partition pruning), so ``buckets``
+    should grow with the store: each read is about 1/buckets of it per touched bucket.
     """
     to_points, _ = _POINT_KINDS[kind]
     lines_root, points_root = f"{root}/lines/{kind}", f"{root}/points/{kind}"
 
     def per_batch(df, batch_id):
         spark = df.sparkSession
-        staged = df.withColumn("bucket", F.pmod(F.xxhash64("path"), F.lit(LINE_BUCKETS)))
+        staged = df.withColumn("bucket", F.pmod(F.xxhash64("path"), F.lit(buckets)))
         write_batch(staged, lines_root, batch_id, ["bucket"])
         touched = staged.select("path", "bucket").distinct()
         buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
