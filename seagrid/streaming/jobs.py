@@ -178,10 +178,10 @@ def points_stream(line_stream: DataFrame, kind: str, root: str, checkpoint: str,
         staged = df.withColumn("bucket", F.pmod(F.xxhash64("path"), F.lit(buckets)))
         write_batch(staged, lines_root, batch_id, ["bucket"])
         touched = staged.select("path", "bucket").distinct()
-        buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
-        if not buckets:
+        hit_buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
+        if not hit_buckets:
             return
-        stored = read_batches(spark, lines_root).where(F.col("bucket").isin(buckets))
+        stored = read_batches(spark, lines_root).where(F.col("bucket").isin(hit_buckets))
         stored = stored.where(F.col("_batch") <= batch_id).join(touched.select("path"), "path", "left_semi")
         pts = to_points(stored.select("path", "line_no", "line"))
         write_batch(pts, points_root, batch_id)
