@@ -24,8 +24,12 @@ def trigger_time(catalog: DataFrame) -> DataFrame:
 def watch_selection(catalog: DataFrame, areas: DataFrame, watches: DataFrame,
                     listing: DataFrame, metadata: DataFrame) -> DataFrame:
     """One row per (watch, selected file) with the new status, area name and watch settings."""
-    v = validated(catalog, listing, metadata).select(
-        "id", "product_id", "area_id", "date_time", "status_id", "new_status")
+    return selection_of(validated(catalog, listing, metadata), areas, watches)
+
+
+def selection_of(checked: DataFrame, areas: DataFrame, watches: DataFrame) -> DataFrame:
+    """``watch_selection`` from already validated catalog rows (as ``validated`` returns them)."""
+    v = checked.select("id", "product_id", "area_id", "date_time", "status_id", "new_status")
     v = area_lookup(v, areas)
     claims = watch_claims(watches).join(
         watches.select("watch", F.array_distinct("dags").alias("dags"), "area_names"), "watch")
@@ -95,9 +99,14 @@ def update_catalog(catalog: DataFrame, watches: DataFrame, listing: DataFrame,
     """New catalog version: every row selected by some watch gets its validation status,
     last_processed = job_time and proc_counter + 1 (once, however many watches select it);
     all other rows are copied unchanged."""
+    return updated_of(validated(catalog, listing, metadata), watches, job_time)
+
+
+def updated_of(checked: DataFrame, watches: DataFrame, job_time: datetime) -> DataFrame:
+    """``update_catalog`` from already validated catalog rows (as ``validated`` returns them)."""
     claimed = bounded_broadcast(
         watch_claims(watches).select("product_id").distinct().withColumn("_claimed", F.lit(True)))
-    v = validated(catalog.join(claimed, "product_id", "left"), listing, metadata)
+    v = checked.join(claimed, "product_id", "left")
     v = v.withColumn("_hit", F.coalesce("_claimed", F.lit(False)) & selectable())
     hit = F.col("_hit")
     t = F.lit(job_time).cast("timestamp")

@@ -18,7 +18,7 @@ from seagrid.sinks.catalog import write_trigger_runs
 from seagrid.sinks.store import read_committed, read_latest, write_once
 from seagrid.functions.columns import retired_path as retired_path_of
 from seagrid.operators.points import event_json as event_json_of
-from seagrid.sources.tables import SCHEMAS, read_table, scan_catalog as scan_catalog_of
+from seagrid.sources.tables import CATALOG_COLUMNS, SCHEMAS, read_table, scan_catalog as scan_catalog_of
 
 JOB_TIME = datetime(2026, 1, 2, 0, 0, 0)
 
@@ -226,13 +226,17 @@ def run_watch_job(spark: SparkSession, base: str, out_root: str, job_time: datet
     earlier = read_committed(spark, f"{out_root}/runs", "batch", SCHEMAS["dag_runs"], exclude=(tag,))
     if earlier is not None:
         runs = runs.unionByName(earlier.select(*runs.columns))
-    sel = trig.watch_selection(catalog, areas, watches, listing, metadata)
+    # Validate the catalog once; the selection and the new catalog version both read the result.
+    checked_path = f"{out_root}/validated/batch={tag}"
+    write_once(integ.validated(catalog, listing, metadata).select(*CATALOG_COLUMNS, "new_status"), checked_path)
+    checked = spark.read.parquet(checked_path)
+    sel = trig.selection_of(checked, areas, watches)
     sel_path = f"{out_root}/selection/batch={tag}"
     write_once(sel, sel_path)
     sel = spark.read.parquet(sel_path)
     planned = trig.plan_runs(sel, runs)
     wrote_runs = write_trigger_runs(planned, f"{out_root}/runs", tag)
     wrote_results = write_once(trig.watch_results(sel, planned), f"{out_root}/results/batch={tag}")
-    wrote_catalog = write_once(trig.update_catalog(catalog, watches, listing, metadata, job_time),
+    wrote_catalog = write_once(trig.updated_of(checked, watches, job_time),
                                f"{out_root}/catalog/version={tag}", partition_by=["product_id"])
     return {"tag": tag, "runs": wrote_runs, "results": wrote_results, "catalog": wrote_catalog}
