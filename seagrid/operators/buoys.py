@@ -68,9 +68,9 @@ def buoy_name(path):
 
 
 def buoy_points(rows: DataFrame) -> DataFrame:
-    good = rows.where("good")
+    """Points of the good rows (metric buoys.{buoy}.{field}), with their path and line_no."""
     prefix = metric_name(F.lit("buoys"), buoy_name(F.col("path")))
-    return melt_points(good, prefix, BUOY_FIELDS, F.col("ts"), ["path", "line_no"])
+    return melt_points(rows, prefix, BUOY_FIELDS, F.col("ts"), ["path", "line_no"], keep_row=F.col("good"))
 
 
 def load_buoys(lines: DataFrame) -> DataFrame:

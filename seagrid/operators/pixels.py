@@ -88,9 +88,11 @@ def with_regions(pixels: DataFrame, regions=REGIONS) -> DataFrame:
     finds each (pixel, region) pair exactly once before the exact edge test."""
     lat, lon = F.col("lat"), F.col("lon")
     if len(regions) <= INLINE_REGIONS:
+        # explode_outer plus a test on the generated column: a plain explode makes Spark infer a
+        # non-empty filter that it pushes below, so the edge tests would run twice per pixel.
         hits = F.filter(_regions_array(regions),
                         lambda r: inside(lat, lon, r["west"], r["north"], r["east"], r["south"]))
-        return pixels.select("*", F.explode(hits).alias("r"))
+        return pixels.select("*", F.explode_outer(hits).alias("r")).where(F.col("r").isNotNull())
     bins = bounded_broadcast(region_bins(pixels.sparkSession, regions))
     keyed = pixels.withColumn("_lat_bin", F.floor(lat).cast("int")).withColumn("_lon_bin", F.floor(lon).cast("int"))
     j = keyed.join(bins, ["_lat_bin", "_lon_bin"])

@@ -9,15 +9,22 @@ from seagrid.functions.columns import metric_name
 
 
 def melt_points(rows: DataFrame, prefix: Column, fields: list[str] | tuple[str, ...], ts: Column,
-                keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+                keep: list[str] | tuple[str, ...] = (), keep_row: Column | None = None) -> DataFrame:
     """Wide rows -> one point per field: metric = prefix + '.' + field, value as double.
 
-    ``keep`` columns ride along (e.g. the source line for de-duplication). An unpivot is a
+    ``keep`` columns ride along (e.g. the source line for de-duplication). Rows where
+    ``keep_row`` is not true give no points. The condition is evaluated once, with the row's
+    other columns, and rows failing it are dropped after the explode, by a test on the generated
+    column: a filter on parsed columns (or the non-empty filter Spark infers for a plain explode)
+    would be pushed below the parsing and make every field be parsed twice. The explode is a
     Generate in the same stage as the scan; nothing is shuffled."""
-    base = rows.select(*keep, prefix.alias("_prefix"), ts.alias("ts"),
-                       *[F.col(f).cast("double").alias(f) for f in fields])
-    long = base.unpivot(["_prefix", "ts", *keep], list(fields), "_field", "value")
-    return long.select(metric_name(F.col("_prefix"), F.col("_field")).alias("metric"), "ts", "value", *keep)
+    ok = F.lit(True) if keep_row is None else F.coalesce(keep_row, F.lit(False))
+    items = F.array(*[F.struct(F.lit(f).alias("_f"), F.col(f).cast("double").alias("_v")) for f in fields])
+    staged = rows.select(*keep, prefix.alias("_prefix"), ts.alias("ts"), F.when(ok, items).alias("_items"))
+    long = (staged.select(*keep, "_prefix", "ts", F.explode_outer("_items").alias("_p"))
+            .where(F.col("_p").isNotNull()))
+    return long.select(metric_name(F.col("_prefix"), F.col("_p._f")).alias("metric"), "ts",
+                       F.col("_p._v").alias("value"), *keep)
 
 
 def latest_point(points: DataFrame) -> DataFrame:

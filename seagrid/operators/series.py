@@ -140,13 +140,14 @@ def series_points(rows: DataFrame, prefixes: DataFrame | None = None) -> DataFra
         product = F.regexp_extract(path, SERIES_PATH_RE, 2)
         loc = F.regexp_extract(path, SERIES_PATH_RE, 3)
         prefix = metric_name(F.lit("regions"), F.lower(roi), F.lit("roi"), loc, product)
-        good = rows.where(~F.col("bad") & path.rlike(SERIES_PATH_RE))
+        known = path.rlike(SERIES_PATH_RE)
     else:
-        good = rows.where(~F.col("bad")).join(
-            bounded_broadcast(prefixes.select("path", F.col("metric_prefix").alias("_mp"))), "path")
+        rows = rows.join(bounded_broadcast(prefixes.select("path", F.col("metric_prefix").alias("_mp"))), "path")
         prefix = F.col("_mp")
-    return (melt_points(good, prefix, SERIES_FIELDS, epoch_to_ts(F.col("time")), ["path", "line_no"])
-            .where(F.col("ts").isNotNull()))
+        known = F.lit(True)
+    ts = epoch_to_ts(F.col("time"))
+    return melt_points(rows, prefix, SERIES_FIELDS, ts, ["path", "line_no"],
+                       keep_row=~F.col("bad") & known & ts.isNotNull())
 
 
 def latest_by_line(points: DataFrame, order: list[str]) -> DataFrame:
