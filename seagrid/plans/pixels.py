@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from seagrid.operators import pixels as px
 from seagrid.sinks.catalog import append_catalog, catalog_with_appends
-from seagrid.sinks.store import committed, read_committed
+from seagrid.sinks.store import read_committed, read_once, write_once
 from seagrid.sources.tables import read_pixels as read_pixels_of
 from seagrid.sources.tables import read_table
 
@@ -76,10 +76,8 @@ def make_l3_job(spark, base, out_root: str, tag: str, l3_root: str = "/data/obj/
     catalog = catalog_with_appends(spark, read_table(spark, base, "file_catalog"), appends, exclude=(tag,))
     areas = read_table(spark, base, "area_names")
     cells_path = f"{out_root}/l3/batch={tag}"
-    if not committed(spark, cells_path):
-        cells = px.make_l3(_region_pixels(spark, base), catalog, areas)
-        cells.repartition("region", "date").write.mode("overwrite").partitionBy("region", "date").parquet(cells_path)
-    written = spark.read.parquet(cells_path)
+    write_once(px.make_l3(_region_pixels(spark, base), catalog, areas), cells_path, ["region", "date"])
+    written = read_once(spark, cells_path)
     maps = written.select("region", "date").distinct().join(px.region_area_ids(areas), "region")
     rows = maps.select(
         F.lit(px.L3_PRODUCT).alias("product_id"), "area_id", F.col("date").cast("timestamp").alias("date_time"),

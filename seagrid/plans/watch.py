@@ -15,7 +15,7 @@ from seagrid.operators import catalog as cat
 from seagrid.operators import integrity as integ
 from seagrid.operators import triggers as trig
 from seagrid.sinks.catalog import write_trigger_runs
-from seagrid.sinks.store import read_committed, read_latest, write_once
+from seagrid.sinks.store import read_committed, read_latest, read_once, write_once
 from seagrid.functions.columns import retired_path as retired_path_of
 from seagrid.operators.points import event_json as event_json_of
 from seagrid.sources.tables import CATALOG_COLUMNS, SCHEMAS, read_table, scan_catalog as scan_catalog_of
@@ -229,11 +229,11 @@ def run_watch_job(spark: SparkSession, base: str, out_root: str, job_time: datet
     # Validate the catalog once; the selection and the new catalog version both read the result.
     checked_path = f"{out_root}/validated/batch={tag}"
     write_once(integ.validated(catalog, listing, metadata).select(*CATALOG_COLUMNS, "new_status"), checked_path)
-    checked = spark.read.parquet(checked_path)
+    checked = read_once(spark, checked_path)
     sel = trig.selection_of(checked, areas, watches)
     sel_path = f"{out_root}/selection/batch={tag}"
     write_once(sel, sel_path)
-    sel = spark.read.parquet(sel_path)
+    sel = read_once(spark, sel_path)
     planned = trig.plan_runs(sel, runs)
     wrote_runs = write_trigger_runs(planned, f"{out_root}/runs", tag)
     wrote_results = write_once(trig.watch_results(sel, planned), f"{out_root}/results/batch={tag}")

@@ -1,8 +1,8 @@
 """Point store: metric points as Parquet partitioned by day.
 
-A load writes the points of one run tag into ``points/source=S/batch=T``; rewriting the same tag
-replaces that folder, so a rerun never duplicates points. Readers take, per (metric, ts), the
-value from the latest committed batch that holds it.
+A load writes the points of one run tag into ``points/source=S/batch=T``, once (see ``store``): a
+rerun of a committed tag writes nothing, so points are never doubled. Readers take, per
+(metric, ts), the value from the latest committed batch that holds it.
 """
 
 from __future__ import annotations
@@ -10,31 +10,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seagrid.sinks.store import committed_children
+from seagrid.sinks.store import read_committed, write_once
 
 
-def write_points(points: DataFrame, root: str, source: str, tag: str, overwrite: bool = True) -> str:
-    """Write (metric, ts, value) partitioned by UTC day into the batch folder of ``tag``."""
+def write_points(points: DataFrame, root: str, source: str, tag: str) -> str:
+    """Write (metric, ts, value) partitioned by UTC day into the batch folder of ``tag`` (once).
+
+    Each task writes the days it holds; rows are not gathered by day first, so a day with many
+    points is not written by one task."""
     path = f"{root.rstrip('/')}/source={source}/batch={tag}"
-    out = points.select("metric", "ts", "value", F.to_date("ts").alias("day"))
-    (out.repartition("day").write.mode("overwrite" if overwrite else "errorifexists")
-     .partitionBy("day").parquet(path))
+    write_once(points.select("metric", "ts", "value", F.to_date("ts").alias("day")), path, ["day"])
     return path
 
 
 def read_points(spark: SparkSession, root: str, source: str) -> DataFrame | None:
     """Current points of a source: the latest committed batch wins per (metric, ts)."""
-    base = f"{root.rstrip('/')}/source={source}"
-    tags = committed_children(spark, base, "batch")
-    if not tags:
+    df = read_committed(spark, f"{root.rstrip('/')}/source={source}", "batch")
+    if df is None:
         return None
-    df = spark.read.option("basePath", base).parquet(*[f"{base}/batch={t}" for t in tags])
     return (df.groupBy("metric", "ts").agg(F.max_by("value", F.col("batch").cast("string")).alias("value")))
 
 
 def write_events(events: DataFrame, root: str, tag: str) -> str:
-    """Write event records (one JSON text per row, column ``event``) as text for run ``tag``;
-    a rerun of the tag replaces its folder."""
+    """Write event records (one JSON text per row, column ``event``) as text for run ``tag``, once."""
     path = f"{root.rstrip('/')}/batch={tag}"
-    events.select("event").write.mode("overwrite").text(path)
+    write_once(events.select("event"), path, fmt="text")
     return path

@@ -1,15 +1,23 @@
-"""Write-once table folders.
+"""Write-once table folders that are never deleted or overwritten.
 
 Every job output goes to a folder named by something deterministic (a version tag, a batch id).
-A folder counts as written once Spark's commit marker ``_SUCCESS`` is in it; a rerun after a stop
-skips committed folders and overwrites half-written ones, so outputs are neither lost nor doubled,
-and readers that only pick committed folders never see a half-written version.
+A write puts its files in a fresh sub-folder ``attempt=<id>`` and, once Spark has committed them,
+creates the marker ``_COMMITTED`` naming that attempt (created only if absent, so two writers
+cannot both commit). Readers take only the committed attempt; a rerun after a stop skips
+committed folders and leaves an unfinished attempt where it is (it is never read), so outputs are
+neither lost nor doubled and nothing written earlier is removed. Spark ignores files whose names
+start with '_', so the marker never shows up as data.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+MARKER = "_COMMITTED"
+ATTEMPT = "attempt"
+
 
 def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -17,11 +25,68 @@ def hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def committed_attempt(spark: SparkSession, path: str) -> str | None:
+    """Name of the committed attempt folder under ``path`` (e.g. 'attempt=3f2a...'), or None."""
+    fs, jpath = hadoop_fs(spark, path.rstrip("/") + "/" + MARKER)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine().strip()
+    finally:
+        stream.close()
+
+
 def committed(spark: SparkSession, path: str) -> bool:
-    fs, jpath = hadoop_fs(spark, path.rstrip("/") + "/_SUCCESS")
+    fs, jpath = hadoop_fs(spark, path.rstrip("/") + "/" + MARKER)
     return bool(fs.exists(jpath))
 
 
+def committed_path(spark: SparkSession, path: str) -> str | None:
+    """Folder holding the committed data of ``path``, or None when nothing is committed."""
+    attempt = committed_attempt(spark, path)
+    return None if attempt is None else f"{path.rstrip('/')}/{attempt}"
+
+
+def _commit(spark: SparkSession, path: str, attempt: str) -> bool:
+    fs, jpath = hadoop_fs(spark, path.rstrip("/") + "/" + MARKER)
+    try:
+        out = fs.create(jpath, False)
+    except Exception as ex:  # another writer committed first; its attempt stands
+        if fs.exists(jpath):
+            return False
+        raise ex
+    try:
+        out.write(bytearray(attempt.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> bool:
+    """Write ``df`` under ``path`` unless a committed copy is already there. Returns True if written."""
+    spark = df.sparkSession
+    if committed(spark, path):
+        return False
+    attempt = f"{ATTEMPT}={uuid.uuid4().hex}"
+    w = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.save(f"{path.rstrip('/')}/{attempt}")
+    return _commit(spark, path, attempt)
+
+
+def read_once(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The committed data of a folder written by ``write_once``."""
+    data = committed_path(spark, path)
+    if data is None:
+        raise FileNotFoundError(f"nothing committed under {path}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(data)
+
+
 def committed_children(spark: SparkSession, root: str, key: str) -> list[str]:
     """Values v of committed sub-folders ``root/key=v``, sorted."""
     fs, jpath = hadoop_fs(spark, root)
@@ -35,31 +100,22 @@ def committed_children(spark: SparkSession, root: str, key: str) -> list[str]:
     return sorted(out)
 
 
-def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> bool:
-    """Write ``df`` to ``path`` unless a committed copy is already there. Returns True if written."""
-    spark = df.sparkSession
-    if committed(spark, path):
-        return False
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return True
-
-
 def read_committed(spark: SparkSession, root: str, key: str, schema=None, exclude: tuple = ()) -> DataFrame | None:
-    """Union of the committed ``root/key=v`` folders (v not in exclude), or None if there are none."""
+    """Union of the committed ``root/key=v`` folders (v not in exclude), with the column ``key``;
+    None if there are none."""
     vals = [v for v in committed_children(spark, root, key) if v not in exclude]
     if not vals:
         return None
+    paths = [committed_path(spark, f"{root.rstrip('/')}/{key}={v}") for v in vals]
     reader = spark.read.option("basePath", root)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(*[f"{root.rstrip('/')}/{key}={v}" for v in vals])
+    df = reader.parquet(*paths)
+    return df.drop(ATTEMPT) if ATTEMPT in df.columns else df
 
 
 def read_latest(spark: SparkSession, root: str, key: str = "version") -> DataFrame | None:
     vals = committed_children(spark, root, key)
     if not vals:
         return None
-    return spark.read.parquet(f"{root.rstrip('/')}/{key}={vals[-1]}")
+    return read_once(spark, f"{root.rstrip('/')}/{key}={vals[-1]}")

@@ -1,7 +1,8 @@
 """Upsert log: each micro-batch writes its updated rows to its own folder ``batch=<id>``.
 
-Rewriting a batch folder on replay is idempotent, so a restart after a stop neither loses nor
-doubles rows. Readers take, per key, the row of the highest batch id.
+A batch folder is written once (see ``store``): a micro-batch replayed after a restart finds its
+folder committed and writes nothing, so a restart neither loses nor doubles rows. Readers take,
+per key, the row of the highest batch id.
 """
 
 from __future__ import annotations
@@ -9,27 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seagrid.sinks.store import hadoop_fs
+from seagrid.sinks.store import committed_children, read_committed, write_once
 
 
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id:012d}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    w = df.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(batch_path(root, batch_id))
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> bool:
+    return write_once(df.withColumn("_batch", F.lit(batch_id).cast("long")), batch_path(root, batch_id), partition_by)
 
 
 def has_batches(spark: SparkSession, root: str) -> bool:
-    fs, jpath = hadoop_fs(spark, root)
-    return bool(fs.exists(jpath))
+    return bool(committed_children(spark, root, "batch"))
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.option("basePath", root).parquet(root).drop("batch")
+    """All committed batches of the log (column ``_batch`` holds the batch id)."""
+    df = read_committed(spark, root, "batch")
+    if df is None:
+        raise FileNotFoundError(f"no committed batch under {root}")
+    return df.drop("batch")
 
 
 def latest_rows(spark: SparkSession, root: str, keys: list[str], values: list[str]) -> DataFrame:

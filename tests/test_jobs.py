@@ -13,6 +13,7 @@ from compare import spark_rows
 from seagrid.operators import logs as lg
 from seagrid.operators import series as se
 from seagrid.plans import ingest, logs, series, watch
+from seagrid.sinks.store import committed, read_committed, read_once, write_once
 from seagrid.sinks.upserts import latest_rows
 from seagrid.sources.tables import read_table, stream_table
 from seagrid.streaming import jobs as streams
@@ -31,11 +32,11 @@ def test_watch_job_rerun_writes_nothing_twice(spark, base, tmp_path):
     assert not again["runs"] and not again["catalog"] and not again["results"]
     later = watch.run_watch_job(spark, base, out, dt.datetime(2026, 1, 3))
     assert later["runs"]
-    runs = spark.read.parquet(f"{out}/runs")
+    runs = read_committed(spark, f"{out}/runs", "batch")
     assert runs.count() == runs.select("dag_id", "execution_date").distinct().count()
-    planned_first = spark.read.parquet(f"{out}/runs/batch=20260102T000000").count()
+    planned_first = read_once(spark, f"{out}/runs/batch=20260102T000000").count()
     assert planned_first == watch.plan_triggers(spark, base).count()
-    v2 = spark.read.parquet(f"{out}/catalog/version=20260103T000000")
+    v2 = read_once(spark, f"{out}/catalog/version=20260103T000000")
     assert v2.count() == read_table(spark, base, "file_catalog").count()
 
 
@@ -48,7 +49,7 @@ def test_ingest_jobs_register_each_file_once(spark, base, tmp_path):
     assert not wrote_again
     result2, _ = ingest.ingest_directory_job(spark, base, out, "t2")
     assert result2.where(F.col("outcome") == "loaded").count() == 0
-    appended = spark.read.parquet(f"{out}/catalog_appends")
+    appended = read_committed(spark, f"{out}/catalog_appends", "batch")
     assert appended.count() == n_loaded
     ids = [r["id"] for r in appended.collect()]
     top = read_table(spark, base, "file_catalog").agg(F.max("id")).first()[0]
@@ -117,7 +118,7 @@ def test_series_rejects_and_points_job(spark, base, tmp_path):
     out = str(tmp_path / "pts")
     series.load_series_job(spark, base, out, "t1")
     series.load_series_job(spark, base, out, "t1")
-    pts = spark.read.parquet(f"{out}/points/source=series/batch=t1")
+    pts = read_once(spark, f"{out}/points/source=series/batch=t1")
     assert pts.count() == se.load_series(read_table(spark, base, "series_lines")).count()
 
 
@@ -158,3 +159,15 @@ def test_l3_stream_with_watermark_matches_when_nothing_is_late(spark, base, tmp_
     got = cells.select("region", "date", "ix", "iy", F.col("n").cast("long").alias("n"),
                        (F.col("s") / F.col("n")).alias("mean_chl"))
     assert spark_rows(got) == spark_rows(pixels.mosaic_grid(spark, base))
+
+
+def test_unfinished_attempt_is_ignored_and_kept(spark, tmp_path):
+    path = str(tmp_path / "out/batch=t1")
+    leftover = f"{path}/attempt=crashed"
+    spark.range(5).write.parquet(leftover)          # a write that stopped before its commit
+    assert not committed(spark, path)
+    assert write_once(spark.range(3), path)
+    assert not write_once(spark.range(7), path)
+    assert read_once(spark, path).count() == 3
+    assert read_committed(spark, str(tmp_path / "out"), "batch").count() == 3
+    assert os.path.isdir(leftover)
