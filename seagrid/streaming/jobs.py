@@ -4,7 +4,8 @@ Each ``*_stream`` function starts a query over a streaming DataFrame and returns
 kept in the given checkpoint folder, so a restart continues where the last committed batch ended.
 Per-row results (validation, ingest candidates, scene registration) go to the exactly-once
 Parquet file sink. Running aggregates (log counts, grid cells) use update mode and write each
-micro-batch's changed rows to an upsert log (one folder per batch id, written once; a replayed batch finds it committed).
+micro-batch's changed rows to an upsert log (one folder per batch id, written once; a replayed
+batch finds its folder committed).
 
 The ``(spark, base)`` functions run one stream over an archive table with a run-once trigger in
 a fresh folder under the session's checkpoint folder, and return the final state as a DataFrame.
