@@ -21,10 +21,10 @@ SYNONYM_KEY_PREFIXES = ("NITF_FDT", "NITF_FTITLE", "NITF_IID2")
 STATUS_STD, STATUS_WRONG_SIZE, STATUS_DUPLICATE, STATUS_LOST = 1, 6, 7, 8
 
 
-
 def _recency(lp: str = "last_processed", id_col: str = "id") -> Column:
     """Sort key: last_processed ascending with nulls first, then id (max = latest)."""
-    return F.struct(F.col(lp).isNotNull().alias("o1"), F.coalesce(F.col(lp), F.lit("1970-01-01 00:00:00").cast("timestamp")).alias("o2"),
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp")
+    return F.struct(F.col(lp).isNotNull().alias("o1"), F.coalesce(F.col(lp), epoch).alias("o2"),
                     F.col(id_col).alias("o3"))
 
 
