@@ -199,12 +199,14 @@ def current_points(spark: SparkSession, root: str, kind: str) -> DataFrame:
 
 
 def stream_points(spark, base):
+    """Series and buoy lines as two streams running side by side; their final point sets."""
     run = run_folder(spark, "points")
-    out = []
-    for kind, table in (("series", "series_lines"), ("buoys", "buoy_lines")):
-        src = stream_table(spark, table_glob(base, table), table)
-        _finish(points_stream(src, kind, run, f"{run}/ckpt/{kind}"))
-        out.append(current_points(spark, run, kind))
+    kinds = (("series", "series_lines"), ("buoys", "buoy_lines"))
+    started = [points_stream(stream_table(spark, table_glob(base, table), table), kind, run, f"{run}/ckpt/{kind}")
+               for kind, table in kinds]
+    for q in started:
+        _finish(q)
+    out = [current_points(spark, run, kind) for kind, _ in kinds]
     return out[0].unionByName(out[1])
 
 
