@@ -306,3 +306,26 @@ def test_copied_lines_change_nothing(spark, data_root):
     ]
     for fn, lines in pairs:
         assert spark_rows(fn(with_copies(lines))) == spark_rows(fn(lines))
+
+
+def test_rules_sharing_a_key_add_their_counts(spark):
+    from seagrid.operators import logs as lg
+
+    # Rule files and log lines made up for the test: two DAG globs match dag 'etl_a', both with
+    # the key 'boom' (one with the same literal, one with another), and a third rule of its own.
+    rule_files = spark.createDataFrame([
+        ("etl_*.json", '{"load": {"boom": "Error X", "other": "warn"}}'),
+        ("*_a.json", '{"lo*": {"boom": "Error X"}}'),
+        ("etl_a.json", '{"load": {"boom": "Fatal"}}'),
+        ("bad.json", "not json"),
+    ], "file_name string, body string")
+    rules = lg.read_log_rules(rule_files)
+    lines = spark.createDataFrame([
+        ("etl_a", "load", "2020-01-01T00:00:00+00:00", 1, 1, "Error X and Fatal"),
+        ("etl_a", "load", "2020-01-01T00:00:00+00:00", 1, 2, "Error X"),
+        ("etl_a", "load", "2020-01-01T00:00:00+00:00", 1, 3, "fine"),
+        ("etl_b", "load", "2020-01-01T00:00:00+00:00", 1, 1, "Error X"),
+    ], "dag_id string, task_id string, run string, try_number int, line_no int, line string")
+    got = {(r["dag_id"], r["key"]): r["n_lines"] for r in lg.count_log_matches(lines, rules).collect()}
+    # etl_a/boom: 'Error X' via etl_* (2 lines) + 'Error X' via *_a (2) + 'Fatal' via etl_a (1)
+    assert got == {("etl_a", "boom"): 5, ("etl_a", "other"): 0, ("etl_b", "boom"): 1, ("etl_b", "other"): 0}
