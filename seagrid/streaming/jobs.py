@@ -254,7 +254,9 @@ def watch_stream(catalog_stream: DataFrame, base_catalog: DataFrame, areas, watc
 
     Arriving rows are appended to a catalog store; the batch's rows are validated against the
     base catalog plus all rows seen so far, and their runs are planned against the run log plus
-    the runs planned by earlier batches, so each run starts once."""
+    the runs planned by earlier batches, so each run starts once. A row's checks depend only on
+    itself and its duplicate group, so each batch validates just the groups its rows fall in: the
+    work per batch follows the batch, not the size of the catalog."""
     cat_root, runs_root = f"{root}/catalog", f"{root}/runs"
 
     def per_batch(df, batch_id):
@@ -262,8 +264,12 @@ def watch_stream(catalog_stream: DataFrame, base_catalog: DataFrame, areas, watc
         write_batch(df, cat_root, batch_id)
         seen = read_batches(spark, cat_root).where(F.col("_batch") <= batch_id).drop("_batch")
         catalog = base_catalog.unionByName(seen).dropDuplicates(["id"])
-        sel = trig.watch_selection(catalog, areas, watches, listing, metadata)
-        sel = sel.join(df.select("id").distinct(), "id", "left_semi")
+        arrived = df.select("id").distinct()
+        groups = df.select(*integ.DUP_KEYS).distinct()
+        touched = (catalog.join(groups, integ.DUP_KEYS, "left_semi")
+                   .unionByName(catalog.join(arrived, "id", "left_semi")).dropDuplicates(["id"]))
+        sel = trig.watch_selection(touched, areas, watches, listing, metadata)
+        sel = sel.join(arrived, "id", "left_semi")
         known = runs.select("dag_id", "execution_date")
         if has_batches(spark, runs_root):
             earlier = read_batches(spark, runs_root).where(F.col("_batch") < batch_id)

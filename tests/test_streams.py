@@ -35,3 +35,11 @@ def test_stream_watch_plans_each_run_once(spark, data_root):
     assert runs.count() == runs.distinct().count() > 0
     logged = spark.read.parquet(os.path.join(base, "dag_runs.parquet")).select("dag_id", "execution_date")
     assert runs.join(logged, ["dag_id", "execution_date"]).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_watch_in_one_batch_plans_the_batch_runs(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    got = spark_rows(streams.stream_watch(spark, base).select("dag_id", "execution_date", "run_id", "id"))
+    want = spark_rows(watch.plan_triggers(spark, base))
+    assert got == want, diff(got, want)
