@@ -2,8 +2,9 @@
 
 Each ``*_stream`` function starts a query over a streaming DataFrame and returns it; progress is
 kept in the given checkpoint folder, so a restart continues where the last committed batch ended.
-Per-row results (validation, ingest candidates, scene registration) go to the exactly-once
-Parquet file sink. Running aggregates (log counts, grid cells) use update mode and write each
+Per-row results (validation, ingest candidates, scene registration) are computed per micro-batch,
+probing the large static tables only for the batch's keys, and written once per batch id.
+Running aggregates (log counts, grid cells) use update mode and write each
 micro-batch's changed rows to an upsert log (one folder per batch id, written once; a replayed
 batch finds its folder committed).
 
@@ -45,12 +46,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _file_sink(df: DataFrame, out: str, checkpoint: str, once: bool) -> StreamingQuery:
-    w = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    w = w.trigger(availableNow=True) if once else w
-    return w.start(out)
-
-
 def _batch_sink(df: DataFrame, fn, checkpoint: str, once: bool, mode: str = "update") -> StreamingQuery:
     w = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).outputMode(mode)
     w = w.trigger(availableNow=True) if once else w
@@ -67,45 +62,60 @@ def _finish(q: StreamingQuery) -> None:
 
 def validate_stream(catalog_stream: DataFrame, listing: DataFrame, out: str, checkpoint: str,
                     once: bool = True) -> StreamingQuery:
-    """Presence and size check of each arriving catalog row against the (static) listing."""
-    j = integ.presence(catalog_stream.select("id", "filepath", "n_bytes"), listing)
-    db = parse_whole(F.col("n_bytes"))
-    wrong = F.col("present") & db.isNotNull() & outside_tolerance(F.col("disk_length"), db)
-    res = j.select("id", "present", (~F.coalesce(wrong, F.lit(False))).alias("size_ok"))
-    return _file_sink(res, out, checkpoint, once)
+    """Presence and size check of each arriving catalog row against the (static) listing.
+
+    Each micro-batch first cuts the listing down to the batch's paths (a semi join with the
+    batch's paths as the small side), so a batch never shuffles the whole listing."""
+    def per_batch(df, batch_id):
+        rows = df.select("id", "filepath", "n_bytes")
+        near = listing.join(rows.select(F.col("filepath").alias("path")).distinct(), "path", "left_semi")
+        j = integ.presence(rows, near)
+        db = parse_whole(F.col("n_bytes"))
+        wrong = F.col("present") & db.isNotNull() & outside_tolerance(F.col("disk_length"), db)
+        write_batch(j.select("id", "present", (~F.coalesce(wrong, F.lit(False))).alias("size_ok")), out, batch_id)
+
+    return _batch_sink(catalog_stream, per_batch, checkpoint, once, mode="append")
 
 
 def stream_validate(spark, base):
     run = run_folder(spark, "validate")
     src = stream_table(spark, table_glob(base, "file_catalog"), "file_catalog")
     _finish(validate_stream(src, read_table(spark, base, "dir_listing"), f"{run}/out", f"{run}/ckpt"))
-    return spark.read.parquet(f"{run}/out")
+    return read_batches(spark, f"{run}/out").drop("_batch")
 
 
 # ---------------------------------------------------------------- scenes and drop directories
 
 def scenes_stream(scene_stream: DataFrame, catalog: DataFrame, out: str, checkpoint: str,
                   once: bool = True) -> StreamingQuery:
-    return _file_sink(sc.scene_candidates(scene_stream, catalog).drop("sat_id"), out, checkpoint, once)
+    """Registration decision of each arriving scene file; the catalog is probed only for the
+    batch's paths."""
+    def per_batch(df, batch_id):
+        write_batch(sc.scene_candidates(df, catalog).drop("sat_id"), out, batch_id)
+
+    return _batch_sink(scene_stream, per_batch, checkpoint, once, mode="append")
 
 
 def stream_scenes(spark, base):
     run = run_folder(spark, "scenes")
     src = stream_table(spark, table_glob(base, "scene_files"), "scene_files")
     _finish(scenes_stream(src, read_table(spark, base, "file_catalog"), f"{run}/out", f"{run}/ckpt"))
-    return spark.read.parquet(f"{run}/out")
+    return read_batches(spark, f"{run}/out").drop("_batch")
 
 
 def ingest_stream(listing_stream: DataFrame, catalog: DataFrame, loads: DataFrame, out: str, checkpoint: str,
                   once: bool = True) -> StreamingQuery:
     """Matched files with their catalog flags, each file once; outcomes are resolved over the
-    sink with ``ingest_outcomes`` (new files sharing content go to the smallest path)."""
-    flagged = ing.catalog_flags(ing.match_loads(listing_stream, loads), catalog)
-    return _file_sink(flagged, out, checkpoint, once)
+    sink with ``ingest_outcomes`` (new files sharing content go to the smallest path). The
+    catalog is probed only for the batch's paths and hashes."""
+    def per_batch(df, batch_id):
+        write_batch(ing.catalog_flags(ing.match_loads(df, loads), catalog), out, batch_id)
+
+    return _batch_sink(listing_stream, per_batch, checkpoint, once, mode="append")
 
 
 def ingest_outcomes(spark: SparkSession, out: str) -> DataFrame:
-    return ing.resolve_outcomes(spark.read.parquet(out))
+    return ing.resolve_outcomes(read_batches(spark, out).drop("_batch"))
 
 
 def stream_ingest(spark, base):

@@ -171,3 +171,18 @@ def test_unfinished_attempt_is_ignored_and_kept(spark, tmp_path):
     assert read_once(spark, path).count() == 3
     assert read_committed(spark, str(tmp_path / "out"), "batch").count() == 3
     assert os.path.isdir(leftover)
+
+
+def test_ingest_stream_survives_restart(spark, base, tmp_path):
+    from seagrid.operators import ingest as ing
+
+    staged, live = str(tmp_path / "staged"), str(tmp_path / "live")
+    _split_table(spark, base, "dir_listing", staged, F.length("path") % 2 == 0)
+    catalog = read_table(spark, base, "file_catalog")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for part in ("part_a", "part_b"):
+        _arrive(staged, live, part)
+        streams.ingest_stream(stream_table(spark, live, "dir_listing"), catalog, ing.load_table(spark), out,
+                              ckpt).awaitTermination()
+    got = streams.ingest_outcomes(spark, out)
+    assert spark_rows(got) == spark_rows(ingest.ingest_directory(spark, base))
