@@ -67,12 +67,13 @@ def validate_stream(catalog_stream: DataFrame, listing: DataFrame, out: str, che
     Each micro-batch first cuts the listing down to the batch's paths (a semi join with the
     batch's paths as the small side), so a batch never shuffles the whole listing."""
     def per_batch(df, batch_id):
-        rows = df.select("id", "filepath", "n_bytes")
+        rows = df.select("id", "filepath", "n_bytes").persist()
         near = listing.join(rows.select(F.col("filepath").alias("path")).distinct(), "path", "left_semi")
         j = integ.presence(rows, near)
         db = parse_whole(F.col("n_bytes"))
         wrong = F.col("present") & db.isNotNull() & outside_tolerance(F.col("disk_length"), db)
         write_batch(j.select("id", "present", (~F.coalesce(wrong, F.lit(False))).alias("size_ok")), out, batch_id)
+        rows.unpersist()
 
     return _batch_sink(catalog_stream, per_batch, checkpoint, once, mode="append")
 
@@ -91,7 +92,9 @@ def scenes_stream(scene_stream: DataFrame, catalog: DataFrame, out: str, checkpo
     """Registration decision of each arriving scene file; the catalog is probed only for the
     batch's paths."""
     def per_batch(df, batch_id):
-        write_batch(sc.scene_candidates(df, catalog).drop("sat_id"), out, batch_id)
+        batch = df.persist()
+        write_batch(sc.scene_candidates(batch, catalog).drop("sat_id"), out, batch_id)
+        batch.unpersist()
 
     return _batch_sink(scene_stream, per_batch, checkpoint, once, mode="append")
 
@@ -109,7 +112,9 @@ def ingest_stream(listing_stream: DataFrame, catalog: DataFrame, loads: DataFram
     sink with ``ingest_outcomes`` (new files sharing content go to the smallest path). The
     catalog is probed only for the batch's paths and hashes."""
     def per_batch(df, batch_id):
-        write_batch(ing.catalog_flags(ing.match_loads(df, loads), catalog), out, batch_id)
+        matched = ing.match_loads(df, loads).persist()
+        write_batch(ing.catalog_flags(matched, catalog), out, batch_id)
+        matched.unpersist()
 
     return _batch_sink(listing_stream, per_batch, checkpoint, once, mode="append")
 
@@ -186,16 +191,18 @@ def points_stream(line_stream: DataFrame, kind: str, root: str, checkpoint: str,
 
     def per_batch(df, batch_id):
         spark = df.sparkSession
-        staged = df.withColumn("bucket", F.pmod(F.xxhash64("path"), F.lit(buckets)))
+        staged = df.withColumn("bucket", F.pmod(F.xxhash64("path"), F.lit(buckets))).persist()
         write_batch(staged, lines_root, batch_id, ["bucket"])
         touched = staged.select("path", "bucket").distinct()
         hit_buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
         if not hit_buckets:
+            staged.unpersist()
             return
         stored = read_batches(spark, lines_root).where(F.col("bucket").isin(hit_buckets))
         stored = stored.where(F.col("_batch") <= batch_id).join(touched.select("path"), "path", "left_semi")
         pts = to_points(stored.select("path", "line_no", "line"))
         write_batch(pts, points_root, batch_id)
+        staged.unpersist()
 
     return _batch_sink(line_stream, per_batch, checkpoint, once, mode="append")
 
@@ -271,13 +278,14 @@ def watch_stream(catalog_stream: DataFrame, base_catalog: DataFrame, areas, watc
 
     def per_batch(df, batch_id):
         spark = df.sparkSession
+        df = df.persist()
         write_batch(df, cat_root, batch_id)
         seen = read_batches(spark, cat_root).where(F.col("_batch") <= batch_id).drop("_batch")
         catalog = base_catalog.unionByName(seen).dropDuplicates(["id"])
         arrived = df.select("id").distinct()
         groups = df.select(*integ.DUP_KEYS).distinct()
         touched = (catalog.join(groups, integ.DUP_KEYS, "left_semi")
-                   .unionByName(catalog.join(arrived, "id", "left_semi")).dropDuplicates(["id"]))
+                   .unionByName(catalog.join(arrived, "id", "left_semi")).dropDuplicates(["id"])).persist()
         sel = trig.watch_selection(touched, areas, watches, listing, metadata)
         sel = sel.join(arrived, "id", "left_semi")
         known = runs.select("dag_id", "execution_date")
@@ -286,6 +294,8 @@ def watch_stream(catalog_stream: DataFrame, base_catalog: DataFrame, areas, watc
             known = known.unionByName(earlier.select("dag_id", "execution_date"))
         planned = trig.plan_runs(sel, known)
         write_batch(planned.select("dag_id", "execution_date", "run_id", "id", "watch"), runs_root, batch_id)
+        touched.unpersist()
+        df.unpersist()
 
     return _batch_sink(catalog_stream, per_batch, checkpoint, once, mode="append")
 
