@@ -96,11 +96,10 @@ def reject_identical(files: DataFrame, catalog: DataFrame, hash_col: str = "cont
     if nohash:
         return files
     allowed = F.col("duplicates_ok") if "duplicates_ok" in files.columns else F.lit(False)
-    free = files.where(allowed | F.col(hash_col).isNull())
-    to_check = files.where(~allowed & F.col(hash_col).isNotNull())
-    held = held_values(catalog.select(F.col("multihash").alias(hash_col)), to_check, hash_col, "_held")
-    checked = to_check.join(held.select(hash_col), hash_col, "left_anti")
-    return checked.unionByName(free)
+    probe = files.where(~allowed & F.col(hash_col).isNotNull())
+    held = held_values(catalog.select(F.col("multihash").alias(hash_col)), probe, hash_col, "_held")
+    j = files.join(held, hash_col, "left")
+    return j.where(allowed | F.col(hash_col).isNull() | F.col("_held").isNull()).drop("_held").select(*files.columns)
 
 
 def resolve_outcomes(flagged: DataFrame) -> DataFrame:
