@@ -70,12 +70,15 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one archive table; columns are selected in their declared order and types."""
+    """Read one archive table; columns are selected in their declared order and types.
+
+    The declared schema is given to the reader, so no file footer is read to infer it (Parquet
+    columns stored in a narrower type are widened on read)."""
     configure(spark)
-    df = spark.read.parquet(table_path(base, name))
     schema = SCHEMAS.get(name)
     if schema is None:
-        return df
+        return spark.read.parquet(table_path(base, name))
+    df = spark.read.schema(schema).parquet(table_path(base, name))
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
