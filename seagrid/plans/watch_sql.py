@@ -107,13 +107,13 @@ pairs AS (
          g.present AS partner_present,
          {_LINES.replace('x', 'f.info')} AS la, {_LINES.replace('x', 'g.info')} AS lb
   FROM facts f LEFT JOIN partner p ON p.id = f.id LEFT JOIN facts g ON g.id = p.partner_id),
-judged AS (
+compared AS (
   SELECT *, list_concat(list_filter(la, lambda s: NOT list_contains(lb, s)), list_filter(lb, lambda s: NOT list_contains(la, s)))
             AS diff FROM pairs),
 syn AS (
   SELECT *, coalesce(info IS NOT NULL AND partner_info IS NOT NULL AND present AND partner_present
                      AND partner_length - disk_length <= 1
-                     AND len(list_filter(diff, lambda l: NOT {_ALLOWED})) = 0, false) AS synonym FROM judged),
+                     AND len(list_filter(diff, lambda l: NOT {_ALLOWED})) = 0, false) AS synonym FROM compared),
 valid AS (
   SELECT *,
     CASE WHEN partner_id IS NULL THEN 'none'
@@ -138,7 +138,7 @@ WITH {_PAIRS} SELECT id, partner_id, synonym FROM syn WHERE product_id IN (11, 2
 METADATA_DIFF_SQL = f"""
 WITH {_PAIRS}, k AS (
   SELECT id, partner_id, diff, list_sort(list_distinct(list_transform(diff, lambda l: split_part(l, '=', 1)))) AS keys
-  FROM judged WHERE product_id IN (11, 24) AND partner_id IS NOT NULL AND info IS NOT NULL AND partner_info IS NOT NULL)
+  FROM compared WHERE product_id IN (11, 24) AND partner_id IS NOT NULL AND info IS NOT NULL AND partner_info IS NOT NULL)
 SELECT id, partner_id, CAST(len(diff) AS BIGINT) AS n_diff_lines, keys,
        len(list_filter(keys, lambda l: NOT {_ALLOWED})) = 0 AS only_allowed FROM k
 """
