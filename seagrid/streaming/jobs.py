@@ -230,37 +230,39 @@ def stream_points(spark, base):
 # ---------------------------------------------------------------- L3 grid cells
 
 def l3_stream(pixel_stream: DataFrame, catalog: DataFrame, out: str, checkpoint: str,
-              once: bool = True, late_after: str | None = None) -> StreamingQuery:
-    """Per-cell pixel counts and chlorophyll sums in checkpointed aggregation state.
-
-    With ``late_after`` (e.g. '3 days') the scene date is a watermark: maps of days older than the
-    newest day seen minus that delay are final and leave the state (later pixels of them are
-    dropped). Without it every map stays open."""
-    p = pixel_stream.where(px.kept() & F.col("chlor_a").isNotNull() & ~F.isnan("chlor_a")).select(
-        "scene_id", "lat", "lon", F.col("chlor_a").cast("double").alias("chl"))
-    p = p.join(px.scene_dates(catalog), "scene_id")
-    r = px.with_regions(p)
-    ix, iy = px.project_xy(F.col("lat"), F.col("lon"), F.col("r.west"), F.col("r.north"))
-    cells = r.select(F.col("r.region").alias("region"), "date", ix.alias("ix"), iy.alias("iy"), "chl")
-    keys = ["region", "date", "ix", "iy"]
-    if late_after:
-        cells = cells.withColumn("_day_ts", F.col("date").cast("timestamp")).withWatermark("_day_ts", late_after)
-        keys.append("_day_ts")
-    cells = cells.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("chl").alias("s"))
+              once: bool = True) -> StreamingQuery:
+    """Per micro-batch: the batch's cell partials (pixel count and chlorophyll sum per region,
+    scene date and 300 m cell), written once per batch id.
+
+    Pixels are first combined per (scene, cell) and the scenes are dated through the catalog cut
+    down to the batch's scene ids (a semi join with the batch as the small side), so a batch never
+    shuffles the catalog and no streaming state grows with the number of maps. A map's current
+    cells are the sums over all batches (``l3_cells``)."""
+    def per_batch(df, batch_id):
+        batch = df.persist()
+        dates = px.scene_dates(catalog).join(batch.select("scene_id").distinct(), "scene_id", "left_semi")
+        cells = px.scene_cells(batch).join(dates, "scene_id")
+        part = cells.groupBy("region", "date", "ix", "iy").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+        write_batch(part, out, batch_id)
+        batch.unpersist()
+
+    return _batch_sink(pixel_stream, per_batch, checkpoint, once, mode="append")
 
-    def upsert(df, batch_id):
-        write_batch(df.drop("_day_ts"), out, batch_id)
 
-    return _batch_sink(cells, upsert, checkpoint, once)
+def l3_cells(spark: SparkSession, out: str) -> DataFrame:
+    """Current cells of all maps: per (region, date, cell) the pixel count and mean chlorophyll
+    over every batch written so far."""
+    d = read_batches(spark, out)
+    agg = d.groupBy("region", "date", "ix", "iy").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    return agg.select("region", "date", "ix", "iy", F.col("n").cast("long").alias("n"),
+                      (F.col("s") / F.col("n")).alias("mean_chl"))
 
 
 def stream_l3(spark, base):
     run = run_folder(spark, "l3")
     src = stream_table(spark, table_glob(base, "pixels"), "pixels")
     _finish(l3_stream(src, read_table(spark, base, "file_catalog"), f"{run}/out", f"{run}/ckpt"))
-    cells = latest_rows(spark, f"{run}/out", ["region", "date", "ix", "iy"], ["n", "s"])
-    return cells.select("region", "date", "ix", "iy", F.col("n").cast("long").alias("n"),
-                        (F.col("s") / F.col("n")).alias("mean_chl"))
+    return l3_cells(spark, f"{run}/out")
 
 
 # ---------------------------------------------------------------- the watch

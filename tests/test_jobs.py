@@ -147,18 +147,17 @@ def test_log_count_stream_with_watermark_matches_when_nothing_is_late(spark, bas
     assert spark_rows(got) == spark_rows(logs.count_log_matches(spark, base))
 
 
-def test_l3_stream_with_watermark_matches_when_nothing_is_late(spark, base, tmp_path):
+def test_l3_stream_survives_restart_with_split_scenes(spark, base, tmp_path):
     from seagrid.plans import pixels
 
-    live = str(tmp_path / "live")
-    read_table(spark, base, "pixels").coalesce(1).write.parquet(live)
+    staged, live = str(tmp_path / "staged"), str(tmp_path / "live")
+    _split_table(spark, base, "pixels", staged, F.col("lat") > 26.0)
+    catalog = read_table(spark, base, "file_catalog")
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    streams.l3_stream(stream_table(spark, live, "pixels"), read_table(spark, base, "file_catalog"), out, ckpt,
-                      late_after="3 days").awaitTermination()
-    cells = latest_rows(spark, out, ["region", "date", "ix", "iy"], ["n", "s"])
-    got = cells.select("region", "date", "ix", "iy", F.col("n").cast("long").alias("n"),
-                       (F.col("s") / F.col("n")).alias("mean_chl"))
-    assert spark_rows(got) == spark_rows(pixels.mosaic_grid(spark, base))
+    for part in ("part_a", "part_b"):
+        _arrive(staged, live, part)
+        streams.l3_stream(stream_table(spark, live, "pixels"), catalog, out, ckpt).awaitTermination()
+    assert spark_rows(streams.l3_cells(spark, out)) == spark_rows(pixels.mosaic_grid(spark, base))
 
 
 def test_unfinished_attempt_is_ignored_and_kept(spark, tmp_path):
