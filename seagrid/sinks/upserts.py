@@ -1,8 +1,8 @@
-"""Upsert log: each micro-batch writes its updated rows to its own folder ``batch=<id>``.
+"""Batch log: each micro-batch writes its rows to its own folder ``batch=<id>``.
 
 A batch folder is written once (see ``store``): a micro-batch replayed after a restart finds its
-folder committed and writes nothing, so a restart neither loses nor doubles rows. Readers take,
-per key, the row of the highest batch id.
+folder committed and writes nothing, so a restart neither loses nor doubles rows. Readers combine
+the batches (sums of partial counts, newest point set per file, all planned runs).
 """
 
 from __future__ import annotations
@@ -31,10 +31,3 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame:
     if df is None:
         raise FileNotFoundError(f"no committed batch under {root}")
     return df.drop("batch")
-
-
-def latest_rows(spark: SparkSession, root: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Per key, the values of the row written by the highest batch id."""
-    df = read_batches(spark, root)
-    top = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
-    return top.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

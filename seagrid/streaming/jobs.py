@@ -4,9 +4,9 @@ Each ``*_stream`` function starts a query over a streaming DataFrame and returns
 kept in the given checkpoint folder, so a restart continues where the last committed batch ended.
 Per-row results (validation, ingest candidates, scene registration) are computed per micro-batch,
 probing the large static tables only for the batch's keys, and written once per batch id.
-Running aggregates (log counts, grid cells) use update mode and write each
-micro-batch's changed rows to an upsert log (one folder per batch id, written once; a replayed
-batch finds its folder committed).
+Running totals (log counts, grid cells) are written as each micro-batch's partial counts, one
+folder per batch id (written once; a replayed batch finds its folder committed), and summed when
+read, so no streaming state grows with the number of keys.
 
 The ``(spark, base)`` functions run one stream over an archive table with a run-once trigger in
 a fresh folder under the session's checkpoint folder, and return the final state as a DataFrame.
@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seagrid.functions.columns import glob_to_regex, iso_to_ts, outside_tolerance, parse_whole
-from seagrid.functions.joins import bounded_broadcast
+from seagrid.functions.columns import outside_tolerance, parse_whole
 from seagrid.operators import buoys as bu
 from seagrid.operators import ingest as ing
 from seagrid.operators import integrity as integ
@@ -31,7 +30,7 @@ from seagrid.operators import scenes as sc
 from seagrid.operators import series as se
 from seagrid.operators import triggers as trig
 from seagrid.session import checkpoint_root
-from seagrid.sinks.upserts import has_batches, latest_rows, read_batches, write_batch
+from seagrid.sinks.upserts import has_batches, read_batches, write_batch
 from seagrid.sources.tables import read_table, stream_table
 
 LINE_BUCKETS = 64
@@ -134,29 +133,25 @@ def stream_ingest(spark, base):
 # ---------------------------------------------------------------- log counts
 
 def log_counts_stream(log_stream: DataFrame, rules: DataFrame, out: str, checkpoint: str,
-                      once: bool = True, late_after: str | None = None) -> StreamingQuery:
-    """Running line counts per (log, rule key) in checkpointed aggregation state.
-
-    Without ``late_after`` the state keeps every log's counts, so any line, however late, is
-    counted. With it (e.g. '2 days') the run time is a watermark: counts of runs older than the
-    newest run seen minus that delay are final and leave the state, and later lines of those runs
-    are dropped; state then stays bounded on a stream that runs for years."""
-    r = bounded_broadcast(rules.select("dag_glob", "task_glob", "key", "literal",
-                                       glob_to_regex(F.col("dag_glob")).alias("_dre"),
-                                       glob_to_regex(F.col("task_glob")).alias("_tre")))
-    keys = list(lg.LOG_KEYS)
-    if late_after:
-        log_stream = log_stream.withColumn("_run_ts", iso_to_ts(F.col("run"))).withWatermark("_run_ts", late_after)
-        keys.append("_run_ts")
-    j = log_stream.join(r, F.regexp_like(log_stream["dag_id"], r["_dre"])
-                        & F.regexp_like(log_stream["task_id"], r["_tre"]))
-    counts = (j.groupBy(*keys, "key")
-              .agg(F.sum(F.col("line").contains(F.col("literal")).cast("long")).alias("n_lines")))
-
-    def upsert(df, batch_id):
-        write_batch(df.drop("_run_ts"), out, batch_id)
-
-    return _batch_sink(counts, upsert, checkpoint, once)
+                      once: bool = True) -> StreamingQuery:
+    """Per micro-batch: rule match counts of the batch's lines per (log, key), written once per
+    batch id; a log's current counts are the sums over all batches (``log_counts``).
+
+    Each batch is counted like the batch job: globs are matched once per distinct task name, not
+    per line, and only hits are de-duplicated. No streaming state grows with the number of logs."""
+    def per_batch(df, batch_id):
+        batch = df.persist()
+        write_batch(lg.count_log_matches(batch, rules), out, batch_id)
+        batch.unpersist()
+
+    return _batch_sink(log_stream, per_batch, checkpoint, once, mode="append")
+
+
+def log_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Current counts per (log, key): the sum of the counts of every batch written so far."""
+    d = read_batches(spark, out)
+    return (d.groupBy(*lg.LOG_KEYS, "key").agg(F.sum("n_lines").alias("n_lines"))
+            .select(*lg.LOG_KEYS, "key", F.col("n_lines").cast("long")))
 
 
 def stream_log_counts(spark, base):
@@ -164,8 +159,7 @@ def stream_log_counts(spark, base):
     src = stream_table(spark, table_glob(base, "task_logs"), "task_logs")
     rules = lg.read_log_rules(read_table(spark, base, "rule_files"))
     _finish(log_counts_stream(src, rules, f"{run}/out", f"{run}/ckpt"))
-    return latest_rows(spark, f"{run}/out", lg.LOG_KEYS + ["key"], ["n_lines"]).select(
-        *lg.LOG_KEYS, "key", F.col("n_lines").cast("long"))
+    return log_counts(spark, f"{run}/out")
 
 
 # ---------------------------------------------------------------- series and buoy points

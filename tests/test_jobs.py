@@ -14,7 +14,6 @@ from seagrid.operators import logs as lg
 from seagrid.operators import series as se
 from seagrid.plans import ingest, logs, series, watch
 from seagrid.sinks.store import committed, read_committed, read_once, write_once
-from seagrid.sinks.upserts import latest_rows
 from seagrid.sources.tables import read_table, stream_table
 from seagrid.streaming import jobs as streams
 
@@ -80,9 +79,8 @@ def test_log_count_stream_survives_restart(spark, base, tmp_path):
         src = stream_table(spark, live, "task_logs")
         q = streams.log_counts_stream(src, rules, out, ckpt)
         q.awaitTermination()
-    got = latest_rows(spark, out, lg.LOG_KEYS + ["key"], ["n_lines"]).select(*lg.LOG_KEYS, "key", "n_lines")
-    batch = logs.count_log_matches(spark, base).where(F.col("n_lines") > 0)
-    assert spark_rows(got.where(F.col("n_lines") > 0)) == spark_rows(batch)
+    got = streams.log_counts(spark, out)
+    assert spark_rows(got) == spark_rows(logs.count_log_matches(spark, base))
 
 
 def test_point_stream_survives_restart_with_split_files(spark, base, tmp_path):
@@ -136,17 +134,6 @@ def test_event_json_round_trip(spark, base):
         assert (what, data) == want[k][:2] and abs(when - want[k][2]) < 1e-3
 
 
-def test_log_count_stream_with_watermark_matches_when_nothing_is_late(spark, base, tmp_path):
-    live = str(tmp_path / "live")
-    read_table(spark, base, "task_logs").coalesce(1).write.parquet(live)
-    rules = lg.read_log_rules(read_table(spark, base, "rule_files"))
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    streams.log_counts_stream(stream_table(spark, live, "task_logs"), rules, out, ckpt,
-                              late_after="2 days").awaitTermination()
-    got = latest_rows(spark, out, lg.LOG_KEYS + ["key"], ["n_lines"]).select(*lg.LOG_KEYS, "key", "n_lines")
-    assert spark_rows(got) == spark_rows(logs.count_log_matches(spark, base))
-
-
 def test_l3_stream_survives_restart_with_split_scenes(spark, base, tmp_path):
     from seagrid.plans import pixels
 
