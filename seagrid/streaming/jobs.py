@@ -30,7 +30,7 @@ from seagrid.operators import scenes as sc
 from seagrid.operators import series as se
 from seagrid.operators import triggers as trig
 from seagrid.session import checkpoint_root
-from seagrid.sinks.upserts import has_batches, read_batches, write_batch
+from seagrid.sinks.upserts import has_batches, read_batches, summed, write_batch
 from seagrid.sources.tables import read_table, stream_table
 
 LINE_BUCKETS = 64
@@ -147,11 +147,14 @@ def log_counts_stream(log_stream: DataFrame, rules: DataFrame, out: str, checkpo
     return _batch_sink(log_stream, per_batch, checkpoint, once, mode="append")
 
 
+LOG_COUNT_KEYS = [*lg.LOG_KEYS, "key"]
+CELL_KEYS = ["region", "date", "ix", "iy"]
+
+
 def log_counts(spark: SparkSession, out: str) -> DataFrame:
     """Current counts per (log, key): the sum of the counts of every batch written so far."""
-    d = read_batches(spark, out)
-    return (d.groupBy(*lg.LOG_KEYS, "key").agg(F.sum("n_lines").alias("n_lines"))
-            .select(*lg.LOG_KEYS, "key", F.col("n_lines").cast("long")))
+    d = summed(spark, out, LOG_COUNT_KEYS, ["n_lines"])
+    return d.select(*LOG_COUNT_KEYS, F.col("n_lines").cast("long"))
 
 
 def stream_log_counts(spark, base):
@@ -246,10 +249,8 @@ def l3_stream(pixel_stream: DataFrame, catalog: DataFrame, out: str, checkpoint:
 def l3_cells(spark: SparkSession, out: str) -> DataFrame:
     """Current cells of all maps: per (region, date, cell) the pixel count and mean chlorophyll
     over every batch written so far."""
-    d = read_batches(spark, out)
-    agg = d.groupBy("region", "date", "ix", "iy").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-    return agg.select("region", "date", "ix", "iy", F.col("n").cast("long").alias("n"),
-                      (F.col("s") / F.col("n")).alias("mean_chl"))
+    agg = summed(spark, out, CELL_KEYS, ["n", "s"])
+    return agg.select(*CELL_KEYS, F.col("n").cast("long").alias("n"), (F.col("s") / F.col("n")).alias("mean_chl"))
 
 
 def stream_l3(spark, base):

@@ -172,3 +172,20 @@ def test_ingest_stream_survives_restart(spark, base, tmp_path):
                               ckpt).awaitTermination()
     got = streams.ingest_outcomes(spark, out)
     assert spark_rows(got) == spark_rows(ingest.ingest_directory(spark, base))
+
+
+def test_consolidated_counts_read_the_same(spark, base, tmp_path):
+    from seagrid.sinks.upserts import consolidate
+
+    staged, live = str(tmp_path / "staged"), str(tmp_path / "live")
+    _split_table(spark, base, "task_logs", staged, F.col("line_no") % 2 == 0)
+    rules = lg.read_log_rules(read_table(spark, base, "rule_files"))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    want = spark_rows(logs.count_log_matches(spark, base))
+    for part in ("part_a", "part_b"):
+        _arrive(staged, live, part)
+        streams.log_counts_stream(stream_table(spark, live, "task_logs"), rules, out, ckpt).awaitTermination()
+        assert consolidate(spark, out, streams.LOG_COUNT_KEYS, ["n_lines"]) is not None
+    assert spark_rows(streams.log_counts(spark, out)) == want
+    assert consolidate(spark, out, streams.LOG_COUNT_KEYS, ["n_lines"]) is not None
+    assert spark_rows(streams.log_counts(spark, out)) == want
