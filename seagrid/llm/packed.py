@@ -12,14 +12,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_BYTES = 1 << 20  # text behind one bucket: its entries fit a task many times over
+BUCKET_BYTES = 8 << 20  # text whose entries make up one bucket
 _CODEC = pa.Codec("zstd", compression_level=1)
 
 
-def bucket_count(df: DataFrame, text: str | Column) -> int:
-    """A number of buckets in proportion to the text, so that a bucket stays small at any size."""
-    size = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return 64 + size // BUCKET_BYTES
+def text_size(df: DataFrame, text: str | Column = "text") -> int:
+    """Bytes of all texts. Numbers of buckets follow it, so that a bucket stays small at any size."""
+    return df.agg(F.sum(F.octet_length(text))).first()[0] or 0
+
+
+def bucket_count(size: int, each: int = BUCKET_BYTES) -> int:
+    """Buckets for `size` bytes of text."""
+    return 64 + size // each
 
 
 def encode(values: np.ndarray, width: int | None = None, steps: bool = False) -> bytes:

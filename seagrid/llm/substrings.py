@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seagrid.llm.packed import bucket_count, deal, gather
+from seagrid.llm.packed import bucket_count, deal, gather, text_size
 from seagrid.llm.tables import read
-from seagrid.llm.words import runs, split_words
+from seagrid.llm.words import PIECE_BYTES, pieces, runs, split_words
 
 ENTRIES = "bucket int, key binary, doc binary, place binary"
 HITS = "bucket int, doc binary, place binary"
@@ -83,11 +83,12 @@ def drop_repeats(documents: DataFrame, length: int = 13) -> DataFrame:
     are ignored; doc_id must be unique and not null.
     """
     block = (length + 1) // 2
-    buckets = bucket_count(documents, "text")
+    size = text_size(documents)
+    buckets, parts = bucket_count(size), bucket_count(size, PIECE_BYTES)
     texts = documents.select("doc_id", "text")
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             words = split_words(batch.column("text"))
             yield _entries(words, np.asarray(batch.column("doc_id")), *runs(words, block), buckets, SHORT)
 
@@ -99,7 +100,7 @@ def drop_repeats(documents: DataFrame, length: int = 13) -> DataFrame:
         first = np.minimum.reduceat(np.where(indexed, doc, np.iinfo(np.int64).max), starts)[group]
         last = np.maximum.reduceat(doc, starts)[group]
         hit = (doc > first) | (indexed & (doc < last))
-        return _hits(doc[hit], place[hit], buckets)
+        return _hits(doc[hit], place[hit], parts)
 
     def extend(texts: pa.Table, hits: pa.Table) -> pa.Table:
         if not (texts.num_rows and hits.num_rows):
@@ -114,7 +115,7 @@ def drop_repeats(documents: DataFrame, length: int = 13) -> DataFrame:
         key, doc, place = _read_entries(table, {})
         new = np.diff(key, prepend=~key[:1]) != 0
         hit = doc > np.minimum.reduceat(doc, np.flatnonzero(new))[_first(new)]
-        return _hits(doc[hit], place[hit], buckets)
+        return _hits(doc[hit], place[hit], parts)
 
     def cut(texts: pa.Table, hits: pa.Table) -> pa.Table:
         column = texts.column("text").combine_chunks()
@@ -132,7 +133,7 @@ def drop_repeats(documents: DataFrame, length: int = 13) -> DataFrame:
 
     empty = pa.Table.from_batches([deal(np.zeros(0, np.int32), {
         "key": (np.zeros(0, np.uint64), {}), "doc": (np.zeros(0, np.int64), {}), "place": (np.zeros(0, np.int32), {})})])
-    dealt = texts.withColumn("bucket", F.expr(f"cast(pmod(doc_id, {buckets}) as int)")).groupBy("bucket")
+    dealt = texts.withColumn("bucket", F.expr(f"cast(pmod(doc_id, {parts}) as int)")).groupBy("bucket")
     found = texts.mapInArrow(anchors, ENTRIES).groupBy("bucket").applyInArrow(match_anchors, HITS)
     longer = dealt.cogroup(found.groupBy("bucket")).applyInArrow(extend, ENTRIES)
     repeats = longer.groupBy("bucket").applyInArrow(match_runs, HITS)

@@ -6,11 +6,14 @@ A word is a run of bytes other than ASCII white space (0x20, 0x09 to 0x0D) in th
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+PIECE_BYTES = 2 << 20  # text handled at once in a task; the arrays over its bytes take some 30 times as much
 BYTE_FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _POWERS: dict[int, np.ndarray] = {}
 _BYTE_CODES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 256, dtype=np.uint64) * 2 + 1
@@ -67,6 +70,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8, size, int(offsets[0])), offsets - offsets[0]
 
 
+def pieces(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in slices of about `size` bytes of text; a longer text comes alone."""
+    for batch in batches:
+        ends = np.cumsum(np.asarray(pc.binary_length(batch.column(text)).fill_null(0), dtype=np.int64))
+        a = 0
+        while a < len(ends):
+            done = ends[a - 1] if a else 0
+            b = max(a + 1, int(np.searchsorted(ends, done + size, "right")))
+            yield batch.slice(a, b - a)
+            a = b
+
+
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
     """Words of every text, with A-Z lower-cased first if `lower`."""
     data, offsets = text_bytes(texts)
@@ -83,16 +98,14 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     ends[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     first = np.searchsorted(start, offsets)
-    # Sum of code(byte) * factor**(position in the word), from one summation over each word.
-    place = np.arange(n, dtype=np.int64)
+    # Sum of code(byte) * factor**(place in the word) over each word.
+    sizes = end - start
     if len(start):
-        longest = int((end - start).max())
-        word_of = np.cumsum(begins) - 1
-        place -= start[np.maximum(word_of, 0)]
-        place[~inside] = 0
-        terms = _BYTE_CODES[data] * powers(BYTE_FACTOR, longest)[place]
-        terms[~inside] = 0
-        value = np.add.reduceat(terms, start)
+        begin = np.cumsum(sizes) - sizes  # of each word among the bytes of words
+        place = np.arange(int(sizes.sum()), dtype=np.int32) - np.repeat(begin.astype(np.int32), sizes)
+        terms = _BYTE_CODES[data[inside]]
+        terms *= powers(BYTE_FACTOR, int(sizes.max()))[place]
+        value = np.add.reduceat(terms, begin)
     else:
         value = np.zeros(0, np.uint64)
     return Words(data, start, end, first, mix(value))
