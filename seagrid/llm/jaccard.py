@@ -12,7 +12,7 @@ by no more than their own distance. The join uses this inside regions:
 4. A region too large for one task is dealt over cells, each with the region's pivots. Sets that do not hang together
    with the first pivot are replicated to all cells, in blocks, so that no link is lost.
 
-Two linked sets miss each other in step 2 with a probability of 4e-8 at a similarity of 0.85, less above.
+Two linked sets miss each other in step 2 with a probability of 6e-7 at a similarity of 0.8, and 7e-10 at 0.85.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from seagrid.llm.links import components
 from seagrid.llm.tables import read
 from seagrid.llm.words import Words, mix, pieces, powers, runs, split_words
 
-BANDS, ROWS = 36, 6
+BANDS, ROWS = 36, 5
 CELL = 1000   # documents compared in one task
 PIVOTS = 8
 

@@ -19,6 +19,7 @@ _POWERS: dict[int, np.ndarray] = {}
 _BYTE_CODES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**63, 256, dtype=np.uint64) * 2 + 1
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_PLAIN = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])  # letters, digits and bytes of other signs
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
@@ -82,13 +83,13 @@ def pieces(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = PI
             a = b
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of every text, with A-Z lower-cased first if `lower`."""
+def split_words(texts: pa.Array, lower: bool = False, plain: bool = False) -> Words:
+    """Words of every text, with A-Z lower-cased first if `lower`; `plain` takes ASCII punctuation as white space."""
     data, offsets = text_bytes(texts)
     if lower:
         data = _LOWER[data]
     n = len(data)
-    inside = ~_SPACE[data]
+    inside = (_PLAIN if plain else ~_SPACE)[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = inside.copy()
@@ -111,6 +112,16 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, start, end, first, mix(value))
 
 
+def prefixes(words: Words, length: int) -> np.ndarray:
+    """Hash of the first `length` bytes of each word (of the whole word if it is shorter)."""
+    value = np.zeros(len(words.start), np.uint64)
+    for k, factor in enumerate(powers(BYTE_FACTOR, length)):
+        at = words.start + k
+        inside = at < words.end
+        value[inside] += _BYTE_CODES[words.data[at[inside]]] * factor
+    return mix(value ^ np.uint64(length))
+
+
 def runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each run of `length` words inside one text, and the index of its first word."""
     n = len(words.hash) - length + 1
