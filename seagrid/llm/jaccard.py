@@ -126,7 +126,10 @@ def join_near(documents: DataFrame, length: int = 5, percent: int = 80) -> DataF
     sets = signed.groupBy(*same).agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
     keys = sets.where("n_shingles > 0").select("first", F.explode("bands").alias("band"))
     shared = keys.groupBy("band").agg(F.count("*").alias("n"), F.min("first").alias("b")).where("n > 1")
-    regions = components(keys.join(shared, "band").select(F.col("first").alias("a"), "b").distinct())
+    # One link from each set to the smallest of its neighbours, and from its other neighbours to that one.
+    around = keys.join(shared, "band").groupBy(F.col("first").alias("a")).agg(
+        F.min("b").alias("b"), F.collect_set("b").alias("others")).checkpoint()
+    regions = components(around.select("a", "b").union(around.select(F.explode("others"), "b").distinct()))
     sizes = regions.groupBy("component").agg(F.count("*").alias("members"))
     placed = regions.join(sizes, "component").select(
         F.col("id").alias("doc_id"), F.col("component").alias("region"),

@@ -21,7 +21,7 @@ from seagrid.llm.words import pieces, text_bytes
 
 ROWS = 4096           # of the embedding table
 WIDTH = 16
-PER_LANGUAGE = 1000   # labelled texts to learn from, at most; chosen by a hash of the id
+PER_LANGUAGE = 500    # labelled texts to learn from, at most; chosen by a hash of the id
 REJECTED = 0.001      # share of right predictions that the threshold may reject
 UNKNOWN = "und"
 _LETTER = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])

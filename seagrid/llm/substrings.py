@@ -75,17 +75,17 @@ def _spread(at: np.ndarray, size: int, before: int, after: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def drop_repeats(documents: DataFrame, length: int = 13) -> DataFrame:
+def drop_repeats(documents: DataFrame, length: int = 13, carry: tuple[str, ...] = ()) -> DataFrame:
     """Cut every word that lies in a run of `length` words that an earlier document (smaller doc_id) has too.
 
     Runs are judged on the given texts, not on what is left of them, and lie in one document. Returns doc_id,
-    n_words, n_removed and `kept` (the words that stay, joined by one space). A null text has no words; extra columns
-    are ignored; doc_id must be unique and not null.
+    n_words, n_removed and `kept` (the words that stay, joined by one space), and the columns named in `carry` as they
+    are. A null text has no words; other columns are ignored; doc_id must be unique and not null.
     """
     block = (length + 1) // 2
     size = text_size(documents)
     buckets, parts = bucket_count(size), bucket_count(size, PIECE_BYTES)
-    texts = documents.select("doc_id", "text")
+    texts = documents.select("doc_id", "text", *[F.col(c).alias(f"carry_{i}") for i, c in enumerate(carry)])
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
@@ -129,16 +129,18 @@ def drop_repeats(documents: DataFrame, length: int = 13) -> DataFrame:
         total = np.concatenate([[0], np.cumsum(~keep)])
         return pa.table({"doc_id": ids, "n_words": np.diff(words.first),
                          "n_removed": total[words.first[1:]] - total[words.first[:-1]],
-                         "kept": pa.array(kept, pa.binary()).cast(pa.string())})
+                         "kept": pa.array(kept, pa.binary()).cast(pa.string()),
+                         **{c: texts.column(f"carry_{i}") for i, c in enumerate(carry)}})
 
     empty = pa.Table.from_batches([deal(np.zeros(0, np.int32), {
         "key": (np.zeros(0, np.uint64), {}), "doc": (np.zeros(0, np.int64), {}), "place": (np.zeros(0, np.int32), {})})])
     dealt = texts.withColumn("bucket", F.expr(f"cast(pmod(doc_id, {parts}) as int)")).groupBy("bucket")
-    found = texts.mapInArrow(anchors, ENTRIES).groupBy("bucket").applyInArrow(match_anchors, HITS)
+    found = texts.select("doc_id", "text").mapInArrow(anchors, ENTRIES).groupBy("bucket").applyInArrow(match_anchors, HITS)
     longer = dealt.cogroup(found.groupBy("bucket")).applyInArrow(extend, ENTRIES)
     repeats = longer.groupBy("bucket").applyInArrow(match_runs, HITS)
+    extra = "".join(f", `{c}` {documents.schema[c].dataType.simpleString()}" for c in carry)
     return dealt.cogroup(repeats.groupBy("bucket")).applyInArrow(
-        cut, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
+        cut, f"doc_id bigint, n_words bigint, n_removed bigint, kept string{extra}")
 
 
 def removed_repeats(spark: SparkSession, folder: str) -> DataFrame:
