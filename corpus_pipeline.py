@@ -38,11 +38,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     A text that loses words comes back as its remaining words, joined by one space; others stay as they are.
     """
-    cut = drop_repeats(docs).where("n_removed > 0").select("doc_id", "kept")
-    text = F.coalesce("kept", "text")
-    return (docs.join(cut, "doc_id", "left").where("kept is null or kept <> ''")
-            .withColumn("n_chars", F.when(F.col("kept").isNull(), F.col("n_chars")).otherwise(F.char_length("kept")))
-            .withColumn("text", text).select(docs.columns))
+    cut = drop_repeats(docs, carry=tuple(c for c in docs.columns if c != "doc_id"))
+    shorter = F.col("n_removed") > 0
+    return (cut.where("n_removed = 0 or n_removed < n_words")
+            .withColumn("n_chars", F.when(shorter, F.char_length("kept")).otherwise(F.col("n_chars")))
+            .withColumn("text", F.when(shorter, F.col("kept")).otherwise(F.col("text"))).select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
