@@ -60,7 +60,7 @@ def label_model(votes: np.ndarray, prior: float, rounds: int = 50) -> np.ndarray
         toxic = (chance @ votes + 0.5) / (chance.sum() + 1)
         other = ((1 - chance) @ votes + 0.05) / ((1 - chance).sum() + 1)
         rest = votes - np.outer(chance, toxic) - np.outer(1 - chance, other)
-        spread = np.sqrt((rest ** 2).sum(0)) + 1e-9
+        spread = np.sqrt((rest ** 2).sum(0) + 1)  # what the rates explain wholly is no correlation
         together = np.abs(rest.T @ rest / np.outer(spread, spread))
         weight = 1 / np.maximum(together.sum(0), 1)
         odds = np.log(prior / (1 - prior)) + votes @ (weight * np.log(toxic / other)) + (1 - votes) @ (
