@@ -88,13 +88,13 @@ def glob_to_regex(glob: Column) -> Column:
     quoted = F.transform(
         F.split(glob, r"\*", -1),
         lambda s: F.concat(F.lit(r"\Q"), F.replace(s, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
-    return F.concat(F.lit("^"), F.array_join(quoted, ".*"), F.lit("$"))
+    return F.concat(F.lit(r"\A(?s:"), F.array_join(quoted, ".*"), F.lit(r")\z"))
 
 
 def glob_regex_text(glob: str) -> str:
     """Same as glob_to_regex, for a glob fixed in code."""
     parts = [r"\Q" + p.replace(r"\E", r"\E\\E\Q") + r"\E" for p in glob.split("*")]
-    return "^" + ".*".join(parts) + "$"
+    return r"\A(?s:" + ".*".join(parts) + r")\z"
 
 
 def file_name(path: Column) -> Column:

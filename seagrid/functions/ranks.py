@@ -5,6 +5,9 @@ one task. When one group can hold a large share of all rows, that task is the wh
 rows are range-partitioned on (keys, order) instead, so a hot group is split over many tasks;
 each task numbers its rows, and a per-(group, partition) count table - at most one row per
 partition a group touches - gives each piece its offset.
+
+The partitioned rows are a checkpoint: range bounds are sampled, so working them out twice could
+cut the rows differently for the numbering and for the counts.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ def group_row_numbers(df: DataFrame, keys: list[str], order: list[Column], out:
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
     tagged = (df.repartitionByRange(n, *sort).sortWithinPartitions(*sort)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("_mid", F.monotonically_increasing_id())).checkpoint()
     blocks = tagged.groupBy(*keys, "_pid").agg(F.min("_mid").alias("_first"), F.count("*").alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(*[F.col(k).alias(f"_b_{k}") for k in keys], F.col("_pid").alias("_b_pid"), "_first",

@@ -27,7 +27,7 @@ def line_tokens(line):
     return F.split(strip_blanks(line), r"[ \t]+", -1)
 
 
-def rows_after_marker(lines: DataFrame, marker: str = MARKER, dedupe: bool = True) -> DataFrame:
+def rows_after_marker(lines: DataFrame, marker: str = MARKER, dedupe: bool = False) -> DataFrame:
     """(path, line_no, line) of the data section of each file.
 
     The section starts after the first line whose first token contains ``marker`` (files
@@ -47,7 +47,7 @@ def rows_after_marker(lines: DataFrame, marker: str = MARKER, dedupe: bool = Tru
             .select("path", "line_no", "line"))
 
 
-def read_buoy_text(lines: DataFrame, dedupe: bool = True) -> DataFrame:
+def read_buoy_text(lines: DataFrame, dedupe: bool = False) -> DataFrame:
     """Typed rows of every file: ts and the 11 values (null unless the row is good), good flag."""
     d = rows_after_marker(lines, dedupe=dedupe).withColumn("_tok", line_tokens(F.col("line")))
     tok = F.col("_tok")

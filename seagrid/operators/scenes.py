@@ -11,7 +11,7 @@ from seagrid.operators.ingest import held_values
 # Whole scene name: S3{sat}_OL_1_EFR____{start}_{end}_{ingest}_{duration}_{cycle}_{orbit}_{frame}_
 # {location}_{platform}_{timeliness}_{base collection}.zip
 SCENE_NAME_RE = (r"^S3(\p{L})_OL_1_EFR____(\d{8}T\d{6})_(\d{8}T\d{6})_(\d{8}T\d{6})_(\d{4})_(\d{3})_(\d{3})"
-                 r"_(\d{4})_([^_]+)_([^_]+)_([^_]+)_(\d{3})\.zip$")
+                 r"_(\d{4})_([^_]+)_([^_]+)_([^_]+)_(\d{3})\.zip\z")
 SCENE_TIME_FORMAT = "yyyyMMdd'T'HHmmss"
 
 SCENE_GLOBS = {"A": "S3A_OL_1_EFR__*.zip", "B": "S3B_OL_1_EFR__*.zip"}

@@ -97,7 +97,7 @@ def _fields(line: Column, comma: Column) -> Column:
     return F.when(comma, by_comma).otherwise(by_blank)
 
 
-def read_timeseries_csv(lines: DataFrame, dedupe: bool = True) -> DataFrame:
+def read_timeseries_csv(lines: DataFrame, dedupe: bool = False) -> DataFrame:
     """Wide numeric rows (path, line_no, time, mean, climatology, anomaly, bad) of every file.
 
     With ``dedupe`` each (path, line_no) gives one row. Without it, repeated copies of a line give

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seagrid.operators import ingest as ing
 from seagrid.operators import scenes as sc
-from seagrid.sinks.catalog import append_catalog, catalog_with_appends
+from seagrid.sinks.catalog import append_catalog, batch_name, catalog_with_appends
 from seagrid.sources.tables import read_table
 
 
@@ -55,23 +55,25 @@ def ingest_directory(spark, base):
 
 
 def ingest_scenes_job(spark, base, out_root: str, tag: str):
-    """Register both satellites' new L1 scenes as one catalog append (batch ``tag``)."""
+    """Register both satellites' new L1 scenes as one catalog append (one batch per ``tag``)."""
     root = f"{out_root}/catalog_appends"
-    catalog = catalog_with_appends(spark, read_table(spark, base, "file_catalog"), root, exclude=(tag,))
+    batch = batch_name("scenes", tag)
+    catalog = catalog_with_appends(spark, read_table(spark, base, "file_catalog"), root, exclude=(batch,))
     cand = sc.scene_candidates(read_table(spark, base, "scene_files"), catalog)
     loads = [cand.where((F.col("outcome") == "loaded") & (F.col("sat_id") == s)) for s in sc.SCENE_PRODUCTS]
     rows = sc.union_loads(*loads).drop("outcome", "sat_id")
-    wrote = append_catalog(spark, rows, catalog, root, tag)
+    wrote = append_catalog(spark, rows, catalog, root, batch)
     return cand.drop("sat_id"), wrote
 
 
 def ingest_directory_job(spark, base, out_root: str, tag: str):
-    """Register loaded drop-directory files as one catalog append (batch ``tag``)."""
+    """Register loaded drop-directory files as one catalog append (one batch per ``tag``)."""
     root = f"{out_root}/catalog_appends"
-    catalog = catalog_with_appends(spark, read_table(spark, base, "file_catalog"), root, exclude=(tag,))
+    batch = batch_name("directory", tag)
+    catalog = catalog_with_appends(spark, read_table(spark, base, "file_catalog"), root, exclude=(batch,))
     result = ing.ingest_directory(read_table(spark, base, "dir_listing"), catalog, ing.load_table(spark))
     rows = (result.where(F.col("outcome") == "loaded")
             .select(F.col("path").alias("filepath"), "product_id", "area_id", "date_time", "multihash",
                     "n_bytes", "status_id", "provenance"))
-    wrote = append_catalog(spark, rows, catalog, root, tag)
+    wrote = append_catalog(spark, rows, catalog, root, batch)
     return result, wrote

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from seagrid.operators import pixels as px
-from seagrid.sinks.catalog import append_catalog, catalog_with_appends
-from seagrid.sinks.store import read_committed, read_once, write_once
+from seagrid.sinks.catalog import append_catalog, batch_name, catalog_with_appends
+from seagrid.sinks.store import committed_path, read_committed, read_once, write_once
 from seagrid.sources.tables import read_pixels as read_pixels_of
 from seagrid.sources.tables import read_table
 
@@ -64,16 +64,17 @@ def region_daily_means(spark, base):
     return px.region_daily_means(_all_cells(spark, base))
 
 
-def make_l3_job(spark, base, out_root: str, tag: str, l3_root: str = "/data/obj/l3/") -> dict:
+def make_l3_job(spark, base, out_root: str, tag: str) -> dict:
     """Daily L3 maps: skip existing, write cells by region and date, register new maps.
 
     Cells go to ``l3/batch=T`` partitioned by region and date; one product-50 catalog row per new
-    (region area, date) goes to the catalog appends of the same tag. The catalog checked for
+    (region area, date) goes to the catalog appends, with the folder of the map's cells as its path. The catalog checked for
     existing maps includes earlier committed appends, so no map is written twice; a rerun of the
     same tag re-derives the same output and skips committed folders.
     """
     appends = f"{out_root}/catalog_appends"
-    catalog = catalog_with_appends(spark, read_table(spark, base, "file_catalog"), appends, exclude=(tag,))
+    batch = batch_name("l3", tag)
+    catalog = catalog_with_appends(spark, read_table(spark, base, "file_catalog"), appends, exclude=(batch,))
     areas = read_table(spark, base, "area_names")
     cells_path = f"{out_root}/l3/batch={tag}"
     write_once(px.make_l3(_region_pixels(spark, base), catalog, areas), cells_path, ["region", "date"])
@@ -81,10 +82,10 @@ def make_l3_job(spark, base, out_root: str, tag: str, l3_root: str = "/data/obj/
     maps = written.select("region", "date").distinct().join(px.region_area_ids(areas), "region")
     rows = maps.select(
         F.lit(px.L3_PRODUCT).alias("product_id"), "area_id", F.col("date").cast("timestamp").alias("date_time"),
-        F.concat(F.lit(l3_root), F.lower("region"), F.lit("/"), F.date_format("date", "yyyyMMdd"),
-                 F.lit(".parquet")).alias("filepath"),
+        F.concat(F.lit(f"{committed_path(spark, cells_path)}/region="), "region", F.lit("/date="),
+                 F.col("date").cast("string")).alias("filepath"),
         F.lit(1).alias("status_id"), F.lit("l3_map_v1").alias("provenance"))
-    wrote = append_catalog(spark, rows, catalog, appends, tag)
+    wrote = append_catalog(spark, rows, catalog, appends, batch)
     return {"cells": cells_path, "catalog_rows": wrote}
 
 

@@ -10,7 +10,7 @@ from seagrid.operators import buoys as bu
 from seagrid.operators import points as pt
 from seagrid.operators import series as se
 from seagrid.sinks.points import write_points
-from seagrid.sinks.store import write_once
+from seagrid.sinks.store import write_next
 from seagrid.sources.tables import read_table
 
 
@@ -20,7 +20,7 @@ def read_timeseries_csv(spark, base):
 
 def drop_comment_rows(spark, base):
     """Series lines that carry a header or data (no comments, no empty lines), once each."""
-    return se.drop_comment_rows(se.unique_lines(read_table(spark, base, "series_lines")))
+    return se.drop_comment_rows(read_table(spark, base, "series_lines"))
 
 
 def _good_series_rows(spark, base):
@@ -86,17 +86,17 @@ def latest_point(spark, base):
     return pt.latest_point(pts)
 
 
-def load_series_job(spark, base, out_root: str, tag: str) -> dict:
-    """All series files in one scan -> rejects and day-partitioned points for run ``tag``."""
+def load_series_job(spark, base, out_root: str) -> dict:
+    """All series files in one scan -> rejects and day-partitioned points, replacing the last load."""
     lines = read_table(spark, base, "series_lines")
-    write_once(se.series_rejects(lines), f"{out_root}/rejects/source=series/batch={tag}")
-    path = write_points(se.load_series(lines), f"{out_root}/points", "series", tag)
+    write_next(se.series_rejects(lines), f"{out_root}/rejects/source=series", "load")
+    path = write_points(se.load_series(lines), f"{out_root}/points", "series")
     return {"points": path}
 
 
-def load_buoys_job(spark, base, out_root: str, tag: str) -> dict:
-    """All buoy files -> rejects and day-partitioned points for run ``tag``."""
+def load_buoys_job(spark, base, out_root: str) -> dict:
+    """All buoy files -> rejects and day-partitioned points, replacing the last load."""
     lines = read_table(spark, base, "buoy_lines")
-    write_once(bu.buoy_rejects(lines), f"{out_root}/rejects/source=buoys/batch={tag}")
-    path = write_points(bu.load_buoys(lines), f"{out_root}/points", "buoys", tag)
+    write_next(bu.buoy_rejects(lines), f"{out_root}/rejects/source=buoys", "load")
+    path = write_points(bu.load_buoys(lines), f"{out_root}/points", "buoys")
     return {"points": path}

@@ -149,7 +149,9 @@ def status_gate(spark, base):
 
 def area_gate(spark, base):
     """(watch, file) pairs whose area name is in the watch's area list, whatever the status."""
-    return cat.area_gate(_selection(spark, base)).select("watch", "id", "area_name")
+    catalog, areas, watches = _t(spark, base, "file_catalog", "area_names", "watch_config")
+    unchecked = catalog.withColumn("new_status", F.col("status_id"))
+    return cat.area_gate(trig.selection_of(unchecked, areas, watches)).select("watch", "id", "area_name")
 
 
 def trigger_runs(spark, base):
@@ -201,13 +203,20 @@ def _tag(job_time: datetime) -> str:
 
 
 def current_catalog(spark: SparkSession, base: str, out_root: str) -> DataFrame:
-    """Latest committed catalog version written by run_watch_job, else the archive table.
+    """Latest committed catalog version written by run_watch_job, else the archive table, with the
+    files registered since by ingest and mapping jobs.
 
     Versions are partitioned by product_id, so a watch's product filter prunes whole folders."""
     latest = read_latest(spark, f"{out_root}/catalog")
     if latest is None:
-        return read_table(spark, base, "file_catalog")
-    return latest.select([latest[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS["file_catalog"].fields])
+        catalog = read_table(spark, base, "file_catalog")
+    else:
+        catalog = latest.select([latest[f.name].cast(f.dataType).alias(f.name)
+                                 for f in SCHEMAS["file_catalog"].fields])
+    appended = read_committed(spark, f"{out_root}/catalog_appends", "batch", SCHEMAS["file_catalog"])
+    if appended is None:
+        return catalog
+    return catalog.unionByName(appended.select(*catalog.columns).join(catalog.select("id"), "id", "left_anti"))
 
 
 def run_watch_job(spark: SparkSession, base: str, out_root: str, job_time: datetime = JOB_TIME) -> dict:

@@ -11,13 +11,18 @@ from seagrid.sources.tables import CATALOG_COLUMNS, CATALOG_SCHEMA
 
 
 def catalog_with_appends(spark: SparkSession, catalog: DataFrame, root: str, exclude: tuple = ()) -> DataFrame:
-    """Base catalog plus every committed append batch under ``root`` (minus excluded tags)."""
+    """Base catalog plus every committed append batch under ``root`` (minus excluded batches)."""
     extra = read_committed(spark, root, "batch", CATALOG_SCHEMA, exclude=exclude)
     if extra is None:
         return catalog
     return catalog.unionByName(extra.select(*CATALOG_COLUMNS))
 
 
+def batch_name(source: str, tag: str) -> str:
+    """Name of the batch that the job ``source`` appends in run ``tag``; jobs may share a tag."""
+    return f"{source}-{tag}"
+
+
 def to_catalog_rows(df: DataFrame) -> DataFrame:
     """Fill the catalog columns a new registration does not set."""
     cols = []
@@ -26,11 +31,11 @@ def to_catalog_rows(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def append_catalog(spark: SparkSession, rows: DataFrame, catalog: DataFrame, root: str, tag: str,
+def append_catalog(spark: SparkSession, rows: DataFrame, catalog: DataFrame, root: str, batch: str,
                    order_col: str = "filepath") -> bool:
-    """Append ``rows`` (with a filepath, without ids) as batch ``tag`` with fresh ids above all
-    ids of ``catalog``. A committed batch is never written twice."""
-    path = f"{root.rstrip('/')}/batch={tag}"
+    """Append ``rows`` (with a filepath, without ids) as batch ``batch`` (see ``batch_name``) with
+    fresh ids above all ids of ``catalog``. A committed batch is never written twice."""
+    path = f"{root.rstrip('/')}/batch={batch}"
     if committed(spark, path):
         return False
     start = next_id(catalog)

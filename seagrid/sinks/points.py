@@ -1,8 +1,8 @@
 """Point store: metric points as Parquet partitioned by day.
 
-A load writes the points of one run tag into ``points/source=S/batch=T``, once (see ``store``): a
-rerun of a committed tag writes nothing, so points are never doubled. Readers take, per
-(metric, ts), the value from the latest committed batch that holds it.
+A load writes all points of its source as the next ``points/source=S/load=N``. Readers take the
+latest committed load of a source, so a rerun replaces earlier points: corrected values show, and
+points that left the source are gone.
 """
 
 from __future__ import annotations
@@ -10,25 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seagrid.sinks.store import read_committed, write_once
+from seagrid.sinks.store import read_latest, write_next, write_once
 
 
-def write_points(points: DataFrame, root: str, source: str, tag: str) -> str:
-    """Write (metric, ts, value) partitioned by UTC day into the batch folder of ``tag`` (once).
+def write_points(points: DataFrame, root: str, source: str) -> str:
+    """Write (metric, ts, value) as the next load of ``source``, partitioned by UTC day.
 
-    Each task writes the days it holds; rows are not gathered by day first, so a day with many
-    points is not written by one task."""
-    path = f"{root.rstrip('/')}/source={source}/batch={tag}"
-    write_once(points.select("metric", "ts", "value", F.to_date("ts").alias("day")), path, ["day"])
-    return path
+    Rows are dealt by (day, metric) first: few files per day, and a day with many points is still
+    written by several tasks."""
+    rows = points.select("metric", "ts", "value", F.to_date("ts").alias("day")).repartitionByRange("day", "metric")
+    return write_next(rows, f"{root.rstrip('/')}/source={source}", "load", ["day"])
 
 
 def read_points(spark: SparkSession, root: str, source: str) -> DataFrame | None:
-    """Current points of a source: the latest committed batch wins per (metric, ts)."""
-    df = read_committed(spark, f"{root.rstrip('/')}/source={source}", "batch")
-    if df is None:
-        return None
-    return (df.groupBy("metric", "ts").agg(F.max_by("value", F.col("batch").cast("string")).alias("value")))
+    """Current points of a source (metric, ts, value), or None before its first load."""
+    df = read_latest(spark, f"{root.rstrip('/')}/source={source}", "load")
+    return None if df is None else df.select("metric", "ts", "value")
 
 
 def write_events(events: DataFrame, root: str, tag: str) -> str:

@@ -2,8 +2,8 @@
 
 Every job output goes to a folder named by something deterministic (a version tag, a batch id).
 A write puts its files in a fresh sub-folder ``attempt=<id>`` and, once Spark has committed them,
-creates the marker ``_COMMITTED`` naming that attempt (created only if absent, so two writers
-cannot both commit). Readers take only the committed attempt; a rerun after a stop skips
+renames a marker ``_COMMITTED`` naming that attempt into place (only if there is none, so two
+writers cannot both commit). Readers take only the committed attempt; a rerun after a stop skips
 committed folders and leaves an unfinished attempt where it is (it is never read), so outputs are
 neither lost nor doubled and nothing written earlier is removed. Spark ignores files whose names
 start with '_', so the marker never shows up as data.
@@ -28,7 +28,7 @@ def hadoop_fs(spark: SparkSession, path: str):
 def committed_attempt(spark: SparkSession, path: str) -> str | None:
     """Name of the committed attempt folder under ``path`` (e.g. 'attempt=3f2a...'), or None."""
     fs, jpath = hadoop_fs(spark, path.rstrip("/") + "/" + MARKER)
-    if not fs.exists(jpath):
+    if not committed(spark, path):
         return None
     stream = fs.open(jpath)
     try:
@@ -40,8 +40,9 @@ def committed_attempt(spark: SparkSession, path: str) -> str | None:
 
 
 def committed(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` has a marker; an empty one is left from a commit that was cut short."""
     fs, jpath = hadoop_fs(spark, path.rstrip("/") + "/" + MARKER)
-    return bool(fs.exists(jpath))
+    return bool(fs.exists(jpath)) and fs.getFileStatus(jpath).getLen() > 0
 
 
 def committed_path(spark: SparkSession, path: str) -> str | None:
@@ -50,18 +51,27 @@ def committed_path(spark: SparkSession, path: str) -> str | None:
     return None if attempt is None else f"{path.rstrip('/')}/{attempt}"
 
 
-def _commit(spark: SparkSession, path: str, attempt: str) -> bool:
-    fs, jpath = hadoop_fs(spark, path.rstrip("/") + "/" + MARKER)
-    try:
-        out = fs.create(jpath, False)
-    except Exception as ex:  # another writer committed first; its attempt stands
-        if fs.exists(jpath):
-            return False
-        raise ex
+def mark(spark: SparkSession, path: str, attempt: str) -> bool:
+    """Write the marker under another name and rename it, so that it is never seen half written."""
+    fs, marker = hadoop_fs(spark, path.rstrip("/") + "/" + MARKER)
+    _, draft = hadoop_fs(spark, f"{path.rstrip('/')}/{MARKER}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(attempt.encode("utf-8")))
     finally:
         out.close()
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    left_empty = fs.exists(marker) and not committed(spark, path)
+    options = gateway.new_array(rename, 1)
+    options[0] = rename.valueOf("OVERWRITE" if left_empty else "NONE")
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(marker.toUri(), fs.getConf())
+    try:
+        files.rename(draft, marker, options)
+    except Exception:  # another writer committed first; its attempt stands
+        if committed(spark, path):
+            return False
+        raise
     return True
 
 
@@ -75,7 +85,7 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(f"{path.rstrip('/')}/{attempt}")
-    return _commit(spark, path, attempt)
+    return mark(spark, path, attempt)
 
 
 def read_once(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -119,3 +129,14 @@ def read_latest(spark: SparkSession, root: str, key: str = "version") -> DataFra
     if not vals:
         return None
     return read_once(spark, f"{root.rstrip('/')}/{key}={vals[-1]}")
+
+
+def write_next(df: DataFrame, root: str, key: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the next numbered folder ``root/key=n`` and return its path.
+
+    ``read_latest`` then reads this one alone; if another writer takes the number first, the next one is tried."""
+    while True:
+        done = committed_children(df.sparkSession, root, key)
+        path = f"{root.rstrip('/')}/{key}={int(done[-1]) + 1 if done else 1:09d}"
+        if write_once(df, path, partition_by):
+            return path

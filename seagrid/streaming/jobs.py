@@ -30,6 +30,7 @@ from seagrid.operators import scenes as sc
 from seagrid.operators import series as se
 from seagrid.operators import triggers as trig
 from seagrid.session import checkpoint_root
+from seagrid.sinks.store import committed_attempt, hadoop_fs, mark
 from seagrid.sinks.upserts import has_batches, read_batches, summed, write_batch
 from seagrid.sources.tables import read_table, stream_table
 
@@ -45,7 +46,20 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _batch_sink(df: DataFrame, fn, checkpoint: str, once: bool, mode: str = "update") -> StreamingQuery:
+def bind_output(spark: SparkSession, out: str, checkpoint: str) -> None:
+    """Refuse an output folder whose batches belong to another or a lost checkpoint.
+
+    Batch numbers restart with a new checkpoint, so its batches would count as written already."""
+    fs, path = hadoop_fs(spark, f"{checkpoint.rstrip('/')}/commits")
+    owner = committed_attempt(spark, f"{out.rstrip('/')}_checkpoint")
+    if owner is None:
+        mark(spark, f"{out.rstrip('/')}_checkpoint", checkpoint)
+    elif owner != checkpoint or has_batches(spark, out) and not fs.exists(path):
+        raise ValueError(f"{out} was written with checkpoint {owner}; give this stream a new output folder")
+
+
+def _batch_sink(df: DataFrame, fn, out: str, checkpoint: str, once: bool, mode: str = "update") -> StreamingQuery:
+    bind_output(df.sparkSession, out, checkpoint)
     w = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).outputMode(mode)
     w = w.trigger(availableNow=True) if once else w
     return w.start()
@@ -74,7 +88,7 @@ def validate_stream(catalog_stream: DataFrame, listing: DataFrame, out: str, che
         write_batch(j.select("id", "present", (~F.coalesce(wrong, F.lit(False))).alias("size_ok")), out, batch_id)
         rows.unpersist()
 
-    return _batch_sink(catalog_stream, per_batch, checkpoint, once, mode="append")
+    return _batch_sink(catalog_stream, per_batch, out, checkpoint, once, mode="append")
 
 
 def stream_validate(spark, base):
@@ -95,7 +109,7 @@ def scenes_stream(scene_stream: DataFrame, catalog: DataFrame, out: str, checkpo
         write_batch(sc.scene_candidates(batch, catalog).drop("sat_id"), out, batch_id)
         batch.unpersist()
 
-    return _batch_sink(scene_stream, per_batch, checkpoint, once, mode="append")
+    return _batch_sink(scene_stream, per_batch, out, checkpoint, once, mode="append")
 
 
 def stream_scenes(spark, base):
@@ -115,7 +129,7 @@ def ingest_stream(listing_stream: DataFrame, catalog: DataFrame, loads: DataFram
         write_batch(ing.catalog_flags(matched, catalog), out, batch_id)
         matched.unpersist()
 
-    return _batch_sink(listing_stream, per_batch, checkpoint, once, mode="append")
+    return _batch_sink(listing_stream, per_batch, out, checkpoint, once, mode="append")
 
 
 def ingest_outcomes(spark: SparkSession, out: str) -> DataFrame:
@@ -144,7 +158,7 @@ def log_counts_stream(log_stream: DataFrame, rules: DataFrame, out: str, checkpo
         write_batch(lg.count_log_matches(batch, rules), out, batch_id)
         batch.unpersist()
 
-    return _batch_sink(log_stream, per_batch, checkpoint, once, mode="append")
+    return _batch_sink(log_stream, per_batch, out, checkpoint, once, mode="append")
 
 
 LOG_COUNT_KEYS = [*lg.LOG_KEYS, "key"]
@@ -201,7 +215,7 @@ def points_stream(line_stream: DataFrame, kind: str, root: str, checkpoint: str,
         write_batch(pts, points_root, batch_id)
         staged.unpersist()
 
-    return _batch_sink(line_stream, per_batch, checkpoint, once, mode="append")
+    return _batch_sink(line_stream, per_batch, points_root, checkpoint, once, mode="append")
 
 
 def current_points(spark: SparkSession, root: str, kind: str) -> DataFrame:
@@ -243,7 +257,7 @@ def l3_stream(pixel_stream: DataFrame, catalog: DataFrame, out: str, checkpoint:
         write_batch(part, out, batch_id)
         batch.unpersist()
 
-    return _batch_sink(pixel_stream, per_batch, checkpoint, once, mode="append")
+    return _batch_sink(pixel_stream, per_batch, out, checkpoint, once, mode="append")
 
 
 def l3_cells(spark: SparkSession, out: str) -> DataFrame:
@@ -294,7 +308,7 @@ def watch_stream(catalog_stream: DataFrame, base_catalog: DataFrame, areas, watc
         touched.unpersist()
         df.unpersist()
 
-    return _batch_sink(catalog_stream, per_batch, checkpoint, once, mode="append")
+    return _batch_sink(catalog_stream, per_batch, cat_root, checkpoint, once, mode="append")
 
 
 def stream_watch(spark, base):

@@ -13,6 +13,7 @@ from compare import spark_rows
 from seagrid.operators import logs as lg
 from seagrid.operators import series as se
 from seagrid.plans import ingest, logs, series, watch
+from seagrid.sinks.points import read_points, write_points
 from seagrid.sinks.store import committed, read_committed, read_once, write_once
 from seagrid.sources.tables import read_table, stream_table
 from seagrid.streaming import jobs as streams
@@ -114,9 +115,9 @@ def test_watch_stream_starts_each_run_once(spark, base, tmp_path):
 
 def test_series_rejects_and_points_job(spark, base, tmp_path):
     out = str(tmp_path / "pts")
-    series.load_series_job(spark, base, out, "t1")
-    series.load_series_job(spark, base, out, "t1")
-    pts = read_once(spark, f"{out}/points/source=series/batch=t1")
+    series.load_series_job(spark, base, out)
+    series.load_series_job(spark, base, out)
+    pts = read_points(spark, f"{out}/points", "series")
     assert pts.count() == se.load_series(read_table(spark, base, "series_lines")).count()
 
 
@@ -189,3 +190,49 @@ def test_consolidated_counts_read_the_same(spark, base, tmp_path):
     assert spark_rows(streams.log_counts(spark, out)) == want
     assert consolidate(spark, out, streams.LOG_COUNT_KEYS, ["n_lines"]) is not None
     assert spark_rows(streams.log_counts(spark, out)) == want
+
+
+def test_a_new_load_replaces_points(spark, tmp_path):
+    root = str(tmp_path / "points")
+    first = spark.sql("SELECT * FROM VALUES ('a', timestamp'2020-01-01', 1D), ('b', timestamp'2020-01-01', 2D) "
+                      "AS t(metric, ts, value)")
+    write_points(first, root, "s")
+    write_points(first.where("metric = 'a'").withColumn("value", F.lit(5.0)), root, "s")
+    assert [(r["metric"], r["value"]) for r in read_points(spark, root, "s").collect()] == [("a", 5.0)]
+
+
+def test_jobs_with_one_tag_register_all_files_and_the_watch_sees_them(spark, base, tmp_path):
+    from seagrid.plans import ingest
+
+    out = str(tmp_path / "out")
+    before = watch.current_catalog(spark, base, out).count()
+    files, _ = ingest.ingest_directory_job(spark, base, out, "t")
+    scenes, _ = ingest.ingest_scenes_job(spark, base, out, "t")
+    loaded = files.where("outcome = 'loaded'").count() + scenes.where("outcome = 'loaded'").count()
+    after = watch.current_catalog(spark, base, out)
+    assert loaded > 0 and after.count() == before + loaded == after.select("id").distinct().count()
+
+
+def test_an_interrupted_commit_is_repeated(spark, tmp_path):
+    path = tmp_path / "out"
+    path.mkdir()
+    (path / "_COMMITTED").touch()
+    assert not committed(spark, str(path))
+    assert write_once(spark.range(3), str(path)) and read_once(spark, str(path)).count() == 3
+
+
+def test_many_appended_rows_get_dense_ids(spark):
+    from seagrid.functions.ids import assign_ids
+
+    rows = spark.range(200_000, numPartitions=7).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("filepath"), F.repeat(F.lit("x"), 50).alias("extra"))
+    ids = assign_ids(rows, "filepath", 11).agg(F.min("id"), F.max("id"), F.count_distinct("id")).first()
+    assert tuple(ids) == (11, 200_010, 200_000)
+
+
+def test_a_stream_refuses_the_output_of_another_checkpoint(spark, tmp_path):
+    out = str(tmp_path / "out")
+    streams.bind_output(spark, out, str(tmp_path / "one"))
+    streams.bind_output(spark, out, str(tmp_path / "one"))
+    with pytest.raises(ValueError):
+        streams.bind_output(spark, out, str(tmp_path / "two"))

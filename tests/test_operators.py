@@ -27,12 +27,10 @@ UTC = dt.timezone.utc
 
 # Metadata dumps made up for the test: two copies of one image that differ only in the
 # file date, file title and image id lines, and two unrelated texts.
-SYN_A = ("NITF_FDT=20190207231221\nNITF_FTITLE=17MAY12163422-M1BS-059145537010_01_P010.NTF\n"
-         "NITF_IID2=12MAY17WV021200017MAY12163422-M1BS-059145537010_01")
-SYN_B = ("NITF_FDT=20190103163752\nNITF_FTITLE=17MAY12163422-M1BS-058943203010_01_P010.NTF\n"
-         "NITF_IID2=12MAY17WV021200017MAY12163422-M1BS-058943203010_01_")
-PLAIN = "a string w/ multiple\n    lines"
-OTHER = "a different string w/ multiple\n    lines"
+SYN_A = "BANDS=8\nNITF_FDT=20200301101500\nNITF_FTITLE=SCENE-A.NTF\nNITF_IID2=SCENE-A-1"
+SYN_B = "BANDS=8\nNITF_FDT=20210417083000\nNITF_FTITLE=SCENE-B.NTF\nNITF_IID2=SCENE-B-7"
+PLAIN = "BANDS=4\nCLOUDS=12"
+OTHER = "BANDS=4\nCLOUDS=57"
 
 
 def _synonym(spark, a, b, len_a=100, len_b=100):
@@ -162,11 +160,11 @@ def test_expand_series_config_removes_repeats(spark):
     schema = ("roi string, directory string, subregions array<string>, prod_formats array<string>, "
               "db_version string, file_format string, metric_format string")
     cfg = spark.createDataFrame([(
-        "fk", "/srv/fk", ["LK", "BB", "LK"], ["/OC/{roi_upper}dbv2_chlor_a", "/SST/{roi_upper}dbv2_sstn"], "v2",
-        "{directory}{prod}_TS_VSNPP_{timescale}_{loc}.csv", "regions.{roi_lower}.roi.{loc}.{product}")], schema)
+        "ab", "/data/ab", ["n1", "n2", "n1"], ["/x/{roi_upper}dbv2_turbidity", "/y/{roi_upper}dbv2_salt"], "v2",
+        "{directory}{prod}.{timescale}.{loc}.txt", "sea.{roi_lower}.{loc}.{product}")], schema)
     got = sorted(tuple(r) for r in se.expand_series_config(cfg).select("path", "metric_prefix").collect())
-    want = sorted((f"/srv/fk{p}_TS_VSNPP_daily_{loc}.csv", f"regions.fk.roi.{loc}.{prod}")
-                  for loc in ("LK", "BB") for p, prod in (("/OC/FKdbv2_chlor_a", "chlor_a"), ("/SST/FKdbv2_sstn", "sstn")))
+    want = sorted((f"/data/ab{p}.daily.{loc}.txt", f"sea.ab.{loc}.{prod}")
+                  for loc in ("n1", "n2") for p, prod in (("/x/ABdbv2_turbidity", "turbidity"), ("/y/ABdbv2_salt", "salt")))
     assert got == want
 
 
