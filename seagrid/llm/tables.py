@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seagrid.session import checkpoint_root
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
@@ -15,5 +17,6 @@ SCHEMAS = {
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One text table of the folder."""
+    """One text table of the folder. Makes sure that the session has a folder for checkpoints, which most operators use."""
+    checkpoint_root(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(os.path.join(folder, f"{name}.parquet"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seagrid.llm.tables import read
+from seagrid.session import checkpoint_root
 
 LEAST = 100        # bytes; smaller payloads are stored again instead of being referred to
 SALTS = 32         # parts of a group of equal payloads when it meets its smallest page
@@ -170,7 +171,7 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     Pages have no capture time of their own: they count as captured one second apart, in the order of page_id.
     """
-    path = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"warc-{uuid.uuid4()}")
+    path = os.path.join(checkpoint_root(spark), f"warc-{uuid.uuid4()}")
     run = write_archive(read(spark, folder, "pages"), path)
     records = read_archive(spark, path, run).drop("payload").withColumn("url_key", url_key(F.col("url"))).checkpoint()
     places = order_captures(records)
