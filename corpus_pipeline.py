@@ -19,6 +19,7 @@ from seagrid.llm.language import identify
 from seagrid.llm.mixing import draw
 from seagrid.llm.substrings import drop_repeats
 from seagrid.llm.tables import read
+from seagrid.session import checkpoint_root
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -67,7 +68,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder."""
-    out = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"corpus-{uuid.uuid4()}")
+    out = os.path.join(checkpoint_root(spark), f"corpus-{uuid.uuid4()}")
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{out}/{name}")
