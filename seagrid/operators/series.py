@@ -169,8 +169,8 @@ def load_series(lines: DataFrame, prefixes: DataFrame | None = None) -> DataFram
 
 
 def series_rejects(lines: DataFrame) -> DataFrame:
-    """Bad rows with their path and line number, for the reject output."""
-    return read_timeseries_csv(lines).where("bad")
+    """Rows that give no point, as a field or the time is unusable, with their path and line number."""
+    return read_timeseries_csv(lines).where(F.col("bad") | epoch_to_ts(F.col("time")).isNull())
 
 
 def distinct_lines(cond) -> Column:
