@@ -31,6 +31,7 @@ from seagrid.llm.words import Words, mix, pieces, powers, runs, split_words
 BANDS, ROWS = 36, 5
 CELL = 1000   # documents compared in one task
 PIVOTS = 8
+SLOTS = 1 << 18  # rows of the table that says which texts a join may need, 64 marks in each
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +138,7 @@ def join_near(documents: DataFrame, length: int = 5, percent: int = 80) -> DataF
     # In a region of several cells, every cell also gets the same few documents, so that cells hang together.
     pivots = (placed.where("cells > 1").groupBy("region", F.pmod(F.xxhash64("doc_id"), F.lit(PIVOTS)))
               .agg(F.min("doc_id").alias("pivot")).groupBy("region").agg(F.collect_list("pivot").alias("pivots")))
-    near = texts.join(placed, "doc_id")
+    near = _likely(texts, placed).join(placed, "doc_id")
 
     def compare(table: pa.Table) -> pa.Table:
         """Component of each document among those of one cell, named by its smallest doc_id."""
@@ -168,6 +169,21 @@ def join_near(documents: DataFrame, length: int = 5, percent: int = 80) -> DataF
         .alias("component_id"))
 
 
+def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All texts whose doc_id is in `wanted`, and a few others, so that a join need not shuffle the whole corpus.
+
+    Ids are hashed to marks. The table of marks is broadcast; it has SLOTS rows at most, whatever the number of ids.
+    """
+    def hashed(rows: DataFrame) -> DataFrame:
+        place = F.xxhash64("doc_id")
+        return rows.withColumns({"slot": F.pmod(place, F.lit(SLOTS)),
+                                 "bit": F.pmod(F.shiftrightunsigned(place, 32), F.lit(64)).cast("int")})
+
+    marks = hashed(wanted.select("doc_id")).groupBy("slot").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("marks"))
+    return (hashed(texts).join(F.broadcast(marks), "slot").where(F.getbit("marks", F.col("bit")) == 1)
+            .select(texts.columns))
+
+
 def _across_cells(texts: DataFrame, large: DataFrame, links: DataFrame, compare, found: str) -> DataFrame:
     """Links between documents of different cells, in regions that have several.
 
@@ -189,7 +205,7 @@ def _across_cells(texts: DataFrame, large: DataFrame, links: DataFrame, compare,
         "doc_id", "region", cell.alias("cell"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
         F.lit(True).alias("fixed"))
     rows = moving.union(staying).groupBy("doc_id", "region", "cell", "block").agg(F.min("fixed").alias("fixed"))
-    return (texts.join(rows, "doc_id").groupBy("region", "cell", "block").applyInArrow(
+    return (_likely(texts, rows).join(rows, "doc_id").groupBy("region", "cell", "block").applyInArrow(
         lambda table: compare(table.drop(["cell", "block"])), found).checkpoint())
 
 
