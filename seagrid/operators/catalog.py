@@ -120,3 +120,15 @@ def watch_backlog(catalog: DataFrame, watches: DataFrame) -> DataFrame:
                     F.coalesce("n_waiting", F.lit(0)).cast("long").alias("n_waiting"),
                     F.coalesce("n_never", F.lit(0)).cast("long").alias("n_never"),
                     "oldest", "newest"))
+
+
+def status_changes(versions: DataFrame) -> DataFrame:
+    """First row of each file over the catalog's versions, and every row whose status or counter differs from the one
+    before. Versions that lack the file are passed over."""
+    before = Window.partitionBy("id").orderBy("version")
+    rows = versions.select(
+        "id", "version", F.lag("version").over(before).alias("prev_version"),
+        F.lag("status_id").over(before).alias("old_status"), "status_id",
+        F.lag("proc_counter").over(before).alias("old_counter"), "proc_counter", "last_processed")
+    same = F.col("old_status").eqNullSafe(F.col("status_id")) & F.col("old_counter").eqNullSafe(F.col("proc_counter"))
+    return rows.where(F.col("prev_version").isNull() | ~same)

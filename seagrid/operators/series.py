@@ -91,6 +91,27 @@ def expand_series_config(config: DataFrame) -> DataFrame:
             .dropDuplicates(["path", "metric_prefix"]))
 
 
+def configured_paths(config: DataFrame) -> DataFrame:
+    """(path, config) of every daily file that a configuration names, once each."""
+    files = (config.withColumn("loc", F.explode("subregions")).withColumn("prod", F.explode("product_formats"))
+             .withColumn("prod", F.replace("prod", F.lit("{roi_upper}"), F.upper("roi"))))
+    path = F.col("file_format")
+    for key, value in (("{directory}", F.col("directory")), ("{prod}", F.col("prod")), ("{timescale}", F.lit("daily")),
+                       ("{loc}", F.col("loc"))):
+        path = F.replace(path, F.lit(key), value)
+    return files.select(path.alias("path"), "config").where("path IS NOT NULL").distinct()
+
+
+def check_series_config(config: DataFrame, lines: DataFrame) -> DataFrame:
+    """Files that are configured but not archived ('missing', with the configurations naming them), and archived files
+    that no configuration names ('unnamed')."""
+    named = configured_paths(config).groupBy("path").agg(F.array_sort(F.collect_set("config")).alias("configs"))
+    archived = lines.select("path").distinct().withColumn("_archived", F.lit(True))
+    return named.join(archived, "path", "full").where("configs IS NULL OR _archived IS NULL").select(
+        "path", F.when(F.col("_archived").isNull(), "missing").otherwise("unnamed").alias("kind"),
+        F.coalesce("configs", F.array().cast("array<string>")).alias("configs"))
+
+
 def _fields(line: Column, comma: Column) -> Column:
     by_comma = F.transform(F.split(line, ",", -1), strip_blanks)
     by_blank = F.split(strip_blanks(line), r"[ \t]+", -1)

@@ -86,6 +86,11 @@ def latest_point(spark, base):
     return pt.latest_point(pts)
 
 
+def series_config_check(spark, base):
+    """Configured series files missing from the archive, and archived ones that no configuration names."""
+    return se.check_series_config(read_table(spark, base, "series_config"), read_table(spark, base, "series_lines"))
+
+
 def load_series_job(spark, base, out_root: str) -> dict:
     """All series files in one scan -> rejects and day-partitioned points, replacing the last load."""
     lines = read_table(spark, base, "series_lines")

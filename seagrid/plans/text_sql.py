@@ -247,4 +247,15 @@ LOGS_SQL = {
     "keep_last_n_runs": KEEP_LAST_N_RUNS_SQL,
 }
 
-ORACLE_SQL = {**SERIES_SQL, **LOGS_SQL}
+SERIES_CONFIG_CHECK_SQL = """
+WITH e AS (SELECT config, roi, directory, file_format, loc, unnest(product_formats) AS pf
+           FROM (SELECT *, unnest(subregions) AS loc FROM series_config)),
+named AS (SELECT replace(replace(replace(replace(file_format, '{directory}', directory),
+            '{prod}', replace(pf, '{roi_upper}', upper(roi))), '{timescale}', 'daily'), '{loc}', loc) AS path, config
+          FROM e WHERE loc IS NOT NULL AND pf IS NOT NULL)
+SELECT path, 'missing' AS kind, list_sort(list(DISTINCT config)) AS configs FROM named
+WHERE path NOT IN (SELECT path FROM series_lines) GROUP BY path
+UNION ALL
+SELECT DISTINCT path, 'unnamed', []::VARCHAR[] FROM series_lines WHERE path NOT IN (SELECT path FROM named)"""
+
+ORACLE_SQL = {**SERIES_SQL, **LOGS_SQL, "series_config_check": SERIES_CONFIG_CHECK_SQL}

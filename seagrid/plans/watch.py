@@ -118,6 +118,11 @@ def validate_files(spark, base):
     return integ.validate_files(*_t(spark, base, "file_catalog", "dir_listing", "file_metadata"))
 
 
+def watch_history(spark: SparkSession, base: str) -> DataFrame:
+    """How each file's status and processing counter changed over the catalog's versions."""
+    return cat.status_changes(read_table(spark, base, "catalog_versions"))
+
+
 def catalog_quality_report(spark, base):
     """Per (product, area name): files by validation outcome and bytes found on disk."""
     catalog, areas, listing, metadata = _t(spark, base, "file_catalog", "area_names", "dir_listing",

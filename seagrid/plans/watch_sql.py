@@ -259,7 +259,16 @@ WITH {_PLAN}
 SELECT dag_id, execution_date, {_RUN_ID.replace('x', 'execution_date')} AS run_id FROM planned
 """
 
+WATCH_HISTORY_SQL = """
+SELECT v.id, v.version, p.version AS prev_version, p.status_id AS old_status, v.status_id,
+  p.proc_counter AS old_counter, v.proc_counter, v.last_processed
+FROM (SELECT *, (SELECT max(o.version) FROM catalog_versions o WHERE o.id = c.id AND o.version < c.version) AS prev
+      FROM catalog_versions c) v
+LEFT JOIN catalog_versions p ON p.id = v.id AND p.version = v.prev
+WHERE p.id IS NULL OR p.status_id IS DISTINCT FROM v.status_id OR p.proc_counter IS DISTINCT FROM v.proc_counter"""
+
 ORACLE_SQL = {
+    "watch_history": WATCH_HISTORY_SQL,
     "top_k": TOP_K_SQL,
     "scan_catalog": SCAN_CATALOG_SQL,
     "order_group": ORDER_GROUP_SQL,

@@ -28,6 +28,20 @@ def read_points(spark: SparkSession, root: str, source: str) -> DataFrame | None
     return None if df is None else df.select("metric", "ts", "value")
 
 
+def write_store(loads: DataFrame, points: DataFrame, root: str) -> str:
+    """Write a load log and its points as the store's next version, committed as one folder."""
+    rows = loads.withColumn("kind", F.lit("load")).unionByName(
+        points.withColumn("kind", F.lit("point")), allowMissingColumns=True)
+    return write_next(rows, root, "version", ["kind"])
+
+
+def read_store(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame] | None:
+    """Load log and points of the store's latest version, or None before the first."""
+    df = read_latest(spark, root)
+    return None if df is None else (df.where("kind = 'load'").select("batch_id", "source", "finished_at"),
+                                    df.where("kind = 'point'").select("batch_id", "metric", "ts", "value"))
+
+
 def write_events(events: DataFrame, root: str, tag: str) -> str:
     """Write event records (one JSON text per row, column ``event``) as text for run ``tag``, once."""
     path = f"{root.rstrip('/')}/batch={tag}"

@@ -62,6 +62,21 @@ SCHEMAS = {
         T.StructField("scene_id", T.LongType()), T.StructField("lat", T.DoubleType()),
         T.StructField("lon", T.DoubleType()), T.StructField("chlor_a", T.FloatType()),
         T.StructField("l2_flags", T.LongType())]),
+    "series_config": T.StructType([
+        T.StructField("config", T.StringType()), T.StructField("roi", T.StringType()),
+        T.StructField("directory", T.StringType()), T.StructField("subregions", T.ArrayType(T.StringType())),
+        T.StructField("product_formats", T.ArrayType(T.StringType())),
+        T.StructField("file_format", T.StringType()), T.StructField("metric_format", T.StringType())]),
+    "catalog_versions": T.StructType([
+        T.StructField("version", T.LongType()), T.StructField("id", T.LongType()),
+        T.StructField("status_id", T.IntegerType()), T.StructField("proc_counter", T.LongType()),
+        T.StructField("last_processed", T.TimestampType())]),
+    "point_batches": T.StructType([
+        T.StructField("batch_id", T.LongType()), T.StructField("source", T.StringType()),
+        T.StructField("finished_at", T.TimestampType())]),
+    "stored_points": T.StructType([
+        T.StructField("batch_id", T.LongType()), T.StructField("metric", T.StringType()),
+        T.StructField("ts", T.TimestampType()), T.StructField("value", T.DoubleType())]),
 }
 
 

@@ -10,7 +10,8 @@ from collections import Counter
 import duckdb
 
 TABLES = ["file_catalog", "area_names", "watch_config", "dir_listing", "file_metadata", "dag_runs",
-          "series_lines", "buoy_lines", "task_logs", "rule_files", "scene_files", "pixels"]
+          "series_lines", "buoy_lines", "task_logs", "rule_files", "scene_files", "pixels",
+          "series_config", "catalog_versions", "point_batches", "stored_points"]
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
