@@ -31,7 +31,7 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts, lower=True, plain=True)
     long = words.end - words.start >= LENGTHS[0]
     text = words.text_of[long]
-    found = [prefixes(words, n)[long] for n in LENGTHS]
+    found = [hashes[long] for hashes in prefixes(words, LENGTHS)]
     return np.concatenate(found), np.tile(text, len(LENGTHS))
 
 
@@ -114,7 +114,7 @@ def score(documents: DataFrame, labels: DataFrame, training: Column) -> DataFram
         (F.col("toxic") >= SEEN) & (F.col("toxic") >= PURE * F.col("n"))).select("term").toArrow()
     insults = split_words(pa.array(INSULTS))
     lexicon = np.unique(np.concatenate([np.asarray(learned["term"], np.int64).view(np.uint64),
-                                        prefixes(insults, LENGTHS[-1])]))
+                                        *prefixes(insults, LENGTHS[-1:])]))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):

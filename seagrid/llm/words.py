@@ -112,14 +112,17 @@ def split_words(texts: pa.Array, lower: bool = False, plain: bool = False) -> Wo
     return Words(data, start, end, first, mix(value))
 
 
-def prefixes(words: Words, length: int) -> np.ndarray:
-    """Hash of the first `length` bytes of each word (of the whole word if it is shorter)."""
+def prefixes(words: Words, lengths: tuple[int, ...]) -> list[np.ndarray]:
+    """For each of the ascending `lengths`: hash of so many first bytes of each word (of all, if it is shorter)."""
     value = np.zeros(len(words.start), np.uint64)
-    for k, factor in enumerate(powers(BYTE_FACTOR, length)):
-        at = words.start + k
-        inside = at < words.end
-        value[inside] += _BYTE_CODES[words.data[at[inside]]] * factor
-    return mix(value ^ np.uint64(length))
+    longer = np.arange(len(value))  # words that have a byte at place k
+    found = []
+    for k, factor in enumerate(powers(BYTE_FACTOR, lengths[-1])):
+        longer = longer[words.start[longer] + k < words.end[longer]]
+        value[longer] += _BYTE_CODES[words.data[words.start[longer] + k]] * factor
+        if k + 1 in lengths:
+            found.append(mix(value ^ np.uint64(k + 1)))
+    return found
 
 
 def runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
