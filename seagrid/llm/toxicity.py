@@ -94,7 +94,7 @@ def score(documents: DataFrame, labels: DataFrame, training: Column) -> DataFram
     """
     labelled = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = labelled.where(training).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARN)
-    rows = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").checkpoint()
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").checkpoint()
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
