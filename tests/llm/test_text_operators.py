@@ -132,6 +132,16 @@ def test_reworded_benchmark_passages_are_found(spark, docs):
     assert got == {(50, 1), (51, 1)}
 
 
+def test_copies_of_all_items_of_a_large_benchmark_are_found(spark, docs):
+    r = random.Random(5)
+    items = [" ".join(f"w{int(r.paretovariate(0.3)) % 5000}" for _ in range(r.randrange(15, 60))) for _ in range(1000)]
+    filler = [" ".join(f"w{int(r.paretovariate(0.3)) % 5000}" for _ in range(40)) for _ in items]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    rows = [(i, f"{a} {b} {a}") for i, (a, b) in enumerate(zip(filler, items))]
+    got = decontaminate.find_leaks(docs(rows), benchmark).where("doc_id = item_id and common = 1").count()
+    assert got == 1000
+
+
 def test_toxicity_is_learnt_from_labels(spark, docs):
     rows = [(i, t + (" vilethings" if i % 3 == 0 else "")) for i, t in _texts()[:60]]  # a made-up insult
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in rows], "doc_id bigint, toxic int")
