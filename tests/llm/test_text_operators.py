@@ -142,6 +142,17 @@ def test_copies_of_all_items_of_a_large_benchmark_are_found(spark, docs):
     assert got == 1000
 
 
+def test_copies_of_long_items_are_found(spark, docs):
+    r = random.Random(6)
+    items = [" ".join(f"w{int(r.paretovariate(0.3)) % 5000}" for _ in range(n)) for n in [70, 200, 300, 2000] * 5]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    # The other documents hold only the first half of an item each, which is no copy of it.
+    rows = [(i, "some words before " + t) for i, t in enumerate(items)] + [
+        (100 + i, t[:len(t) // 2]) for i, t in enumerate(items)]
+    found = decontaminate.find_leaks(docs(rows), benchmark).select("doc_id", "item_id", "common").collect()
+    assert {tuple(x) for x in found} == {(i, i, 1.0) for i in range(20)}
+
+
 def test_toxicity_is_learnt_from_labels(spark, docs):
     rows = [(i, t + (" vilethings" if i % 3 == 0 else "")) for i, t in _texts()[:60]]  # a made-up insult
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in rows], "doc_id bigint, toxic int")
