@@ -1,17 +1,20 @@
 """Extracting the main text of web pages.
 
 Pages of one host share a template. Their trees of block elements are aligned by simple tree matching (the largest set
-of pairs that keeps parents and order); nodes whose text is the same on all pages belong to the template, the others are
-slots. Menus, headers, footers, sidebars, notices, adverts, forms and comments vary too, but give themselves away by
-element, role or class. What an `article` or `main` element holds is content in any case.
+of pairs that keeps parents and order) with one page of the host, the same for all; nodes whose text is the same on nearly
+all pages belong to the template, the others are slots. Menus, headers, footers, sidebars, notices, adverts, forms and
+comments vary too, but give themselves away by element, role or class. Where a page has an `article` or `main` element,
+only that holds content.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -33,7 +36,9 @@ MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|si
                    r"consent|notice|alert|popup|modal|newsletter|subscribe|comments?|replies|disqus|share|social|related|"
                    r"footer|header|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-PAGES = 5  # different pages that must agree before a text counts as template
+PAGES = 5     # different pages that must agree before a text counts as template
+SAME = 0.9    # share of a slot's texts that must be the same one
+HOSTS = 20_000  # tables of up to so many hosts are sent to all tasks; larger ones are joined by shuffling
 
 
 @dataclass
@@ -128,47 +133,106 @@ def slots(node: Node, own: tuple, model: tuple, path: tuple = ()) -> Iterator[tu
             yield from slots(child, now, model[1][partner[number]], (*path, partner[number]))
 
 
-def template(pages: list[Node]) -> set[int]:
-    """Ids of the nodes whose text is the same on all of at least PAGES different pages of a host."""
-    model = shape(pages[0])
-    found: dict[tuple, dict[str, list[Node]]] = {}
-    for page in pages:
-        for path, node in slots(page, shape(page), model):
-            found.setdefault(path, {}).setdefault("\n".join(node.texts), []).append(node)
-    return {id(n) for texts in found.values() if len(texts) == 1 for same in texts.values()
-            if len(same) >= PAGES for n in same}
+def places(root: Node, model: bytes | None) -> dict[int, str]:
+    """For each node that is aligned with the host's model: its id, and its place in the model with a hash of its text."""
+    if model is None:
+        return {}
+    try:
+        aligned = list(slots(root, shape(root), _load(model)))
+    except RecursionError:  # nested too deeply to be compared
+        return {}
+    return {id(n): ".".join(map(str, path)) + " " + _digest("\n".join(n.texts))
+            for path, n in aligned if n.texts and not n.aside}
+
+
+@lru_cache(maxsize=1000)
+def _load(model: bytes) -> tuple:
+    return pickle.loads(model)
+
+
+def _digest(text: str) -> str:
+    return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
 
 
 def main_text(blocks: list[tuple[Node, str]], fixed: set[int]) -> str:
     """Content blocks of a page, joined by newlines."""
-    kept = [(n, t) for n, t in blocks if not n.aside and (n.article or id(n) not in fixed)]
+    kept = [(n, t) for n, t in blocks if not n.aside]
     inside = [(n, t) for n, t in kept if n.article]
-    return "\n".join(t for _, t in inside or kept)
+    return "\n".join(t for n, t in inside or kept if id(n) not in fixed)
+
+
+def _sent(found: DataFrame) -> DataFrame:
+    """A table with one row for each host, worked out and sent to all tasks if it is small."""
+    rows = found.limit(HOSTS + 1).toArrow()
+    return found if rows.num_rows > HOSTS else F.broadcast(found.sparkSession.createDataFrame(rows, found.schema))
+
+
+def models(pages: DataFrame) -> DataFrame:
+    """Shape of one page of each host (host, model): the one whose text has the smallest hash."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for page in batch.column("html").to_pylist():
+                try:
+                    found.append(pickle.dumps(shape(parse(page)[0])))
+                except RecursionError:
+                    found.append(None)
+            yield pa.RecordBatch.from_pydict({"host": batch.column("host"), "model": pa.array(found, pa.binary())})
+
+    hashed = pages.where("html is not null").select("host", "html", F.xxhash64("html").alias("hash"))
+    first = hashed.groupBy("host").agg(F.min("hash").alias("hash"), F.count("*").alias("n")).where(F.col("n") >= PAGES)
+    chosen = hashed.join(_sent(first.select("host", "hash")), ["host", "hash"]).select("host", "html")
+    return chosen.mapInArrow(run, "host string, model binary").groupBy("host").agg(F.min("model").alias("model"))
+
+
+def templates(pages: DataFrame) -> DataFrame:
+    """Places and texts of each host's template (host, fixed), from all its pages (host, html, model).
+
+    Copies of a page count once.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, found = [], []
+            for page, model in zip(batch.column("html").to_pylist(), batch.column("model").to_pylist()):
+                root, blocks = parse(page)
+                keys.append(_digest("\n".join(t for _, t in blocks)))
+                found.append(sorted(set(places(root, model).values())))
+            yield pa.RecordBatch.from_pydict({"host": batch.column("host"), "page": pa.array(keys, pa.string()),
+                                              "found": pa.array(found, pa.list_(pa.string()))})
+
+    texts = pages.where("html is not null and model is not null").select("host", "html", "model").mapInArrow(
+        run, "host string, page string, found array<string>").dropDuplicates(["host", "page"])
+    counts = texts.select("host", F.explode("found").alias("text")).groupBy("host", "text").agg(F.count("*").alias("n"))
+    best = counts.groupBy("host", F.substring_index("text", " ", 1).alias("place")).agg(
+        F.sum("n").alias("total"), F.max(F.struct("n", "text")).alias("most"))
+    return best.where((F.col("most.n") >= PAGES) & (F.col("most.n") >= SAME * F.col("total"))).groupBy("host").agg(
+        F.collect_list("most.text").alias("fixed"))
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """Main text of every page (page_id, url, html): page_id, url, text and n_chars. Null html gives an empty text.
 
-    A template is learnt from the pages of a host that a task reads together; copies of a page count once.
+    A host's template is learnt from all its pages.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a in range(0, batch.num_rows, 500):
-                part = batch.slice(a, 500)
-                parsed = [parse(x or "") for x in part.column("html").to_pylist()]
-                hosts: dict[str, dict[int, Node]] = {}
-                for host, (root, blocks) in zip(part.column("host").to_pylist(), parsed):
-                    if not any(n.article for n, _ in blocks):
-                        hosts.setdefault(host, {})[hash(tuple(t for _, t in blocks))] = root
-                fixed = set().union(*(template(list(h.values())) for h in hosts.values() if len(h) >= PAGES))
-                texts = [main_text(blocks, fixed) for _, blocks in parsed]
-                yield pa.RecordBatch.from_pydict({
-                    "page_id": part.column("page_id"), "url": part.column("url"), "text": pa.array(texts, pa.string()),
-                    "n_chars": pa.array(map(len, texts), pa.int64())})
+            texts = []
+            for page, model, fixed in zip(*(batch.column(c).to_pylist() for c in ("html", "model", "fixed"))):
+                root, blocks = parse(page or "")
+                known = set(fixed or ())
+                texts.append(main_text(blocks, {n for n, place in places(root, model).items() if place in known}
+                                       if known else set()))
+            yield pa.RecordBatch.from_pydict({
+                "page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string()),
+                "n_chars": pa.array(map(len, texts), pa.int64())})
 
     host = F.coalesce(F.regexp_extract("url", r"^\w+://([^/:?#]*)", 1), F.lit("")).alias("host")
-    return pages.select("page_id", "url", "html", host).mapInArrow(
+    hosted = pages.select("page_id", "url", "html", host)
+    known = hosted.join(_sent(models(hosted)), "host", "left")
+    return known.join(_sent(templates(known)), "host", "left").select("page_id", "url", "html", "model", "fixed").mapInArrow(
         run, "page_id bigint, url string, text string, n_chars bigint")
 
 

@@ -191,3 +191,13 @@ def test_main_text(spark):
     table = spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(1)
     got = {r["page_id"]: r["text"] for r in articles.extract(table).collect()}
     assert got[3] == "Text 3 & more here\nend" and got[90] == "A\nb c" and got[91] == "" and got[92] == "a < b"
+
+
+def test_templates_are_learnt_from_all_pages_of_a_host(spark):
+    plain = "<body><div><p>Same words</div>{1}<div><h2>Title {0}</h2><p>Text {0}</div></body>"
+    story = "<body><article><div>Read on paper</div><h1>Title {0}</h1><p>Text {0}</article></body>"
+    rows = [(i, f"http://h{i % 20}.x/{i}", (plain if i % 20 < 10 else story).format(i, "<ul><li>x</ul>" * (i % 3 == 0)))
+            for i in range(400)]
+    table = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(40, "page_id")
+    got = {r["page_id"]: r["text"] for r in articles.extract(table).collect()}
+    assert {i: t.removeprefix("x\n") for i, t in got.items()} == {i: f"Title {i}\nText {i}" for i in range(400)}
