@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 from seagrid.llm.packed import bucket_count, text_size
 from seagrid.llm.tables import read
 
-PIECE = re.compile(r".{8,64}?[aeiou.,;:!?|]?(?:\s+|$)|.+?$|.{1,64}", re.S)
+# Where no white space comes for long, a piece ends after one of these: common in digits, hexadecimal, Base64 and Latin
+# text, and about every 16th character of other scripts.
+ENDS = "0AaQq" + "".join(chr(c) for c in range(0xA1, 0xD800) if c * 0x9E3779B1 >> 16 & 15 == 0)
+PIECE = re.compile(rf".{{8,64}}?[aeiou.,;:!?|]?(?:\s+|$)|.{{1,7}}$|.{{8,63}}?[{ENDS}]|.{{1,64}}", re.S)
 SECTION = 8  # paragraphs in a section, on average, where no blank line ends it
 
 

@@ -111,6 +111,17 @@ def test_fingerprints(docs):
     assert got[7]["near_edited"] > 0.5 > got[7]["near_next"]
 
 
+def test_edits_are_located_in_texts_without_spaces():
+    r = random.Random(7)
+    for signs in (range(0x4E00, 0x5600), range(0x3041, 0x3090), b"0123456789abcdef"):
+        text = "".join(chr(r.choice(signs)) for _ in range(1200))
+        pieces = fingerprints.PIECE.findall(text)
+        assert "".join(pieces) == text and max(map(len, pieces)) <= 65
+        tree = fingerprints.build(text)
+        assert fingerprints.likeness(tree, fingerprints.build(text[:800] + text[:400])) > 0.5
+        assert fingerprints.likeness(tree, fingerprints.build(text[:100] + "-" + text[100:])) > 0.8
+
+
 def test_languages_are_told_apart(spark, docs):
     r = random.Random(2)
     made = {"aa": ["kala", "tora", "mina"], "bb": ["zwix", "brux", "quex"]}
