@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seagrid.functions.ranks import group_row_numbers
+from seagrid.sinks.store import committed_attempt, committed_children, mark
 
 
 def next_id(catalog: DataFrame) -> int:
@@ -14,6 +15,20 @@ def next_id(catalog: DataFrame) -> int:
     return int(top or 0) + 1
 
 
+def reserve_ids(spark: SparkSession, root: str, first: int, n: int) -> int:
+    """First of ``n`` ids, at least ``first``, that no other job gets: reservations are numbered markers below ``root``.
+
+    Two jobs that want the same number cannot both create its marker; the later one starts behind the other's ids. The
+    ids of a job that stops before it commits stay unused."""
+    while True:
+        taken = committed_children(spark, root, "range")
+        last = f"{root.rstrip('/')}/range={taken[-1]}" if taken else None
+        start = max(first, int(committed_attempt(spark, last))) if last else first
+        number = int(taken[-1]) + 1 if taken else 1
+        if mark(spark, f"{root.rstrip('/')}/range={number:09d}", str(start + n)):
+            return start
+
+
 def assign_ids(df: DataFrame, order_col: str, start: int, id_col: str = "id") -> DataFrame:
     """Number rows start, start+1, ... in ``order_col`` order without gathering them in one task.
 

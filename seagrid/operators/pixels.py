@@ -211,11 +211,29 @@ def l3_coverage(cells: DataFrame, regions=REGIONS) -> DataFrame:
                       (F.col("n_valid") / g).cast("double").alias("coverage"))
 
 
+def daily_values(cells: DataFrame) -> DataFrame:
+    """Mean chlorophyll over the valid cells of each region and date (NaN without any), with the numbers of cells."""
+    return cells.groupBy("region", "date").agg(
+        F.coalesce(F.avg(F.when(F.col("valid"), F.col("chl"))), F.lit(float("nan"))).alias("value"),
+        F.count("*").alias("n_cells"), F.sum(F.col("valid").cast("long")).alias("n_valid"))
+
+
 def region_daily_means(cells: DataFrame) -> DataFrame:
     """Daily regional mean chlorophyll over valid cells as metric points."""
-    agg = cells.groupBy("region", "date").agg(
-        F.avg(F.when(F.col("valid"), F.col("chl"))).alias("_m"), F.count("*").alias("n_cells"),
-        F.sum(F.col("valid").cast("long")).alias("n_valid"))
-    return agg.select(F.concat(F.lit("regions."), F.lower("region"), F.lit(".l3.chlor_a")).alias("metric"),
-                      F.col("date").cast("timestamp").alias("ts"),
-                      F.coalesce(F.col("_m"), F.lit(float("nan"))).alias("value"), "n_cells", "n_valid")
+    return daily_values(cells).select(
+        F.concat(F.lit("regions."), F.lower("region"), F.lit(".l3.chlor_a")).alias("metric"),
+        F.col("date").cast("timestamp").alias("ts"), "value", "n_cells", "n_valid")
+
+
+def region_series(daily: DataFrame) -> DataFrame:
+    """Daily values with the climatology of their calendar month and the anomaly: region, date, mean, climatology, anomaly.
+
+    The climatology is the mean over all days of that month in any year, each day weighing the same, cloudy ones left
+    out. Where there is nothing to compare with, values are NaN, never null."""
+    nan = F.lit(float("nan"))
+    month = F.month("date").alias("_month")
+    usual = daily.where(~F.isnan("value")).groupBy("region", month).agg(F.avg("value").alias("climatology"))
+    rows = daily.select("region", "date", month, F.col("value").alias("mean")).join(usual, ["region", "_month"], "left")
+    climatology = F.coalesce("climatology", nan)
+    return rows.select("region", "date", "mean", climatology.alias("climatology"),
+                       (F.col("mean") - climatology).alias("anomaly"))

@@ -27,6 +27,14 @@ def watch_selection(catalog: DataFrame, areas: DataFrame, watches: DataFrame,
     return selection_of(validated(catalog, listing, metadata), areas, watches)
 
 
+def with_downloads(listing: DataFrame, files: DataFrame) -> DataFrame:
+    """The storage listing with downloaded catalog files (filepath, n_bytes), which replace older entries of their paths.
+
+    Downloads are registered as they arrive, mostly before the next listing is taken."""
+    files = files.select(F.col("filepath").alias("path"), F.col("n_bytes").try_cast("bigint").alias("length"))
+    return listing.join(files.select("path"), "path", "left_anti").unionByName(files, allowMissingColumns=True)
+
+
 def selection_of(checked: DataFrame, areas: DataFrame, watches: DataFrame) -> DataFrame:
     """``watch_selection`` from already validated catalog rows (as ``validated`` returns them)."""
     v = checked.select("id", "product_id", "area_id", "date_time", "status_id", "new_status")

@@ -64,6 +64,22 @@ def region_daily_means(spark, base):
     return px.region_daily_means(_all_cells(spark, base))
 
 
+def build_region_series(spark, base):
+    """Each region's daily chlorophyll with the climatology of its calendar month and the anomaly."""
+    return px.region_series(px.daily_values(_all_cells(spark, base)))
+
+
+def build_region_series_job(spark, base, out_root: str, tag: str) -> str:
+    """Write the regional series as text files in the form of the station series, one per region; returns their folder.
+
+    The files have a header and the columns time (unix seconds), mean, climatology and anomaly, by time."""
+    path = f"{out_root}/region_series/batch={tag}"
+    rows = build_region_series(spark, base).select(
+        "region", F.unix_timestamp(F.col("date").cast("timestamp")).alias("time"), "mean", "climatology", "anomaly")
+    write_once(rows.repartition("region").sortWithinPartitions("region", "time"), path, ["region"], "csv", header="true")
+    return committed_path(spark, path)
+
+
 def make_l3_job(spark, base, out_root: str, tag: str) -> dict:
     """Daily L3 maps: skip existing, write cells by region and date, register new maps.
 

@@ -15,9 +15,10 @@ from seagrid.operators import catalog as cat
 from seagrid.operators import integrity as integ
 from seagrid.operators import triggers as trig
 from seagrid.sinks.catalog import write_trigger_runs
-from seagrid.sinks.store import read_committed, read_latest, read_once, write_once
+from seagrid.sinks.store import committed_children, read_committed, read_latest, read_once, read_part, write_once
 from seagrid.functions.columns import retired_path as retired_path_of
 from seagrid.operators.points import event_json as event_json_of
+from seagrid.operators.scenes import SCENE_PROVENANCE
 from seagrid.sources.tables import CATALOG_COLUMNS, SCHEMAS, read_table, scan_catalog as scan_catalog_of
 
 JOB_TIME = datetime(2026, 1, 2, 0, 0, 0)
@@ -203,19 +204,23 @@ def update_catalog(spark, base, job_time: datetime = JOB_TIME):
     return trig.update_catalog(catalog, watches, listing, metadata, job_time)
 
 
-def _tag(job_time: datetime) -> str:
+def job_tag(job_time: datetime) -> str:
     return job_time.strftime("%Y%m%dT%H%M%S")
 
 
 def current_catalog(spark: SparkSession, base: str, out_root: str) -> DataFrame:
-    """Latest committed catalog version written by run_watch_job, else the archive table, with the
-    files registered since by ingest and mapping jobs.
+    """Latest committed catalog version of the watch jobs, else the archive table, with the files registered since.
 
     Versions are partitioned by product_id, so a watch's product filter prunes whole folders."""
-    latest = read_latest(spark, f"{out_root}/catalog")
-    if latest is None:
+    versions = committed_children(spark, f"{out_root}/catalog", "version")
+    arrivals = committed_children(spark, f"{out_root}/arrivals", "batch")
+    if not versions and not arrivals:
         catalog = read_table(spark, base, "file_catalog")
     else:
+        if versions[-1:] > arrivals[-1:]:
+            latest = read_latest(spark, f"{out_root}/catalog")
+        else:
+            latest = read_part(spark, f"{out_root}/arrivals/batch={arrivals[-1]}", "catalog")
         catalog = latest.select([latest[f.name].cast(f.dataType).alias(f.name)
                                  for f in SCHEMAS["file_catalog"].fields])
     appended = read_committed(spark, f"{out_root}/catalog_appends", "batch", SCHEMAS["file_catalog"])
@@ -224,6 +229,17 @@ def current_catalog(spark: SparkSession, base: str, out_root: str) -> DataFrame:
     return catalog.unionByName(appended.select(*catalog.columns).join(catalog.select("id"), "id", "left_anti"))
 
 
+def run_log(spark: SparkSession, base: str, out_root: str, exclude: tuple = ()) -> DataFrame:
+    """The archive's run log plus the runs that committed watch jobs have planned, except those of excluded tags."""
+    runs = read_table(spark, base, "dag_runs")
+    planned = read_committed(spark, f"{out_root}/runs", "batch", SCHEMAS["dag_runs"], exclude=exclude)
+    if planned is not None:
+        runs = runs.unionByName(planned.select(*runs.columns))
+    for tag in committed_children(spark, f"{out_root}/arrivals", "batch"):
+        runs = runs.unionByName(read_part(spark, f"{out_root}/arrivals/batch={tag}", "runs", SCHEMAS["dag_runs"]))
+    return runs
+
+
 def run_watch_job(spark: SparkSession, base: str, out_root: str, job_time: datetime = JOB_TIME) -> dict:
     """Scheduled watch over the whole backlog, with write-back.
 
@@ -233,13 +249,14 @@ def run_watch_job(spark: SparkSession, base: str, out_root: str, job_time: datet
     is the archive's run log plus committed batches of earlier job times, so a rerun with the
     same time re-derives the same plan and a later job never plans a run twice.
     """
-    tag = _tag(job_time)
+    tag = job_tag(job_time)
     catalog = current_catalog(spark, base, out_root)
-    areas, watches, listing, metadata, runs = _t(spark, base, "area_names", "watch_config", "dir_listing",
-                                                 "file_metadata", "dag_runs")
-    earlier = read_committed(spark, f"{out_root}/runs", "batch", SCHEMAS["dag_runs"], exclude=(tag,))
-    if earlier is not None:
-        runs = runs.unionByName(earlier.select(*runs.columns))
+    areas, watches, listing, metadata = _t(spark, base, "area_names", "watch_config", "dir_listing", "file_metadata")
+    runs = run_log(spark, base, out_root, exclude=(tag,))
+    downloads = catalog.where(F.col("provenance") == SCENE_PROVENANCE).join(
+        listing, F.col("filepath") == F.col("path"), "left_anti").join(
+        read_table(spark, base, "file_catalog").select("id"), "id", "left_anti")
+    listing = trig.with_downloads(listing, downloads)
     # Validate the catalog once; the selection and the new catalog version both read the result.
     checked_path = f"{out_root}/validated/batch={tag}"
     write_once(integ.validated(catalog, listing, metadata).select(*CATALOG_COLUMNS, "new_status"), checked_path)

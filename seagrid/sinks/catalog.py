@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seagrid.functions.ids import assign_ids, next_id
+from seagrid.functions.ids import assign_ids, next_id, reserve_ids
 from seagrid.sinks.store import committed, read_committed, write_once
 from seagrid.sources.tables import CATALOG_COLUMNS, CATALOG_SCHEMA
 
@@ -34,12 +34,13 @@ def to_catalog_rows(df: DataFrame) -> DataFrame:
 def append_catalog(spark: SparkSession, rows: DataFrame, catalog: DataFrame, root: str, batch: str,
                    order_col: str = "filepath") -> bool:
     """Append ``rows`` (with a filepath, without ids) as batch ``batch`` (see ``batch_name``) with
-    fresh ids above all ids of ``catalog``. A committed batch is never written twice."""
+    fresh ids above all ids of ``catalog`` and of other jobs. A committed batch is never written twice."""
     path = f"{root.rstrip('/')}/batch={batch}"
     if committed(spark, path):
         return False
-    start = next_id(catalog)
-    with_ids = assign_ids(rows.drop("id") if "id" in rows.columns else rows, order_col, start)
+    with_ids = assign_ids(rows.drop("id") if "id" in rows.columns else rows, order_col, 1).checkpoint()
+    start = reserve_ids(spark, f"{root.rstrip('/')}/reserved_ids", next_id(catalog), with_ids.count())
+    with_ids = with_ids.withColumn("id", F.col("id") + (start - 1))
     return write_once(to_catalog_rows(with_ids), path)
 
 

@@ -75,19 +75,44 @@ def mark(spark: SparkSession, path: str, attempt: str) -> bool:
     return True
 
 
-def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> bool:
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet",
+               **options: str) -> bool:
     """Write ``df`` under ``path`` unless a committed copy is already there. Returns True if written."""
     spark = df.sparkSession
     if committed(spark, path):
         return False
     attempt = f"{ATTEMPT}={uuid.uuid4().hex}"
-    w = df.write.mode("errorifexists").format(fmt)
+    w = df.write.mode("errorifexists").format(fmt).options(**options)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(f"{path.rstrip('/')}/{attempt}")
     return mark(spark, path, attempt)
 
 
+def write_together(tables: dict[str, DataFrame], path: str, partition_by: dict[str, list[str]] | None = None) -> bool:
+    """Write several tables under ``path`` with one commit: readers see all of them or none.
+
+    A table that needs another one's rows can be made from ``read_once`` of an earlier step; nothing here is visible
+    before the end."""
+    spark = next(iter(tables.values())).sparkSession
+    if committed(spark, path):
+        return False
+    attempt = f"{ATTEMPT}={uuid.uuid4().hex}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").partitionBy(*(partition_by or {}).get(name, [])).parquet(
+            f"{path.rstrip('/')}/{attempt}/{name}")
+    return mark(spark, path, attempt)
+
+
+def read_part(spark: SparkSession, path: str, name: str, schema=None) -> DataFrame:
+    """One of the tables that ``write_together`` committed under ``path``."""
+    data = committed_path(spark, path)
+    if data is None:
+        raise FileNotFoundError(f"nothing committed under {path}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{data}/{name}")
+
+
 def read_once(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """The committed data of a folder written by ``write_once``."""
     data = committed_path(spark, path)
