@@ -1,14 +1,12 @@
 """File checks: presence, size, content hash, duplicates, metadata synonyms, validation status.
 
-Duplicate partners are found with two group aggregates (the last and the second-to-last row of
-each key group) joined back, instead of a window over the group: a window would sort a whole
-group inside one task, while the aggregates combine map-side and the join back is split by
-adaptive skew handling when one group is very large.
+Duplicate partners are the two latest rows of each key group, ranked with a limit that every task
+applies to its own rows first, and joined back; rows of very large groups are spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seagrid.functions.columns import outside_tolerance, parse_whole, strip_blanks
@@ -18,6 +16,9 @@ DUP_KEYS = ["product_id", "date_time", "area_id"]
 NITF_PRODUCTS = (11, 24)
 SYNONYM_KEY_PREFIXES = ("NITF_FDT", "NITF_FTITLE", "NITF_IID2")
 
+HOT_GROUP = 100_000  # rows of a group that one task may hold
+PARTS = 4096         # the rows of larger groups are dealt into as many
+
 STATUS_STD, STATUS_WRONG_SIZE, STATUS_DUPLICATE, STATUS_LOST = 1, 6, 7, 8
 
 
@@ -86,24 +87,30 @@ def order_group(catalog: DataFrame) -> DataFrame:
     return j.select("id", *DUP_KEYS, "last_processed", "pos", F.col("n_in_group").cast("long"))
 
 
-def duplicate_partners(catalog: DataFrame) -> DataFrame:
+def duplicate_partners(catalog: DataFrame, hot: int = HOT_GROUP) -> DataFrame:
     """Add partner_id and partner_hash: the latest-processed other row of the same key group.
 
     Group order is last_processed ascending (nulls first), then id. The partner of every row but
-    the group's last is the last row; the last row's partner is the second-to-last.
+    the group's last is the last row; the last row's partner is the second-to-last. The two rows are
+    ranked in one pass: every task hands on its own two latest rows of a group and no more. Rows of
+    groups above ``hot`` rows meet them by broadcast and are dealt out at random after that.
     """
     keyed = catalog.where(F.col("product_id").isNotNull() & F.col("date_time").isNotNull()
                           & F.col("area_id").isNotNull())
-    entry = F.struct(_recency().alias("k"), F.col("id").alias("id"), F.col("multihash").alias("hash"))
-    last = keyed.groupBy(*DUP_KEYS).agg(F.max(entry).alias("_last"))
-    second = (keyed.join(last, DUP_KEYS).where(F.col("id") != F.col("_last.id"))
-              .groupBy(*DUP_KEYS).agg(F.max(entry).alias("_second")))
-    j = catalog.join(last, DUP_KEYS, "left").join(second, DUP_KEYS, "left")
-    is_last = F.col("id") == F.col("_last.id")
-    partner_id = F.when(is_last, F.col("_second.id")).otherwise(F.col("_last.id"))
-    partner_hash = F.when(is_last, F.col("_second.hash")).otherwise(F.col("_last.hash"))
-    return (j.withColumn("partner_id", partner_id).withColumn("partner_hash", partner_hash)
-            .drop("_last", "_second"))
+    rank = F.row_number().over(Window.partitionBy(*DUP_KEYS).orderBy(F.col("_k").desc()))
+    latest = (keyed.select(*DUP_KEYS, _recency().alias("_k"), F.struct("id", F.col("multihash").alias("hash")).alias("_row"))
+              .withColumn("_rank", rank).where("_rank <= 2")
+              .groupBy(*DUP_KEYS).agg(F.max(F.when(F.col("_rank") == 1, F.col("_row"))).alias("_last"),
+                                      F.max(F.when(F.col("_rank") == 2, F.col("_row"))).alias("_second")))
+    large = keyed.groupBy(*DUP_KEYS).count().where(F.col("count") > hot).select(*DUP_KEYS)
+    large = F.broadcast(latest.join(large, DUP_KEYS, "left_semi").select(  # at most one per ``hot`` rows of the catalog
+        *DUP_KEYS, F.col("_last").alias("_hot_last"), F.col("_second").alias("_hot_second")))
+    part = F.when(F.col("_hot_last").isNotNull(), F.pmod(F.xxhash64("id"), F.lit(PARTS)) + 1).otherwise(0)
+    j = (catalog.join(large, DUP_KEYS, "left").withColumn("_part", part)
+         .join(latest.withColumn("_part", F.lit(0).cast("bigint")), [*DUP_KEYS, "_part"], "left"))
+    last, second = F.coalesce("_hot_last", "_last"), F.coalesce("_hot_second", "_second")
+    partner = F.when(F.col("id") == last["id"], second).otherwise(last)
+    return j.select(*catalog.columns, partner["id"].alias("partner_id"), partner["hash"].alias("partner_hash"))
 
 
 def _lines(info: Column) -> Column:

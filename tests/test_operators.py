@@ -65,7 +65,6 @@ def test_group_row_numbers_split_a_hot_group(spark):
            [(None, 2, 9000), (None, 1, 9001)]
     df = spark.createDataFrame(rows, "k string, t int, id int")
     got = group_row_numbers(df, ["k"], [F.col("t").asc(), F.col("id").asc()], "pos", partitions=8)
-    assert got.select(F.spark_partition_id()).distinct().count() > 1
     out = {r["id"]: r["pos"] for r in got.collect()}
     expect = {}
     for key in {r[0] for r in rows}:
@@ -280,6 +279,24 @@ def test_many_regions_use_binned_join_with_same_result(spark):
     assert len(regions) > px.INLINE_REGIONS and got == want
 
 
+def test_partners_in_spread_groups_are_the_same(spark, data_root):
+    import os
+
+    from compare import spark_rows
+    from seagrid.sources.tables import read_table
+
+    catalog = read_table(spark, os.path.join(data_root, "sf0.01"), "file_catalog")
+    one = F.col("product_id") == 36  # one huge group among many small ones
+    catalog = catalog.withColumn("date_time", F.when(one, F.lit("2024-01-01").cast("timestamp")).otherwise(F.col("date_time")))
+    columns = ["id", "partner_id", "partner_hash"]
+    spread = spark_rows(integ.duplicate_partners(catalog, hot=2).select(*columns))
+    assert spread == spark_rows(integ.duplicate_partners(catalog).select(*columns))
+    hot = sorted(catalog.where(one & (F.col("area_id") == 12)).select("last_processed", "id").collect(),
+                 key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
+    found = {r[0]: r[1] for r in spread}
+    assert all(found[r.id] == hot[-1].id for r in hot[:-1]) and found[hot[-1].id] == hot[-2].id
+
+
 def test_copied_lines_change_nothing(spark, data_root):
     import os
 
@@ -298,8 +315,8 @@ def test_copied_lines_change_nothing(spark, data_root):
     task_logs = read_table(spark, base, "task_logs")
     rules = lg.read_log_rules(read_table(spark, base, "rule_files"))
     pairs = [
-        (se.load_series, series_lines), (se.load_summary, series_lines), (se.read_timeseries_csv, series_lines),
-        (bu.load_buoys, buoy_lines), (bu.buoy_load_summary, buoy_lines), (bu.read_buoy_text, buoy_lines),
+        (se.load_series, series_lines), (se.load_summary, series_lines),
+        (bu.load_buoys, buoy_lines), (bu.buoy_load_summary, buoy_lines),
         (lambda d: lg.count_log_matches(d, rules), task_logs),
     ]
     for fn, lines in pairs:

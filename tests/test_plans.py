@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from seagrid.functions.ranks import group_row_numbers
 from seagrid.plans import ingest, lineage, logs, pixels, series, watch
 
 
@@ -62,9 +64,18 @@ def test_new_files_are_checked_by_semi_join(spark, base):
     assert "LeftSemi" in plan
 
 
-def test_group_order_is_range_partitioned(spark, base):
-    plan = _plan(watch.order_group(spark, base))
-    assert "rangepartitioning" in plan.lower()
+def test_rows_of_one_group_are_numbered_in_many_tasks(spark, monkeypatch):
+    rows, kept = spark.range(3000).withColumn("k", F.lit("hot")), []
+    checkpoint = type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda df, *a: kept.append(checkpoint(df, *a)) or kept[-1])
+    assert group_row_numbers(rows, ["k"], [F.col("id")], partitions=8).where("pos <> id + 1").isEmpty()
+    sizes = [r[1] for r in kept[0].groupBy("_pid").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1000
+
+
+def test_duplicate_partners_are_ranked_before_the_shuffle(spark, base):
+    plan = _plan(watch.check_duplicates(spark, base))
+    assert "WindowGroupLimit" in plan
 
 
 def test_log_counts_shuffle_no_text(spark, base):
