@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from seagrid.operators import footprints as fp
 from seagrid.operators import pixels as px
 from seagrid.sinks.catalog import append_catalog, batch_name, catalog_with_appends
 from seagrid.sinks.store import committed_path, read_committed, read_once, write_once
@@ -37,6 +38,11 @@ def clip_to_region(spark, base):
     return px.clip_to_region(_pixels(spark, base))
 
 
+def scene_footprints(spark, base):
+    """Which scenes cover the search area and the map regions, and how much of each."""
+    return fp.coverage(fp.footprints(_pixels(spark, base)))
+
+
 def mosaic_grid(spark, base):
     return px.mosaic_grid(_region_pixels(spark, base), read_table(spark, base, "file_catalog"))
 
