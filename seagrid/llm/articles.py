@@ -3,14 +3,16 @@
 Pages of one host share a template. Their trees of block elements are aligned by simple tree matching (the largest set
 of pairs that keeps parents and order) with one page of the host, the same for all; nodes whose text is the same on nearly
 all pages belong to the template, the others are slots. Menus, headers, footers, sidebars, notices, adverts, forms and
-comments vary too, but give themselves away by element, role or class. Where a page has an `article` or `main` element,
-only that holds content.
+comments vary too, but give themselves away by element, role or class; inside an `article` or `main` element only by a
+whole class name. Where a page has such an element, only that holds content.
 """
 
 from __future__ import annotations
 
+import os
 import pickle
 import re
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -22,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seagrid.llm.tables import read
+from seagrid.session import checkpoint_root
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
@@ -32,13 +35,13 @@ BLOCKS = frozenset("html body div section article main p h1 h2 h3 h4 h5 h6 ul ol
 ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
             "th": {"td", "th", "tr"}}
 OTHER = frozenset("nav footer aside form menu dialog button head".split())
-MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav\w*|breadcrumbs?|cookies?|"
-                   r"consent|notice|alert|popup|modal|newsletter|subscribe|comments?|replies|disqus|share|social|related|"
-                   r"footer|header|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+MARK = (r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav\w*|breadcrumbs?|cookies?|consent|notice|alert|popup|"
+        r"modal|newsletter|subscribe|comments?|replies|disqus|share|social|related|footer|header|complementary|contentinfo|search)")
+MARKS = re.compile(rf"(?:^|[\s_-]){MARK}(?:$|[\s_-])", re.I)    # a part of a name tells, outside articles
+WHOLE_MARKS = re.compile(rf"(?:^|\s){MARK}(?:$|\s)", re.I)  # inside, "share" tells, but "share-price" may be content
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 PAGES = 5     # different pages that must agree before a text counts as template
 SAME = 0.9    # share of a slot's texts that must be the same one
-HOSTS = 20_000  # tables of up to so many hosts are sent to all tasks; larger ones are joined by shuffling
 
 
 @dataclass
@@ -79,7 +82,7 @@ def parse(page: str) -> tuple[Node, list[tuple[Node, str]]]:
             article = up.article or tag in ("article", "main")
             names = " ".join(x.strip("\"'") for x in NAMES.findall(token[4]))
             aside = up.aside or tag in OTHER or tag == "header" and not article or bool(
-                tag not in ("html", "body", "article", "main") and MARKS.search(names))
+                tag not in ("html", "body", "article", "main") and (WHOLE_MARKS if up.article else MARKS).search(names))
             node = Node(tag, aside, article)
             up.children.append(node)
             if tag != "hr":
@@ -161,10 +164,12 @@ def main_text(blocks: list[tuple[Node, str]], fixed: set[int]) -> str:
     return "\n".join(t for n, t in inside or kept if id(n) not in fixed)
 
 
-def _sent(found: DataFrame) -> DataFrame:
-    """A table with one row for each host, worked out and sent to all tasks if it is small."""
-    rows = found.limit(HOSTS + 1).toArrow()
-    return found if rows.num_rows > HOSTS else F.broadcast(found.sparkSession.createDataFrame(rows, found.schema))
+def _stored(found: DataFrame) -> DataFrame:
+    """A table with one row for each host, written down: Spark then knows its size and sends it to all tasks if it is small."""
+    spark = found.sparkSession
+    path = os.path.join(checkpoint_root(spark), f"hosts-{uuid.uuid4()}")
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
 
 
 def models(pages: DataFrame) -> DataFrame:
@@ -182,7 +187,7 @@ def models(pages: DataFrame) -> DataFrame:
 
     hashed = pages.where("html is not null").select("host", "html", F.xxhash64("html").alias("hash"))
     first = hashed.groupBy("host").agg(F.min("hash").alias("hash"), F.count("*").alias("n")).where(F.col("n") >= PAGES)
-    chosen = hashed.join(_sent(first.select("host", "hash")), ["host", "hash"]).select("host", "html")
+    chosen = hashed.join(_stored(first.select("host", "hash")), ["host", "hash"]).select("host", "html")
     return chosen.mapInArrow(run, "host string, model binary").groupBy("host").agg(F.min("model").alias("model"))
 
 
@@ -231,8 +236,8 @@ def extract(pages: DataFrame) -> DataFrame:
 
     host = F.coalesce(F.regexp_extract("url", r"^\w+://([^/:?#]*)", 1), F.lit("")).alias("host")
     hosted = pages.select("page_id", "url", "html", host)
-    known = hosted.join(_sent(models(hosted)), "host", "left")
-    return known.join(_sent(templates(known)), "host", "left").select("page_id", "url", "html", "model", "fixed").mapInArrow(
+    known = hosted.join(_stored(models(hosted)), "host", "left")
+    return known.join(_stored(templates(known)), "host", "left").select("page_id", "url", "html", "model", "fixed").mapInArrow(
         run, "page_id bigint, url string, text string, n_chars bigint")
 
 

@@ -20,9 +20,11 @@ from seagrid.session import checkpoint_root
 
 LEAST = 100        # bytes; smaller payloads are stored again instead of being referred to
 SALTS = 32         # parts of a group of equal payloads when it meets its smallest page
-RANGE_ROWS = 20_000
+RANGE_ROWS = 100_000  # captures between two bounds, about
+SAMPLED = 20            # rows of the sample for each bound
 EPOCH = 1_577_836_800  # capture time of page 0; pages are one second apart
 END = "\r\n"
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"  # as the format wants of a revisit
 
 
 def url_key(url: Column) -> Column:
@@ -53,6 +55,7 @@ def write_archive(pages: DataFrame, path: str) -> str:
         ("WARC-Record-ID", F.concat(F.lit("<urn:page:"), "page_id", F.lit(">"))),
         ("WARC-Target-URI", F.coalesce(F.regexp_replace("url", r"[\r\n]", ""), F.lit(""))),
         ("WARC-Date", F.date_format(F.timestamp_seconds(F.col("page_id") + EPOCH), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        ("WARC-Profile", F.when(revisit, PROFILE)),
         ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         ("WARC-Refers-To", F.concat(F.lit("<urn:page:"), "refers_to", F.lit(">"))),
         ("WARC-Payload-Length", F.octet_length("payload").cast("string")),
@@ -139,11 +142,12 @@ def order_captures(index: DataFrame) -> DataFrame:
     Returns page_id, `part` (number of the stretch between bounds) and `place` in it. Bounds come from a sample of the
     keys, so they also cut the history of a URL with very many captures.
     """
-    parts = index.count() // RANGE_ROWS + 4
+    rows = index.count()
+    parts = rows // RANGE_ROWS + 4
     key = ["url_key", "captured_at", "page_id"]
     index = index.select("url_key", F.unix_micros("captured_at").alias("captured_at"), "page_id")
-    sample = sorted(tuple(r) for r in index.orderBy(F.xxhash64("page_id")).limit(50 * parts).collect())
-    bounds = sample[50::50]
+    drawn = F.pmod(F.xxhash64("page_id"), F.lit(max(rows, 1))) < SAMPLED * parts  # a fixed share of the rows, by chance
+    bounds = sorted(tuple(r) for r in index.where(drawn).collect())[SAMPLED::SAMPLED]
 
     def sort_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

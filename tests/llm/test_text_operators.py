@@ -212,3 +212,12 @@ def test_templates_are_learnt_from_all_pages_of_a_host(spark):
     table = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(40, "page_id")
     got = {r["page_id"]: r["text"] for r in articles.extract(table).collect()}
     assert {i: t.removeprefix("x\n") for i, t in got.items()} == {i: f"Title {i}\nText {i}" for i in range(400)}
+
+
+def test_parts_of_an_article_are_kept_unless_their_whole_name_marks_them(spark):
+    page = ('<nav>Menu</nav><article><h1 class="page-header">Title</h1><div class="share-price">Shares rose</div>'
+            '<p class="related-work">Earlier work</p><section id="search-results"><p>Findings</p></section>'
+            '<div class="share">Send to a friend</div><div class="big comments"><p>First!</p></div><p>End</p></article>')
+    table = spark.createDataFrame([(1, "http://x.y/1", page), (2, None, None)], "page_id bigint, url string, html string")
+    got = {r["page_id"]: r["text"] for r in articles.extract(table).collect()}
+    assert got == {1: "Title\nShares rose\nEarlier work\nFindings\nEnd", 2: ""}
