@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from seagrid.operators import footprints as fp
 from seagrid.operators import pixels as px
+from seagrid.operators import resample as rs
 from seagrid.sinks.catalog import append_catalog, batch_name, catalog_with_appends
 from seagrid.sinks.store import committed_path, read_committed, read_once, write_once
 from seagrid.sources.tables import read_pixels as read_pixels_of
@@ -53,6 +54,11 @@ def valid_range(spark, base):
                                                              "valid")
 
 
+def bicubic_maps(spark, base):
+    """Daily maps by bicubic resampling instead of cell means."""
+    return rs.bicubic_maps(_region_pixels(spark, base), read_table(spark, base, "file_catalog"))
+
+
 def make_l3(spark, base):
     return px.make_l3(_region_pixels(spark, base), read_table(spark, base, "file_catalog"),
                       read_table(spark, base, "area_names"))
