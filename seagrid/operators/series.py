@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seagrid.functions.columns import epoch_to_ts, metric_name, parse_number, product_from_path, strip_blanks
+from seagrid.functions.columns import epoch_to_ts, metric_name, parse_number, strip_blanks
 from seagrid.functions.joins import bounded_broadcast
 from seagrid.operators.points import melt_points
 
@@ -64,48 +64,31 @@ def time_position(names: Column, candidates: tuple[str, ...] = TIME_NAMES) -> Co
 
 
 def expand_series_config(config: DataFrame) -> DataFrame:
-    """Series load settings -> one row per (file path, metric prefix), repeats removed.
-
-    ``config`` columns: roi, directory, subregions array, prod_formats array, db_version,
-    file_format, metric_format. Formats use the placeholders {directory}, {prod}, {product},
-    {roi_upper}, {roi_lower}, {timescale} and {loc}; the product name is the text after
-    'db{db_version}_' in the product format, the product path is the format with {roi_upper}
-    filled in. Only daily files are loaded."""
-    cols = ["roi", "directory", "db_version", "file_format", "metric_format"]
-    e = (config.select(*cols, "prod_formats", F.explode(F.array_distinct("subregions")).alias("loc"))
-         .select(*cols, "loc", F.explode(F.array_distinct("prod_formats")).alias("prod_format")).distinct())
-    product = product_from_path(F.col("prod_format"), F.col("db_version"))
-    e = e.select("*", product.alias("product"),
-                 F.replace(F.col("prod_format"), F.lit("{roi_upper}"), F.upper("roi")).alias("prod"))
-
-    def fill(fmt: Column) -> Column:
-        for key, val in (("{directory}", F.col("directory")), ("{prod}", F.col("prod")),
-                         ("{product}", F.col("product")), ("{roi_upper}", F.upper("roi")),
-                         ("{roi_lower}", F.lower("roi")), ("{timescale}", F.lit("daily")),
-                         ("{loc}", F.col("loc"))):
-            fmt = F.replace(fmt, F.lit(key), val)
-        return fmt
-
-    return (e.select(fill(F.col("file_format")).alias("path"), fill(F.col("metric_format")).alias("metric_prefix"),
-                     "roi", "loc", "product")
-            .dropDuplicates(["path", "metric_prefix"]))
-
-
-def configured_paths(config: DataFrame) -> DataFrame:
-    """(path, config) of every daily file that a configuration names, once each."""
-    files = (config.withColumn("loc", F.explode("subregions")).withColumn("prod", F.explode("product_formats"))
-             .withColumn("prod", F.replace("prod", F.lit("{roi_upper}"), F.upper("roi"))))
-    path = F.col("file_format")
-    for key, value in (("{directory}", F.col("directory")), ("{prod}", F.col("prod")), ("{timescale}", F.lit("daily")),
-                       ("{loc}", F.col("loc"))):
-        path = F.replace(path, F.lit(key), value)
-    return files.select(path.alias("path"), "config").where("path IS NOT NULL").distinct()
+    """Series load settings -> (path, config, metric_prefix), one row per daily file, configuration and metric.
+
+    ``config`` has the columns of the series_config table. Formats use the placeholders {directory}, {prod}, {timescale},
+    {loc}, {roi_upper}, {roi_lower} and {product_name}. The product's name is what follows '{roi_upper}_' in its format;
+    without it the file is known, but its metric_prefix is null."""
+    e = (config.withColumn("loc", F.explode("subregions")).withColumn("product", F.explode("product_formats"))
+         .withColumn("prod", F.replace("product", F.lit("{roi_upper}"), F.upper("roi"))))
+
+    def fill(text: str, values: dict[str, Column]) -> Column:
+        filled = F.col(text)
+        for key, value in values.items():
+            filled = F.replace(filled, F.lit("{" + key + "}"), value)
+        return filled
+
+    path = fill("file_format", {"directory": F.col("directory"), "prod": F.col("prod"), "timescale": F.lit("daily"),
+                                "loc": F.col("loc")})
+    name = F.get(F.split("product", r"\{roi_upper\}_", 2), 1)
+    prefix = fill("metric_format", {"roi_lower": F.lower("roi"), "loc": F.col("loc"), "product_name": name})
+    return e.select(path.alias("path"), "config", prefix.alias("metric_prefix")).where("path IS NOT NULL").distinct()
 
 
 def check_series_config(config: DataFrame, lines: DataFrame) -> DataFrame:
     """Files that are configured but not archived ('missing', with the configurations naming them), and archived files
     that no configuration names ('unnamed')."""
-    named = configured_paths(config).groupBy("path").agg(F.array_sort(F.collect_set("config")).alias("configs"))
+    named = expand_series_config(config).groupBy("path").agg(F.array_sort(F.collect_set("config")).alias("configs"))
     archived = lines.select("path").distinct().withColumn("_archived", F.lit(True))
     return named.join(archived, "path", "full").where("configs IS NULL OR _archived IS NULL").select(
         "path", F.when(F.col("_archived").isNull(), "missing").otherwise("unnamed").alias("kind"),

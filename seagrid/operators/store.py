@@ -41,3 +41,18 @@ def plan_compaction(loads: DataFrame, points: DataFrame) -> DataFrame:
         "batch_id", "source", F.coalesce("n_points", F.lit(0)).alias("n_points"),
         F.coalesce("n_current", F.lit(0)).alias("n_current"),
         F.when(F.col("_keep"), "keep").otherwise("drop").alias("outcome"))
+
+
+def latest_in_source(points: DataFrame) -> DataFrame:
+    """Points of each source (path, metric, ts, value, line_no) with the last line's value where lines repeat a time."""
+    return points.groupBy(F.col("path").alias("source"), "metric", "ts").agg(F.max_by("value", "line_no").alias("value"))
+
+
+def changed_points(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Points that differ between two states of the store: metric, ts, change ('new', 'gone', 'changed'), both values."""
+    old = before.select("metric", "ts", F.col("value").alias("old_value"), F.lit(True).alias("_old"))
+    new = after.select("metric", "ts", "value", F.lit(True).alias("_new"))
+    change = F.when(F.col("_old").isNull(), "new").when(F.col("_new").isNull(), "gone").when(
+        ~F.col("old_value").eqNullSafe(F.col("value")), "changed")  # NaN equals NaN here
+    return old.join(new, ["metric", "ts"], "full").select("metric", "ts", change.alias("change"), "old_value", "value").where(
+        "change IS NOT NULL")

@@ -156,15 +156,14 @@ def test_normalize_time(spark):
 
 
 def test_expand_series_config_removes_repeats(spark):
-    schema = ("roi string, directory string, subregions array<string>, prod_formats array<string>, "
-              "db_version string, file_format string, metric_format string")
+    schema = ("config string, roi string, directory string, subregions array<string>, product_formats array<string>, "
+              "file_format string, metric_format string")
     cfg = spark.createDataFrame([(
-        "ab", "/data/ab", ["n1", "n2", "n1"], ["/x/{roi_upper}dbv2_turbidity", "/y/{roi_upper}dbv2_salt"], "v2",
-        "{directory}{prod}.{timescale}.{loc}.txt", "sea.{roi_lower}.{loc}.{product}")], schema)
-    got = sorted(tuple(r) for r in se.expand_series_config(cfg).select("path", "metric_prefix").collect())
-    want = sorted((f"/data/ab{p}.daily.{loc}.txt", f"sea.ab.{loc}.{prod}")
-                  for loc in ("n1", "n2") for p, prod in (("/x/ABdbv2_turbidity", "turbidity"), ("/y/ABdbv2_salt", "salt")))
-    assert got == want
+        "c", "ab", "/data/ab", ["n1", "n2", "n1"], ["/x/{roi_upper}_turbidity", "/y/{roi_upper}_salt_{roi_upper}_2", "/z/plain"],
+        "{directory}{prod}.{timescale}.{loc}.txt", "sea.{roi_lower}.{loc}.{product_name}")], schema)
+    got = {(r.path, r.metric_prefix) for r in se.expand_series_config(cfg).collect()}
+    assert got == {(f"/data/ab{p}.daily.{loc}.txt", name and f"sea.ab.{loc}.{name}") for loc in ("n1", "n2") for p, name in (
+        ("/x/AB_turbidity", "turbidity"), ("/y/AB_salt_AB_2", "salt_{roi_upper}_2"), ("/z/plain", None))}
 
 
 def test_series_points_from_config_prefixes(spark):

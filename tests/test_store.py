@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
+from compare import spark_rows
 from seagrid.operators.catalog import status_changes
 from seagrid.operators.series import check_series_config
 from seagrid.operators.store import current_points, plan_compaction
-from seagrid.plans.store import compact_point_store_job
+from seagrid.plans.store import compact_point_store_job, refresh_point_store, refresh_point_store_job
 from seagrid.sinks.points import read_store
+from seagrid.sources.tables import read_table
 
 LOADS = "batch_id bigint, source string, finished_at timestamp"
 POINTS = "batch_id bigint, metric string, ts timestamp, value double"
@@ -45,6 +49,20 @@ def test_a_compacted_store_gives_the_same_points_and_drops_no_more(spark, scratc
     assert plan_compaction(*kept).where("outcome = 'drop'").count() == 0
 
 
+def test_refreshing_twice_changes_nothing_more(spark, data_root, scratch):
+    base = os.path.join(data_root, "sf0.001")
+    changed = refresh_point_store_job(spark, base, scratch)
+    assert spark_rows(changed) == spark_rows(refresh_point_store(spark, base)) and changed.count() > 0
+    assert refresh_point_store_job(spark, base, scratch).count() == 0
+    archive = read_table(spark, base, "point_batches"), read_table(spark, base, "stored_points")
+    loads, points = read_store(spark, scratch, archive)
+    before = spark_rows(current_points(loads, points).drop("batch_id"))
+    compact_point_store_job(spark, base, scratch)
+    kept = read_store(spark, scratch)
+    assert spark_rows(current_points(*kept).drop("batch_id")) == before and kept[0].count() < loads.count()
+    assert refresh_point_store_job(spark, base, scratch).count() == 0
+
+
 def test_empty_store(spark):
     loads, points = spark.createDataFrame([], LOADS), spark.createDataFrame([], POINTS)
     assert current_points(loads, points).count() == 0 and plan_compaction(loads, points).count() == 0
