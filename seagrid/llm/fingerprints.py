@@ -14,6 +14,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import blake2b, sha256
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,19 +88,27 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     Texts are dealt once, into ranges of doc_id; the first document after each range goes to that range as well.
     """
     ranges = bucket_count(text_size(documents))
-    cuts = sorted({int(c) for c in documents.approxQuantile(
-        "doc_id", [i / ranges for i in range(1, ranges)], 0.1 / ranges)})
-    # Number of cuts below the id; a range that holds no document is skipped when ranges are numbered.
-    raw = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda c: c < F.col("doc_id"))) if cuts else F.lit(0)
-    found = documents.groupBy(raw.alias("raw")).agg(F.max("doc_id").alias("top")).orderBy("raw").collect()
+    cuts = np.unique(np.array(documents.approxQuantile(
+        "doc_id", [i / ranges for i in range(1, ranges)], 0.1 / ranges), np.int64))
+
+    @F.pandas_udf("bigint")
+    def range_of(ids: pd.Series) -> pd.Series:  # a search by halving: the work for a row hardly grows with the ranges
+        return pd.Series(np.searchsorted(cuts, ids))
+
+    found = documents.groupBy(range_of("doc_id").alias("range")).agg(F.max("doc_id").alias("top")).orderBy("range").collect()
     if not found:
         return documents.select("doc_id").mapInArrow(lambda batches: iter(()), _COLUMNS)
-    tops = [r["top"] for r in found]
-    # The largest id of each range is the next document of the range above it; that of the last range, of the lowest.
-    above = F.create_map(*[F.lit(x) for i, top in enumerate(tops) for x in (top, (i + 1) % len(tops))])
-    place = F.create_map(*[F.lit(x) for i, r in enumerate(found) for x in (r["raw"], i)])[raw]
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("range"),
-                            above[F.col("doc_id")].alias("above"))
+    tops = np.array([r["top"] for r in found], np.int64)  # of the ranges that hold documents, numbered anew
+
+    @F.pandas_udf("range bigint, above bigint")
+    def places(ids: pd.Series) -> pd.DataFrame:
+        """A document's range. The largest id of each range is the next document of the range above it as well; that of
+        the last range, of the lowest."""
+        at = np.searchsorted(tops, ids)
+        return pd.DataFrame({"range": at, "above": pd.Series((at + 1) % len(tops), dtype="Int64").where(tops[at] == ids)})
+
+    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), places("doc_id").alias("place")).select(
+        "doc_id", "text", "place.range", "place.above")
     own = F.struct(F.col("range"), F.lit(False).alias("extra"))
     extra = F.struct(F.col("above").alias("range"), F.lit(True).alias("extra"))
     dealt = rows.select("doc_id", "text", F.explode(F.when(F.col("above").isNull(), F.array(own))
