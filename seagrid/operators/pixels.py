@@ -117,19 +117,19 @@ def clip_to_region(pixels: DataFrame, box=REGIONS[0]) -> DataFrame:
         F.min(F.when(ins, F.col("lon"))).alias("min_lon"), F.max(F.when(ins, F.col("lon"))).alias("max_lon"))
 
 
-def project_xy(lat: Column, lon: Column, west: Column, north: Column) -> tuple[Column, Column]:
-    """300 m cell indices on the equidistant cylindrical grid anchored at the region's NW corner."""
-    ix = F.floor((to_metres(lon) - to_metres(west)) / F.lit(CELL_M)).cast("int")
-    iy = F.floor((to_metres(north) - to_metres(lat)) / F.lit(CELL_M)).cast("int")
+def project_xy(lat: Column, lon: Column, west: Column, north: Column, cell: float = CELL_M) -> tuple[Column, Column]:
+    """Cell indices on the equidistant cylindrical grid anchored at the region's NW corner."""
+    ix = F.floor((to_metres(lon) - to_metres(west)) / F.lit(cell)).cast("int")
+    iy = F.floor((to_metres(north) - to_metres(lat)) / F.lit(cell)).cast("int")
     return ix, iy
 
 
-def scene_cells(pixels: DataFrame, regions=REGIONS) -> DataFrame:
+def scene_cells(pixels: DataFrame, regions=REGIONS, cell: float = CELL_M) -> DataFrame:
     """Per (scene, region, cell): count and chlorophyll sum of kept, valid pixels."""
     p = pixels.where(kept() & F.col("chlor_a").isNotNull() & ~F.isnan("chlor_a")).select(
         "scene_id", "lat", "lon", F.col("chlor_a").cast("double").alias("chl"))
     r = with_regions(p, regions)
-    ix, iy = project_xy(F.col("lat"), F.col("lon"), F.col("r.west"), F.col("r.north"))
+    ix, iy = project_xy(F.col("lat"), F.col("lon"), F.col("r.west"), F.col("r.north"), cell)
     return (r.select("scene_id", F.col("r.region").alias("region"), ix.alias("ix"), iy.alias("iy"), "chl")
             .groupBy("scene_id", "region", "ix", "iy").agg(F.count("*").alias("n"), F.sum("chl").alias("s")))
 
@@ -146,15 +146,15 @@ def combine_cells(cells: DataFrame) -> DataFrame:
                       (F.col("_s") / F.col("n")).alias("mean_chl"))
 
 
-def mosaic_grid(pixels: DataFrame, catalog: DataFrame, regions=REGIONS) -> DataFrame:
-    """Mean chlorophyll per (region, scene date, 300 m cell); scenes of one date are combined.
+def mosaic_grid(pixels: DataFrame, catalog: DataFrame, regions=REGIONS, cell: float = CELL_M) -> DataFrame:
+    """Mean chlorophyll per (region, scene date, cell of 300 m); scenes of one date are combined.
 
     The catalog is first cut down to the scenes that have pixels (a semi join on the distinct
     scene ids, a one-column scan of the pixels), so the date table is one row per scene and can
     be broadcast to the per-scene cells instead of shuffling them by scene."""
     scenes = pixels.select("scene_id").distinct()
     dates = scene_dates(catalog).join(scenes, "scene_id", "left_semi")
-    return combine_cells(scene_cells(pixels, regions).join(dates, "scene_id"))
+    return combine_cells(scene_cells(pixels, regions, cell).join(dates, "scene_id"))
 
 
 def valid_range(value: Column, low: float = CHL_MIN, high: float = CHL_MAX) -> Column:
@@ -237,3 +237,20 @@ def region_series(daily: DataFrame) -> DataFrame:
     climatology = F.coalesce("climatology", nan)
     return rows.select("region", "date", "mean", climatology.alias("climatology"),
                        (F.col("mean") - climatology).alias("anomaly"))
+
+
+def weekly_composites(daily: DataFrame) -> DataFrame:
+    """Weekly maps from daily cells (region, date, ix, iy, mean_chl): region, week (its Monday), ix, iy, n_days, mean,
+    normal and anomaly.
+
+    Days weigh the same within a week. A cell's normal is the mean of its weeks that begin in the same calendar month of
+    any year."""
+    place = ["region", "ix", "iy"]
+    valid = daily.where((F.col("mean_chl") > CHL_MIN) & (F.col("mean_chl") < CHL_MAX))
+    weeks = valid.groupBy(*place, F.trunc("date", "week").alias("week")).agg(
+        F.count("*").alias("n_days"), F.avg("mean_chl").alias("mean")).withColumn("_month", F.month("week"))
+    normal = weeks.groupBy(*place, "_month").agg(F.avg("mean").alias("normal"))
+    anomaly = F.col("mean") - F.col("normal")
+    return weeks.join(normal, [*place, "_month"]).select(
+        "region", "week", "ix", "iy", "n_days", "mean", "normal",
+        F.when(F.abs(anomaly) < 1e-9, 0.0).otherwise(anomaly).alias("anomaly"))

@@ -8,10 +8,12 @@ from seagrid.operators import footprints as fp
 from seagrid.operators import pixels as px
 from seagrid.operators import resample as rs
 from seagrid.sinks.catalog import append_catalog, batch_name, catalog_with_appends
-from seagrid.sinks.store import committed_path, read_committed, read_once, write_once
+from seagrid.sinks.store import committed_path, read_committed, read_once, write_next, write_once
 from seagrid.sources.tables import read_pixels as read_pixels_of
 from seagrid.sources.tables import read_table
 
+WEEKLY_CELL_M = 1000.0
+
 
 def _pixels(spark, base):
     """All pixels (for per-scene counts)."""
@@ -76,6 +78,17 @@ def region_daily_means(spark, base):
     return px.region_daily_means(_all_cells(spark, base))
 
 
+def weekly_composites(spark, base):
+    """Weekly chlorophyll maps of 1 km cells with their anomaly, in which cloud gaps of single days close."""
+    return px.weekly_composites(px.mosaic_grid(_region_pixels(spark, base), read_table(spark, base, "file_catalog"),
+                                               cell=WEEKLY_CELL_M))
+
+
+def weekly_composites_job(spark, base, out_root: str) -> str:
+    """Store the weekly maps by region and week as the next version; readers of the latest one never see a map twice."""
+    return write_next(weekly_composites(spark, base), f"{out_root}/weekly_composites", "version", ["region", "week"])
+
+
 def build_region_series(spark, base):
     """Each region's daily chlorophyll with the climatology of its calendar month and the anomaly."""
     return px.region_series(px.daily_values(_all_cells(spark, base)))

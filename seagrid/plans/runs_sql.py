@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from seagrid.plans.files_sql import (_CELLS, _INSIDE, _KEPT, _M, _REGIONS, FIND_INPUTS_SQL, INGEST_DIRECTORY_SQL,
                                      INGEST_SCENES_SQL)
-from seagrid.plans.text_sql import COUNT_LOG_MATCHES_SQL
+from seagrid.plans.text_sql import _MATCH, COUNT_LOG_MATCHES_SQL
 from seagrid.plans.watch_sql import RUN_WATCH_SQL
 
 FAILED_RUNS_SQL = f"""
@@ -81,7 +81,27 @@ dir_listing AS MATERIALIZED (
 SELECT w.watch, a.filepath, w.area_name, w.status_id, w.n_triggered FROM ({RUN_WATCH_SQL}) w JOIN arrived a ON a.id = w.id
 """
 
+WEEKLY_COMPOSITES_SQL = f"""
+WITH {_CELLS.replace('300.0', '1000.0')},
+weeks AS (SELECT region, CAST(date_trunc('week', date) AS DATE) AS week, ix, iy, count(*) AS n_days, avg(mean_chl) AS mean
+          FROM checked WHERE valid GROUP BY 1, 2, 3, 4),
+full_weeks AS (SELECT *, avg(mean) OVER (PARTITION BY region, ix, iy, month(week)) AS normal FROM weeks)
+SELECT *, CASE WHEN abs(mean - normal) < 1e-9 THEN 0 ELSE mean - normal END AS anomaly FROM full_weeks
+"""
+
+UNKNOWN_LOG_ERRORS_SQL = f"""
+WITH {_MATCH},
+errors AS (SELECT *, substr(line, instr(line, ' ERROR - ') + 9) AS message FROM task_logs t WHERE contains(line, ' ERROR - ')
+  AND NOT EXISTS (SELECT 1 FROM matched k WHERE k.dag_id = t.dag_id AND k.task_id = t.task_id AND k.run = t.run
+                  AND k.try_number = t.try_number AND contains(t.line, k.literal)))
+SELECT trim(regexp_replace(regexp_replace(message, '[0-9]+', '#', 'g'), '[ \t]+', ' ', 'g'), ' ') AS pattern, count(*) AS n_lines,
+       count(DISTINCT (dag_id, run)) AS n_runs, list_sort(list(DISTINCT dag_id)) AS dag_ids,
+       min(TRY_CAST(run AS TIMESTAMPTZ)) AS first_run, max(TRY_CAST(run AS TIMESTAMPTZ)) AS last_run
+FROM errors GROUP BY 1
+"""
+
 ORACLE_SQL = {
+    "weekly_composites": WEEKLY_COMPOSITES_SQL, "unknown_log_errors": UNKNOWN_LOG_ERRORS_SQL,
     "failed_runs": FAILED_RUNS_SQL, "stale_products": STALE_PRODUCTS_SQL, "run_chl_maps": RUN_CHL_MAPS_SQL,
     "build_region_series": BUILD_REGION_SERIES_SQL, "ingest_and_watch": INGEST_AND_WATCH_SQL,
 }

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from seagrid.functions.ids import reserve_ids
+from seagrid.operators import logs as lg
 from seagrid.operators import runs as rn
 from seagrid.operators import series as se
-from seagrid.plans import arrivals, ingest, pixels, runs, watch
-from seagrid.sinks.store import committed_path, read_committed, read_part
+from seagrid.plans import arrivals, ingest, logs, pixels, runs, watch
+from seagrid.sinks.points import read_points
+from seagrid.sinks.store import committed_path, read_committed, read_latest, read_part
 from seagrid.sources.files import read_text_lines
 from seagrid.sources.tables import SCHEMAS, read_table
 
@@ -113,3 +115,26 @@ def test_staleness_goes_through_added_stages(spark):
         (6, 36, 7, 1, "x"), (7, 49, 12, 1, "y"), (9, 36, 7, 1, "x"), (8, 50, 1, 1, "z")])  # 9 is a copy of 6
     found = {r.id: (r.wave, r.causes) for r in rn.stale_products(catalog, (*rn.STAGES, (60, (50,), "own"))).collect()}
     assert found == {2: (1, [5]), 3: (2, [5]), 4: (3, [5])}
+
+
+def test_log_counts_and_weekly_maps_are_stored_once(spark, base, scratch):
+    for _ in range(2):
+        logs.mine_logs_job(spark, base, scratch)
+        pixels.weekly_composites_job(spark, base, scratch)
+    assert spark_rows(read_points(spark, f"{scratch}/points", "logs")) == spark_rows(logs.mine_logs(spark, base))
+    maps = read_latest(spark, f"{scratch}/weekly_composites")
+    assert spark_rows(maps.select("region", "week", "ix", "iy", "mean")) == spark_rows(
+        pixels.weekly_composites(spark, base).select("region", "week", "ix", "iy", "mean"))
+
+
+def test_unknown_errors_share_a_pattern(spark):
+    # Made-up log lines: numbers and spacing differ; one message is known to the first DAG's rules only.
+    line = "[x] {y.py:1} ERROR - "
+    rows = [("a", "t", "2024-05-01T00:00:00+00:00", 1, 1, line + "lost  12 of 30\tfiles "),
+            ("b", "t", "2024-05-02T00:00:00+02:00", 1, 1, line + "lost 7 of 8 files"),
+            ("b", "t", "not a time", 1, 1, line + "lost 7 of 8 files"), ("a", "t", "r", 1, 2, line + "disk full"),
+            ("b", "t", "r", 1, 2, line + "disk full"), ("b", "t", "r", 1, 3, "x error - lower case")]
+    rules = spark.createDataFrame([("a", "*", "full", "disk full")], "dag_glob string, task_glob string, key string, literal string")
+    found = {r.pattern: (r.n_lines, r.n_runs, r.dag_ids, r.first_run is None) for r in lg.unknown_errors(
+        spark.createDataFrame(rows, SCHEMAS["task_logs"]), rules).collect()}
+    assert found == {"lost # of # files": (3, 3, ["a", "b"], False), "disk full": (1, 1, ["b"], True)}
