@@ -17,7 +17,7 @@ NITF_PRODUCTS = (11, 24)
 SYNONYM_KEY_PREFIXES = ("NITF_FDT", "NITF_FTITLE", "NITF_IID2")
 
 HOT_GROUP = 100_000  # rows of a group that one task may hold
-PARTS = 4096         # the rows of larger groups are dealt into as many
+PARTS = 256          # the rows of larger groups are dealt into as many
 
 STATUS_STD, STATUS_WRONG_SIZE, STATUS_DUPLICATE, STATUS_LOST = 1, 6, 7, 8
 
@@ -92,8 +92,8 @@ def duplicate_partners(catalog: DataFrame, hot: int = HOT_GROUP) -> DataFrame:
 
     Group order is last_processed ascending (nulls first), then id. The partner of every row but
     the group's last is the last row; the last row's partner is the second-to-last. The two rows are
-    ranked in one pass: every task hands on its own two latest rows of a group and no more. Rows of
-    groups above ``hot`` rows meet them by broadcast and are dealt out at random after that.
+    ranked in one pass: every task hands on its own two latest rows of a group and no more. Groups
+    above ``hot`` rows are dealt out over many tasks, each with its own copy of the two rows.
     """
     keyed = catalog.where(F.col("product_id").isNotNull() & F.col("date_time").isNotNull()
                           & F.col("area_id").isNotNull())
@@ -102,14 +102,14 @@ def duplicate_partners(catalog: DataFrame, hot: int = HOT_GROUP) -> DataFrame:
               .withColumn("_rank", rank).where("_rank <= 2")
               .groupBy(*DUP_KEYS).agg(F.max(F.when(F.col("_rank") == 1, F.col("_row"))).alias("_last"),
                                       F.max(F.when(F.col("_rank") == 2, F.col("_row"))).alias("_second")))
-    large = keyed.groupBy(*DUP_KEYS).count().where(F.col("count") > hot).select(*DUP_KEYS)
-    large = F.broadcast(latest.join(large, DUP_KEYS, "left_semi").select(  # at most one per ``hot`` rows of the catalog
-        *DUP_KEYS, F.col("_last").alias("_hot_last"), F.col("_second").alias("_hot_second")))
-    part = F.when(F.col("_hot_last").isNotNull(), F.pmod(F.xxhash64("id"), F.lit(PARTS)) + 1).otherwise(0)
-    j = (catalog.join(large, DUP_KEYS, "left").withColumn("_part", part)
-         .join(latest.withColumn("_part", F.lit(0).cast("bigint")), [*DUP_KEYS, "_part"], "left"))
-    last, second = F.coalesce("_hot_last", "_last"), F.coalesce("_hot_second", "_second")
-    partner = F.when(F.col("id") == last["id"], second).otherwise(last)
+    # At most one group per ``hot`` rows of the catalog, so this is small enough for every task.
+    large = F.broadcast(keyed.groupBy(*DUP_KEYS).count().where(F.col("count") > hot).select(*DUP_KEYS, F.lit(True).alias("_hot")))
+    part = F.when(F.col("_hot"), F.pmod(F.xxhash64("id"), F.lit(PARTS))).otherwise(0)
+    parts = F.explode(F.when(F.col("_hot"), F.expr(f"sequence(0L, {PARTS - 1}L)")).otherwise(F.expr("array(0L)")))
+    j = catalog.join(large, DUP_KEYS, "left").withColumn("_part", part).join(
+        latest.join(large, DUP_KEYS, "left").select(*DUP_KEYS, "_last", "_second", parts.alias("_part")),
+        [*DUP_KEYS, "_part"], "left")
+    partner = F.when(F.col("id") == F.col("_last.id"), F.col("_second")).otherwise(F.col("_last"))
     return j.select(*catalog.columns, partner["id"].alias("partner_id"), partner["hash"].alias("partner_hash"))
 
 
