@@ -3,9 +3,11 @@
 import hashlib
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from seagrid.llm import (articles, decontaminate, fingerprints, jaccard, katz, language, mixing, substrings, toxicity,
@@ -99,6 +101,50 @@ def test_scores_of_odd_texts(docs):
     assert all(r["score"] < 0 and np.isfinite(r["score"]) for r in got.values())
 
 
+def _plain_katz(rows, learn):
+    """Score of each text by word bigrams that back off to single words, and the sum of P(word | previous) over all words."""
+    tokens = {i: ["", *[w.lower() for w in _words(t)], ""] for i, t in rows}  # "" is the start and the end
+    single = Counter(w for i, t in tokens.items() if learn(i) for w in t[1:])
+    pairs = Counter(p for i, t in tokens.items() if learn(i) for p in zip(t, t[1:]))
+
+    def discounts(counts):
+        types = Counter(min(n, katz.DISCOUNTED + 2) for n in counts.values())
+        factor = katz.good_turing(np.array([types[r] for r in range(katz.DISCOUNTED + 3)]))
+        return types, lambda n: n * (factor[n] if n <= katz.DISCOUNTED else 1)
+
+    types, off = discounts(single)
+    total, left = sum(single.values()), sum(n - off(n) for n in single.values())
+    unknown = 1 + types[1] ** 2 / (2 * max(types[2], 1))
+    chance = {w: off(n) / (total if left else total + 1) for w, n in single.items()}
+    new = (left / total if left else 1 / (total + 1)) / unknown
+    _, off = discounts(pairs)
+    after = defaultdict(dict)
+    for (a, b), n in pairs.items():
+        after[a][b] = n
+
+    def p(a, b):
+        if a not in after:
+            return chance.get(b, new)
+        left = sum(n - off(n) for n in after[a].values())
+        total = sum(after[a].values()) + (left == 0)
+        if b in after[a]:
+            return off(after[a][b]) / total
+        return (left or 1) / total * chance.get(b, new) / (1 - sum(chance[w] for w in after[a]))
+
+    sums = [sum(p(a, b) for b in single) + unknown * p(a, "never seen") for a in ["", "never seen", *list(single)[:20]]]
+    return {i: sum(np.log10(p(a, b)) for a, b in zip(t, t[1:])) for i, t in tokens.items()}, sums
+
+
+def test_scores_equal_a_plain_word_bigram_model(docs):
+    rows = _texts() + [(200 + i, "always so") for i in range(9)]
+    want, sums = _plain_katz(rows, lambda i: i % 7 > 0)
+    assert np.allclose(sums, 1)
+    # All words common, few of them, or none but the most frequent; with and without pairs dealt to all tasks.
+    for min_share, common_bytes in ((5e-4, 8 << 20), (2.0, 8 << 20), (0.01, 20_000), (2.0, 100)):
+        got = katz.score(docs(rows), F.col("doc_id") % 7 > 0, min_share, common_bytes).select("doc_id", "score").collect()
+        assert dict(map(tuple, got)) == pytest.approx(want)
+
+
 def test_fingerprints(docs):
     rows = dict(_texts())
     got = {r["doc_id"]: r for r in fingerprints.compare_with_next(docs(list(rows.items()))).collect()}
