@@ -49,3 +49,15 @@ def test_maps_equal_a_plain_version_across_tiles(spark):
     assert {r.date for r in rows} == {dt.date(2024, 5, 1)}
     plan = found._jdf.queryExecution().toString()
     assert plan.count("REPARTITION_BY_COL") and "Python" not in plan
+
+
+def test_cells_are_not_multiplied_and_lone_ones_keep_their_value(spark):
+    """Work and memory follow the cells: none is copied for each of its 16 neighbours and summed up again."""
+    x0, y0 = math.floor(metres(REGION[1]) / rs.CELL_M), math.floor(metres(REGION[2]) / rs.CELL_M - 1)
+    pixels = [_pixel(x0 + a, y0 - b, 100.0) for a in range(5, 35, 5) for b in range(5, 35, 5)]  # 100 is just out of range
+    catalog = [(1, 49, 12, dt.datetime(2024, 5, 1, 10), "/f", None, None, 1, None, None, None, None)]
+    found = rs.bicubic_maps(spark.createDataFrame(pixels, SCHEMAS["pixels"]), spark.createDataFrame(catalog, SCHEMAS["file_catalog"]),
+                            (REGION,))
+    assert [r.valid for r in found.collect()] == [False] * 36
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 2  # pixels to cells of a scene, then of a day
