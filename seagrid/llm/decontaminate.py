@@ -1,7 +1,7 @@
 """Finding benchmark passages in documents, also when they are reworded.
 
-Passages are TF-IDF vectors over hashed words. A randomised singular value decomposition of benchmark items and corpus
-passages, worked out in Spark's tasks, gives a latent space in which every stretch of every document is compared with
+Passages are TF-IDF vectors over hashed words. A randomised singular value decomposition of benchmark passages and all
+documents, worked out in Spark's tasks, gives a latent space in which every stretch of every document is compared with
 every passage of the items by cosine. A space has as many dimensions as passages at least, so that it keeps each of them
 whole; more passages get more spaces. Long items are several passages, as a short stretch is never near to a long text.
 Where a passage is near, the whole item is checked word by word: the longest common subsequence must hold most of the
@@ -27,8 +27,7 @@ STEP = 16              # words; a stretch is two steps long
 LONGEST = 4 * STEP     # words of an item in one passage; a stretch inside a copy then has a cosine of about 0.7
 COSINE = 0.3
 COMMON = 0.6           # share of an item's words in the common subsequence
-SAMPLE = 2000          # corpus passages that the latent space is fitted on, besides all items
-SHARE = 0.25           # weight of these passages together, if all items together weigh 1
+SHARE = 0.25           # weight of all documents together in a latent space, if its passages together weigh 1
 PASSAGES = 1024        # of items, compared in one pass over the documents
 
 
@@ -97,31 +96,47 @@ def word_weights(documents: DataFrame) -> np.ndarray:
     return np.log((found[-1] + 1) / (found[:-1] + 1)) + 0.01
 
 
-def latent_space(passages: DataFrame, weights: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Right singular vectors [column, RANK] of the passages' TF-IDF matrix, by randomised subspace iteration.
+def first_basis(rows: np.ndarray) -> np.ndarray:
+    """Start of the subspace iteration [column, RANK]: the passages' own directions, and random ones if they are fewer."""
+    width = rows.shape[1]
+    random = np.linalg.qr(np.random.default_rng(0).normal(size=(width, min(RANK, width))))[0].astype(np.float32)
+    return np.linalg.qr(rows.T @ (rows @ random) + 0.01 * random)[0].astype(np.float32)
 
-    Every task multiplies its own rows; only sums of columns x RANK numbers leave it.
+
+def corpus_products(documents: DataFrame, weights: np.ndarray, starts: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """X'X times the basis for each (columns, basis), where X has the TF-IDF vectors of all documents; divided by their number.
+
+    Every task multiplies its own rows, and Spark adds the products up; one matrix for each basis reaches the driver.
     """
-    width = int(columns.max(initial=0)) + 1
-    rank = min(RANK, width)
-    basis = np.linalg.qr(np.random.default_rng(0).normal(size=(width, rank)))[0].astype(np.float32)
-    for _ in range(2):
-        def multiply(batches: Iterator[pa.RecordBatch], basis=basis) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((width, rank), np.float32)
-            for batch in batches:
-                for a in range(0, batch.num_rows, 500):
-                    words = split_words(batch.column("text").slice(a, 500), lower=True, plain=True)
-                    some = np.flatnonzero(np.diff(words.first))
-                    if len(some):
-                        rows = _vectors(words, words.first[:-1][some], weights, columns)
-                        rows *= np.asarray(batch.column("scale").slice(a, 500))[some][:, None]
-                        total += rows.T @ (rows @ basis)
-            yield pa.RecordBatch.from_pydict({"total": [total.tobytes()]})
-
-        sums = passages.select("text", "scale").mapInArrow(multiply, "total binary").toLocalIterator()
-        total = sum(np.frombuffer(r[0], np.float32).reshape(width, rank).astype(float) for r in sums)
-        basis = np.linalg.qr(total)[0].astype(np.float32)
-    return basis
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, n = [np.zeros(basis.shape, np.float32) for _, basis in starts], 0
+        for batch in pieces(batches, size=1 << 20):
+            words = split_words(batch.column("text"), lower=True, plain=True)
+            first = words.first[:-1][np.diff(words.first) > 0]
+            n += len(first)
+            for total, (columns, basis) in zip(totals, starts):
+                for a in range(0, len(first), 500):
+                    end = first[a + 500] if a + 500 < len(first) else len(words.hash)
+                    part = Words(words.data, words.start[first[a]:end], words.end[first[a]:end], words.first, words.hash[first[a]:end])
+                    rows = _vectors(part, first[a:a + 500] - first[a], weights, columns)
+                    total += rows.T @ (rows @ basis)
+        for i, total in enumerate(totals):
+            for a in range(0, len(total), RANK):
+                yield pa.RecordBatch.from_pydict({"space": [i], "row": [a], "n": [n], "total": [total[a:a + RANK].astype(float).tobytes()]})
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_py()) for x in table["total"])
+        return pa.table({"space": table["space"][:1], "row": table["row"][:1], "n": [sum(table["n"].to_pylist())],
+                         "total": [total.tobytes()]})
+
+    schema = "space bigint, row bigint, n bigint, total binary"
+    sums = documents.select("text").mapInArrow(multiply, schema).groupBy("space", "row").applyInArrow(add, schema)
+    products = [np.zeros(basis.shape) for _, basis in starts]
+    for r in sums.collect():
+        part = np.frombuffer(r["total"]).reshape(-1, products[r["space"]].shape[1])
+        products[r["space"]][r["row"]:r["row"] + len(part)] = part / max(r["n"], 1)
+    return products
 
 
 def _products(space: Space, feature: np.ndarray, sign: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -162,14 +177,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = benchmark.select("item_id", "text", answer.alias("answer")).where("text is not null").distinct()
     weights = word_weights(documents)
-    cut = F.regexp_extract("text", r"(?s)^.{0,300}", 0)  # one passage from each text of the fitting sample
-    sample = documents.where("text is not null").select(F.xxhash64("doc_id").alias("place"), cut.alias("text")).orderBy(
-        "place").limit(SAMPLE).toArrow()["text"].combine_chunks()
     # Some six characters a word; a pass may have a few passages more or less.
     total = items.select(F.sum(1 + F.floor(F.length("text") / (6 * LONGEST)))).first()[0] or 0
     passes = -(-total // PASSAGES) or 1
     numbered = items.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(passes)))
-    found = [_search(documents, numbered.where(F.col("block") == b), sample, weights)
+    found = [_search(documents, numbered.where(F.col("block") == b), weights)
              for b in range(passes)]
     out = found[0]
     for more in found[1:]:
@@ -189,22 +201,26 @@ def _cut(words: Words, kept: np.ndarray) -> tuple[list[tuple[int, int]], pa.Arra
     return passages, pa.array(texts, pa.binary()).cast(pa.string())
 
 
-def _space(spark: SparkSession, passages: list[tuple[int, int]], texts: pa.Array, sample: pa.Array,
-           weights: np.ndarray) -> Space:
-    """The latent space of at most RANK passages."""
-    words = split_words(texts, lower=True, plain=True)
-    # Words that no item has cannot bring a stretch nearer to one; they count for its length only.
-    own = np.unique(_features(words)[0])
-    columns = np.full(FEATURES, -1, np.int32)
-    columns[own] = np.arange(len(own))
-    scale = np.repeat(np.float32([(SHARE * len(texts) / SAMPLE) ** 0.5, 1]), [len(sample), len(texts)])
-    table = pa.table({"text": pa.concat_arrays([sample.cast(texts.type), texts]), "scale": scale})
-    basis = latent_space(spark.createDataFrame(table), weights, columns)
-    queries = _vectors(words, words.first[:-1], weights, columns) @ basis
-    return Space(passages, columns, (basis * weights[own][:, None].astype(np.float32)) @ queries.T)
-
-
-def _search(documents: DataFrame, block: DataFrame, sample: pa.Array, weights: np.ndarray) -> DataFrame:
+def _spaces(documents: DataFrame, groups: list[tuple[list[tuple[int, int]], pa.Array]], weights: np.ndarray) -> list[Space]:
+    """A latent space for each group of at most RANK passages and their texts."""
+    starts, passages = [], []
+    for _, texts in groups:
+        words = split_words(texts, lower=True, plain=True)
+        # Words that no item has cannot bring a stretch nearer to one; they count for its length only.
+        own = np.unique(_features(words)[0])
+        columns = np.full(FEATURES, -1, np.int32)
+        columns[own] = np.arange(len(own))
+        passages.append((own, _vectors(words, words.first[:-1], weights, columns)))
+        starts.append((columns, first_basis(passages[-1][1])))
+    spaces = []
+    for (places, _), (columns, basis), (own, rows), corpus in zip(
+            groups, starts, passages, corpus_products(documents, weights, starts) if groups else []):
+        basis = np.linalg.qr(rows.T @ (rows @ basis) + SHARE * len(rows) * corpus)[0].astype(np.float32)
+        spaces.append(Space(places, columns, (basis * weights[own][:, None].astype(np.float32)) @ (rows @ basis).T))
+    return spaces
+
+
+def _search(documents: DataFrame, block: DataFrame, weights: np.ndarray) -> DataFrame:
     table = block.orderBy("item_id", "text").toArrow()
     words = split_words(table["text"].combine_chunks(), lower=True, plain=True)
     answers = split_words(table["answer"].combine_chunks(), lower=True, plain=True)
@@ -219,8 +235,7 @@ def _search(documents: DataFrame, block: DataFrame, sample: pa.Array, weights: n
                           set((given if len(given) else rare).tolist()), set(mine.tolist())))
     passages, texts = _cut(words, kept)
     share = -(-len(passages) // (-(-len(passages) // RANK) or 1)) or 1
-    spaces = [_space(documents.sparkSession, passages[i:i + share], texts.slice(i, share), sample, weights)
-              for i in range(0, len(passages), share)]
+    spaces = _spaces(documents, [(passages[i:i + share], texts.slice(i, share)) for i in range(0, len(passages), share)], weights)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, size=1 << 20):

@@ -199,6 +199,22 @@ def test_copies_of_all_items_of_a_large_benchmark_are_found(spark, docs):
     assert got == 1000
 
 
+def test_latent_space_is_fitted_on_whole_documents(docs):
+    """Products with all documents equal those of one matrix, also for words far behind a text's beginning."""
+    rows = docs([(i, f"{'start ' * 100} {t}") for i, t in _texts(2500)[:2500]] + ODD)
+    weights = decontaminate.word_weights(rows)
+    texts = pa.array([r["text"] for r in rows.select("text").collect()])
+    found = words.split_words(texts, lower=True, plain=True)
+    own = np.unique(decontaminate._features(found)[0])[::3]
+    columns = np.full(decontaminate.FEATURES, -1, np.int32)
+    columns[own] = np.arange(len(own))
+    basis = np.eye(len(own), 7, dtype=np.float32)
+    some = found.first[:-1][np.diff(found.first) > 0]
+    matrix = decontaminate._vectors(found, some, weights, columns).astype(float)
+    got, = decontaminate.corpus_products(rows, weights, [(columns, basis)])
+    assert np.allclose(got, matrix.T @ (matrix @ basis) / len(some), atol=1e-5)
+
+
 def test_copies_of_long_items_are_found(spark, docs):
     r = random.Random(6)
     items = [" ".join(f"w{int(r.paretovariate(0.3)) % 5000}" for _ in range(n)) for n in [70, 200, 300, 2000] * 5]
