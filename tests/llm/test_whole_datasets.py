@@ -145,3 +145,18 @@ def test_patterns_beat_filling_from_the_longest(spark):
         left = left - packing.fill(sizes, left, 100)
         greedy += 1
     assert sum(n for _, n in rooms) <= greedy
+
+
+def test_pipeline_fits_its_benchmark_search_on_all_documents(spark, docs, tmp_path, monkeypatch):
+    """The stage that drops leaks learns from every whole document that reaches it."""
+    import corpus_pipeline
+    from seagrid.llm import decontaminate
+
+    item = "which made up question about tides and currents has this long and quite unusual answer in it"
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = docs([(i, f"{'other words ' * 60} number{i} tides") for i in range(2500)] + [(9999, f"before {item} after")])
+    learnt = []
+    fit = decontaminate.corpus_products
+    monkeypatch.setattr(decontaminate, "corpus_products", lambda d, *more: learnt.append(d.count()) or fit(d, *more))
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, rows, str(tmp_path))
+    assert kept.count() == 2500 and learnt == [2501]
