scene_footprints: work on many scenes at once

Symptom: scene_footprints took 1075 CPU seconds per GB of pixels, nearly all of it in Python.
Evidence: The stage that merges hulls and measures their share of each box took 53 of 62 task seconds; it called Python once for every scene, and then dozens of small array operations for every scene and box.
Fix: Hulls of a scene are gathered by a plain aggregate instead of a Python call per group. Inner pixels are dropped, and areas inside a box are summed, for a whole batch of scenes in one go.
Effect: at 1 GB of input CPU 1096 -> 202 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 84 -> 10 s, peak JVM execution memory of a task 35 -> 0 MB; at 6 GB of input CPU 5125 -> 621 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.65 GB, longest task 361 -> 22 s, peak JVM execution memory of a task 75 -> 0 MB; with hot keys, at 1 GB of input CPU 956 -> 311 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 66 -> 13 s, peak JVM execution memory of a task 35 -> 0 MB.

@@ -20,28 +20,39 @@ LEAST_SHARE = 1e-9
 HELD_SCENES = 10_000  # hulls that a task keeps before it hands them on
 
 
-def _outer(points: np.ndarray) -> np.ndarray:
-    """Points outside the octagon of the extreme points in eight directions: all others lie inside the hull."""
-    x, y = points.T
+def _begins(scene: np.ndarray) -> np.ndarray:
+    """Where each scene's rows begin in a sorted column."""
+    return np.flatnonzero(np.append(True, scene[1:] != scene[:-1])[:len(scene)])
+
+
+def _outer(points: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which points are outside the octagon of their set's extreme points in eight directions: all others lie inside its hull.
+
+    The sets follow each other; `first` has the first point of each."""
+    x, y = np.ascontiguousarray(points.T)
+    sizes = np.diff(first, append=len(x))
     corners = []
-    for along in (x, x + y, y, y - x):
-        corners += [int(along.argmax()), int(along.argmin())]
-    corners = points[[corners[k] for k in (0, 2, 4, 6, 1, 3, 5, 7)]]  # counter-clockwise
-    inside = np.full(len(points), (corners != corners[0]).any())
-    for (ax, ay), (bx, by) in zip(corners, np.roll(corners, -1, axis=0)):
-        if (ax, ay) != (bx, by):
-            inside &= (bx - ax) * (y - ay) - (by - ay) * (x - ax) > 0
-    return points[~inside]
+    for along in (x, x + y, y, y - x, -x, -x - y, -y, x - y):  # counter-clockwise
+        extreme = np.flatnonzero(along == np.repeat(np.maximum.reduceat(along, first), sizes))
+        corners.append(extreme[np.searchsorted(extreme, first)])
+    inside, one_place = np.ones(len(x), bool), np.ones(len(first), bool)
+    for a, b in zip(corners, corners[1:] + corners[:1]):
+        dx, dy = x[b] - x[a], y[b] - y[a]
+        same = (dx == 0) & (dy == 0)
+        one_place &= same
+        dx, dy, ax, ay, same = (np.repeat(v, sizes) for v in (dx, dy, x[a], y[a], same))
+        inside &= (dx * (y - ay) - dy * (x - ax) > 0) | same
+    return ~inside | np.repeat(one_place, sizes)
 
 
 def hull(points: np.ndarray) -> np.ndarray:
     """Corners (x, y) of the convex hull, counter-clockwise; one or two points if all lie on a line."""
-    points = np.unique(_outer(points), axis=0)
-    if len(points) < 3:
-        return points
+    ordered = sorted(set(map(tuple, points.tolist())))
+    if len(ordered) < 3:
+        return np.array(ordered)
 
-    def chain(ordered: list[list[float]]) -> list[list[float]]:
-        kept: list[list[float]] = []
+    def chain(ordered: list[tuple[float, float]]) -> list[tuple[float, float]]:
+        kept: list[tuple[float, float]] = []
         for p in ordered:
             while len(kept) > 1 and ((kept[-1][0] - kept[-2][0]) * (p[1] - kept[-2][1])
                                      <= (kept[-1][1] - kept[-2][1]) * (p[0] - kept[-2][0])):
@@ -49,28 +60,31 @@ def hull(points: np.ndarray) -> np.ndarray:
             kept.append(p)
         return kept[:-1]
 
-    ordered = points.tolist()
     return np.array(chain(ordered) + chain(ordered[::-1]))
 
 
-def clipped_area(corners: np.ndarray, west: float, north: float, east: float, south: float) -> float:
-    """Area of the part of a convex polygon inside a box."""
-    for axis, limit, side in ((0, west, 1), (0, east, -1), (1, south, 1), (1, north, -1)):
-        if len(corners) < 3:
-            return 0.0
-        after = np.roll(corners, -1, axis=0)
-        depth, next_depth = side * (corners[:, axis] - limit), side * (after[:, axis] - limit)
-        kept = []
-        for p, q, d, e in zip(corners, after, depth, next_depth):
-            if d >= 0:
-                kept.append(p)
-            if d * e < 0:
-                kept.append(p + (q - p) * (d / (d - e)))
-        corners = np.array(kept)
-    if len(corners) < 3:
-        return 0.0
-    x, y = (corners - corners[0]).T
-    return float(abs((x * np.roll(y, -1) - y * np.roll(x, -1)).sum()) / 2)
+def clipped_area(corners: np.ndarray, west: float, north: float, east: float, south: float, first=(0,)) -> np.ndarray:
+    """Area of the part of each convex polygon inside a box. The polygons follow each other; `first` has their first corners.
+
+    If every point of an outline that is outside the box moves to the nearest point of the box, the outline encloses just
+    the part inside. So the area is a sum over edges, each cut where it crosses the lines of the box."""
+    first, n = np.asarray(first, np.int64), len(corners)
+    after = np.arange(1, n + 1)
+    after[np.append(first[1:], n) - 1] = first
+    (x, y), (dx, dy) = corners.T, (corners[after] - corners).T
+    with np.errstate(divide="ignore", invalid="ignore"):  # an edge along a line of the box does not cross it
+        cuts = np.stack([(west - x) / dx, (east - x) / dx, (south - y) / dy, (north - y) / dy])
+    cuts = np.pad(np.sort(np.nan_to_num(cuts).clip(0, 1), axis=0), ((1, 1), (0, 0)), constant_values=((0, 1), (0, 0)))
+    x, y = (x + cuts * dx).clip(west, east) - west, (y + cuts * dy).clip(south, north) - south
+    twice = (x[:-1] * y[1:] - x[1:] * y[:-1]).sum(axis=0)
+    return np.abs(np.bincount(np.repeat(np.arange(len(first)), np.diff(first, append=n)), twice, len(first))) / 2
+
+
+def _outlines(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """All corners of a batch of outlines, and where each outline begins."""
+    lons, lats = batch.column("lons"), batch.column("lats")
+    sizes = np.asarray(lons.value_lengths(), np.int64)
+    return np.column_stack([lons.flatten(), lats.flatten()]), np.cumsum(sizes) - sizes
 
 
 def footprints(pixels: DataFrame) -> DataFrame:
@@ -79,32 +93,39 @@ def footprints(pixels: DataFrame) -> DataFrame:
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
         for batch in batches:
+            if not batch.num_rows:
+                continue
             scene = np.asarray(batch.column("scene_id"))
-            points = np.column_stack([batch.column("lon"), batch.column("lat")])
             order = np.argsort(scene, kind="stable")
-            edges = np.flatnonzero(np.diff(scene[order])) + 1
-            for part in np.split(order, edges) if len(order) else ():
-                key, own = int(scene[part[0]]), points[part]
+            scene, points = scene[order], np.column_stack([batch.column("lon"), batch.column("lat")])[order]
+            outer = _outer(points, _begins(scene))
+            scene, points = scene[outer], points[outer]
+            first = _begins(scene)
+            for key, own in zip(scene[first].tolist(), np.split(points, first[1:])):
                 held[key] = hull(np.concatenate([held[key], own]) if key in held else own)
             if len(held) > HELD_SCENES:
                 yield rows(held)
                 held = {}
         yield rows(held)
 
-    def merge(table: pa.Table) -> pa.Table:
-        points = np.column_stack([table["lons"].combine_chunks().flatten(), table["lats"].combine_chunks().flatten()])
-        return pa.Table.from_batches([rows({table["scene_id"][0].as_py(): hull(points)})])
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            corners, first = _outlines(batch)
+            yield rows(dict(zip(batch.column("scene_id").to_pylist(), map(hull, np.split(corners, first[1:])))))
 
     def rows(held: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([
-            pa.array(list(held), pa.int64()), *[pa.array([h[:, k].tolist() for h in held.values()], pa.list_(pa.float64()))
-                                                for k in (0, 1)]], ["scene_id", "lons", "lats"])
+        ends = np.cumsum([0, *map(len, held.values())], dtype=np.int32)
+        points = np.concatenate([np.zeros((0, 2)), *held.values()])
+        return pa.RecordBatch.from_arrays([pa.array(list(held), pa.int64()), *[
+            pa.ListArray.from_arrays(ends, np.ascontiguousarray(points[:, k])) for k in (0, 1)]], ["scene_id", "lons", "lats"])
 
     schema = "scene_id bigint, lons array<double>, lats array<double>"
     # NaN is greater than any number, so the limits leave it out.
     on_globe = F.col("lon").between(-180, 180) & F.col("lat").between(-90, 90)
-    return (pixels.where(on_globe).select("scene_id", "lon", "lat").mapInArrow(reduce, schema)
-            .groupBy("scene_id").applyInArrow(merge, schema))
+    parts = pixels.where(on_globe).select("scene_id", "lon", "lat").mapInArrow(reduce, schema).groupBy("scene_id").agg(
+        F.collect_list(F.struct("lons", "lats")).alias("parts"))
+    return parts.select("scene_id", F.flatten("parts.lons").alias("lons"), F.flatten("parts.lats").alias("lats")).mapInArrow(
+        merge, schema)
 
 
 def coverage(outlines: DataFrame, boxes=(*REGIONS, SEARCH_BOX)) -> DataFrame:
@@ -112,14 +133,12 @@ def coverage(outlines: DataFrame, boxes=(*REGIONS, SEARCH_BOX)) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for scene, lons, lats in zip(*(batch.column(c).to_pylist() for c in ("scene_id", "lons", "lats"))):
-                corners = np.column_stack([lons, lats])
-                for name, west, north, east, south in boxes:
-                    share = clipped_area(corners, west, north, east, south) / ((east - west) * (north - south))
-                    if share > LEAST_SHARE:
-                        found.append((scene, name, share))
-            yield pa.RecordBatch.from_pylist([dict(zip(("scene_id", "area", "share"), x)) for x in found], pa.schema(
-                [("scene_id", pa.int64()), ("area", pa.string()), ("share", pa.float64())]))
+            corners, first = _outlines(batch)
+            scene = np.asarray(batch.column("scene_id"))
+            for name, west, north, east, south in boxes:
+                share = clipped_area(corners, west, north, east, south, first) / ((east - west) * (north - south))
+                found = share > LEAST_SHARE
+                yield pa.RecordBatch.from_pydict({
+                    "scene_id": scene[found], "area": pa.array([name] * int(found.sum()), pa.string()), "share": share[found]})
 
     return outlines.mapInArrow(measure, "scene_id bigint, area string, share double")

@@ -38,6 +38,27 @@ def test_area_inside_a_box():
     assert fp.clipped_area(corners, 0.2, 0.8, 0.8, 0.2) == pytest.approx(_inside(corners, grid).mean() * 0.36, abs=2e-3)
 
 
+def test_many_polygons_at_once_give_the_areas_of_each():
+    rng = np.random.default_rng(3)
+    shapes = [fp.hull(np.round(rng.normal(0, 2, (n, 2)), places)) for n in (1, 2, 3, 9, 60) for places in (0, 9) for _ in range(9)]
+    first = np.cumsum([0] + [len(s) for s in shapes[:-1]])
+    for box in ((-1, 1, 1, -1), (-9, 9, 9, -9), (0, 2, 3, 1), (7, 9, 9, 7)):
+        alone = [fp.clipped_area(s, *box)[0] for s in shapes]
+        assert fp.clipped_area(np.concatenate(shapes), *box, first) == pytest.approx(alone, abs=1e-12)
+
+
+def test_scenes_are_worked_on_in_batches(spark):
+    """Most scenes are small, so no step may call Python once for each scene; null positions and lone pixels give no row."""
+    rows = [(s, 26.0 + y, -83.0 + x, None, 0) for s in range(300) for x in (0, 1) for y in (0, 1)]
+    rows += [(300, None, -82.0, None, 0), (300, 27.0, None, None, 0), (301, 27.0, -82.0, None, 0), (0, None, None, None, None)]
+    found = fp.coverage(fp.footprints(spark.createDataFrame(rows, SCHEMAS["pixels"]).repartition(3)))
+    plan = found._jdf.queryExecution().toString()
+    assert "FlatMapGroups" not in plan and plan.count("MapInArrow") > 0
+    shares = {(r.scene_id, r.area): r.share for r in found.collect()}
+    assert shares == pytest.approx({(s, area): share for s in range(300) for area, share in (
+        ("FL", 1 / 24), ("CHAR", 1 / 4), ("SEARCH", 1 / 64))})
+
+
 def test_repeated_and_inner_pixels_change_nothing(spark, data_root):
     nan = float("nan")
     square = [(1, y, x, None, 0) for x in (-83.0, -81.0) for y in (26.0, 28.0)]
