@@ -29,6 +29,7 @@ COSINE = 0.3
 COMMON = 0.6           # share of an item's words in the common subsequence
 SHARE = 0.25           # weight of all documents together in a latent space, if its passages together weigh 1
 PASSAGES = 1024        # of items, compared in one pass over the documents
+PIECE = 1 << 16        # bytes of text handled at once; the products of its steps with a space's passages fit a core's cache
 
 
 @dataclass
@@ -84,8 +85,8 @@ def word_weights(documents: DataFrame) -> np.ndarray:
         for batch in pieces(batches):
             words = split_words(batch.column("text"), lower=True, plain=True)
             feature, _ = _features(words)
-            pairs = np.unique(words.text_of * FEATURES + feature)
-            total += np.bincount(pairs % FEATURES, minlength=FEATURES)
+            pairs = np.sort(words.text_of * FEATURES + feature)  # np.unique hashes them, which takes much longer
+            total += np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % FEATURES, minlength=FEATURES)
             n += batch.num_rows
         yield pa.RecordBatch.from_pydict({"feature": np.arange(FEATURES + 1), "n": np.append(total, n)})
 
@@ -145,11 +146,14 @@ def _products(space: Space, feature: np.ndarray, sign: np.ndarray, first: np.nda
     column, plus = space.columns[feature[known]], sign[known].astype(np.float32)
     begin = np.searchsorted(known, first)
     size = np.diff(begin, append=len(known))
-    found = np.zeros((len(first), space.nearness.shape[1]), np.float32)
-    for k in range(size.max()):  # the k-th known word of every step
-        some = np.flatnonzero(size > k)
-        at = begin[some] + k
-        found[some] += space.nearness[column[at]] * plus[at, None]
+    order = np.argsort(-size, kind="stable")  # steps with more known words first, so that those with a k-th one are in a row
+    begin, steps = begin[order], len(first) - np.cumsum(np.bincount(size))
+    sums = np.zeros((len(first), space.nearness.shape[1]), np.float32)
+    for k, n in enumerate(steps[:-1]):  # the k-th known word of every step
+        at = begin[:n] + k
+        sums[:n] += space.nearness.take(column[at], axis=0) * plus[at, None]
+    found = np.empty_like(sums)
+    found[order] = sums
     return found
 
 
@@ -238,7 +242,7 @@ def _search(documents: DataFrame, block: DataFrame, weights: np.ndarray) -> Data
     spaces = _spaces(documents, [(passages[i:i + share], texts.slice(i, share)) for i in range(0, len(passages), share)], weights)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, size=1 << 20):
+        for batch in pieces(batches, size=PIECE):
             words = split_words(batch.column("text"), lower=True, plain=True)
             first, text = _steps(words)
             if not len(first) or not len(items):

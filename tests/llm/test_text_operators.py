@@ -199,6 +199,28 @@ def test_copies_of_all_items_of_a_large_benchmark_are_found(spark, docs):
     assert got == 1000
 
 
+def test_word_weights_count_a_word_once_for_each_text(docs):
+    weights = decontaminate.word_weights(docs([(1, "One one, two"), (2, "one"), (2, "one"), (3, None), (4, " ")]))
+    feature = decontaminate._features(words.split_words(pa.array(["one two other"]), lower=True, plain=True))[0]
+    assert weights[feature] == pytest.approx([np.log(6 / (n + 1)) + 0.01 for n in (3, 1, 0)])
+
+
+def test_products_of_steps_add_up_their_known_words():
+    rng = np.random.default_rng(4)
+    columns = np.where(np.arange(decontaminate.FEATURES) < 40, np.arange(decontaminate.FEATURES), -1)
+    space = decontaminate.Space([], columns, rng.normal(size=(40, 7)).astype(np.float32))
+    feature, sign = rng.integers(0, 80, 500), rng.choice([-1.0, 1.0], 500)
+    feature[16:48] = 50  # two steps without a known word
+    first = np.concatenate([np.arange(0, 480, 16), [480, 481, 490]])
+    plain = np.zeros((len(first), 7), np.float32)
+    for step, (a, b) in enumerate(zip(first, np.append(first[1:], 500))):
+        for f, plus in zip(feature[a:b], sign[a:b]):
+            if f < 40:
+                plain[step] += space.nearness[f] * np.float32(plus)
+    assert np.array_equal(decontaminate._products(space, feature, sign, first), plain)
+    assert not decontaminate._products(space, np.full(9, 50), np.ones(9), np.array([0, 5])).any()
+
+
 def test_latent_space_is_fitted_on_whole_documents(docs):
     """Products with all documents equal those of one matrix, also for words far behind a text's beginning."""
     rows = docs([(i, f"{'start ' * 100} {t}") for i, t in _texts(2500)[:2500]] + ODD)
