@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 32  # parts of a load's points when they meet the list of current loads; one load may hold most points
+from seagrid.functions.joins import is_small
+
+SALTS = 32  # parts of a load's points when they meet a long list of current loads; one load may hold most points
 
 
 def newest_finished(loads: DataFrame) -> DataFrame:
@@ -16,15 +18,22 @@ def newest_finished(loads: DataFrame) -> DataFrame:
     return loads.where("finished_at IS NOT NULL").groupBy("source").agg(F.max("batch_id").alias("newest"))
 
 
+def _in_loads(points: DataFrame, listed: DataFrame) -> DataFrame:
+    """Points of the listed loads. The points stay where they are, unless the list is too long to send to every task."""
+    if is_small(listed):
+        return points.join(F.broadcast(listed), "batch_id", "left_semi")
+    salted = points.withColumn("_salt", F.pmod(F.hash("metric", "ts"), F.lit(SALTS)))
+    spread = listed.select("batch_id", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
+    return salted.join(spread, ["batch_id", "_salt"], "left_semi")
+
+
 def current_points(loads: DataFrame, points: DataFrame) -> DataFrame:
     """Current value of every (metric, ts), with the batch_id of the load it comes from.
 
     Of several sources that hold the same point, the one loaded last wins."""
-    current = newest_finished(loads).select(
-        F.col("newest").alias("batch_id"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
-    salted = points.withColumn("_salt", F.pmod(F.hash("metric", "ts"), F.lit(SALTS)))
-    return (salted.join(current, ["batch_id", "_salt"], "left_semi").groupBy("metric", "ts")
-            .agg(F.max_by("value", "batch_id").alias("value"), F.max("batch_id").alias("batch_id")))
+    kept = _in_loads(points, newest_finished(loads).select(F.col("newest").alias("batch_id")))
+    return kept.groupBy("metric", "ts").agg(
+        F.max_by("value", "batch_id").alias("value"), F.max("batch_id").alias("batch_id"))
 
 
 def plan_compaction(loads: DataFrame, points: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from compare import spark_rows
+from seagrid.operators import store
 from seagrid.operators.catalog import status_changes
 from seagrid.operators.series import check_series_config
 from seagrid.operators.store import current_points, plan_compaction
@@ -32,6 +33,17 @@ def test_newest_finished_load_replaces_earlier_ones(spark):
     assert got == {("m", "nan", 5), ("n", "2.0", 2)}
 
 
+def test_points_are_only_shuffled_to_meet_a_long_list_of_loads(spark, monkeypatch):
+    loads, points = _tables(spark)
+    points = points.union(spark.sql("SELECT NULL, 'm', timestamp'2020-01-01', 7D")).union(points)  # a lost load, and copies
+    short = current_points(loads, points)
+    monkeypatch.setattr(store, "is_small", lambda listed: False)
+    long = current_points(loads, points)
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (short, long)]
+    assert ["strategy=broadcast" in plan for plan in plans] == [True, False]
+    assert spark_rows(short) == spark_rows(long) == {("m", "2020-01-01T00:00:00", "NaN", 5): 1, ("n", "2020-01-01T00:00:00", 2.0, 2): 1}
+
+
 def test_compaction_keeps_current_and_running_loads(spark):
     got = {tuple(r) for r in plan_compaction(*_tables(spark)).collect()}
     assert got == {(1, "a", 2, 0, "drop"), (2, "a", 2, 1, "keep"), (3, "a", 1, 0, "keep"), (4, "b", 0, 0, "drop"),
